@@ -65,8 +65,14 @@ def integer_field(doc: Column, key: str) -> Column:
 
 def field(doc: Column, key: str) -> Column:
     """The typed value of one of the eleven match keys, NULL when absent or mistyped."""
+    return typed_field(doc, key, key_type(doc, key))
+
+
+def typed_field(doc: Column, key: str, type_name: Column) -> Column:
+    """As ``field``, given the key's type name already computed."""
+    path = f"$.{key}"
     if key in STRING_KEYS:
-        return string_field(doc, key)
+        return F.when(type_name == "STRING", F.variant_get(doc, path, "string"))
     if key in NUMBER_KEYS:
-        return number_field(doc, key)
-    return integer_field(doc, key)
+        return F.when(is_number_type(type_name), F.try_variant_get(doc, path, "double"))
+    return F.when(type_name == "BIGINT", F.variant_get(doc, path, "bigint"))

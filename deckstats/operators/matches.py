@@ -73,6 +73,7 @@ def _side(n: int, me: str, other: str, won: Column) -> Column:
         (F.col(me)["deck"]["strength"] - F.col(other)["deck"]["strength"]).alias("delta"),
         won.alias("won"),
         F.col(other)["deck"]["cards"].alias("opponent"),
+        F.col(other)["clan_trophies"].alias("opponent_clan"),
     )
 
 
@@ -88,4 +89,4 @@ def deck_participations(matches: DataFrame, keep: tuple[str, ...] = ("line_id",
                     _side(2, "player2", "player1", ~one_wins))
     extra = [F.col("crown1"), F.col("crown2")] if with_crowns else []
     out = matches.select(*keep, *extra, F.inline(sides))
-    return out if with_opponent else out.drop("opponent")
+    return out if with_opponent else out.drop("opponent", "opponent_clan")

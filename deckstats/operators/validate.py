@@ -46,21 +46,21 @@ def _parse(lines: DataFrame) -> DataFrame:
     keep = [c for c in lines.columns if c != "value"]
     with_doc = lines.select(*keep, J.parse_document(F.col("value")).alias("_doc"))
     doc = F.col("_doc")
-    doc_type = J.document_type(doc)
-    bad_string = _any(
-        [
-            J.key_type(doc, k).isNotNull() & ~J.key_type(doc, k).isin("STRING", "VOID")
-            for k in J.STRING_KEYS
-        ]
-    )
-    fields = F.struct(
-        J.is_object(doc).alias("is_object"),
-        *[J.field(doc, k).alias(k) for k in J.MATCH_KEYS],
+    typed = with_doc.select(*keep, F.inline(F.array(F.struct(
+        doc.alias("_doc"),
+        J.document_type(doc).alias("_type"),
+        *[J.key_type(doc, k).alias(f"_t_{k}") for k in J.MATCH_KEYS],
+    ))))
+    t = {k: F.col(f"_t_{k}") for k in J.MATCH_KEYS}
+    bad_string = _any([t[k].isNotNull() & ~t[k].isin("STRING", "VOID") for k in J.STRING_KEYS])
+    return typed.select(
+        *keep,
+        F.coalesce(F.col("_type").startswith("OBJECT"), F.lit(False)).alias("is_object"),
+        *[J.typed_field(doc, k, t[k]).alias(k) for k in J.MATCH_KEYS],
         doc.isNotNull().alias("_valid_json"),
-        F.coalesce(doc_type == "VOID", F.lit(False)).alias("_json_null"),
+        F.coalesce(F.col("_type") == "VOID", F.lit(False)).alias("_json_null"),
         F.coalesce(bad_string, F.lit(False)).alias("_bad_string"),
     )
-    return with_doc.select(*keep, F.inline(F.array(fields)))
 
 
 def parse_matches(lines: DataFrame) -> DataFrame:
