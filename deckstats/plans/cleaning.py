@@ -183,3 +183,63 @@ def lines_already_archived(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("clean_matches"),
         F.count_if(F.col("_hit").isNotNull()).alias("already_archived"),
     )
+
+
+# -- reference SQL (DuckDB, over the tables registered as views by name) -------------
+
+_JSON_KEYS = ("date", "player", "player2", "cards", "cards2", "deck", "deck2",
+              "clanTr", "clanTr2", "crown", "crown2")
+
+# JSON type of the document and of each match key; NULL types for invalid JSON.
+_LINE_TYPES_SQL = (
+    "SELECT line_id, source_file, line_no, received_at, value, coalesce(json_valid(value), false) AS ok, "
+    "CASE WHEN json_valid(value) THEN json_type(value) END AS top, "
+    + ", ".join(f"CASE WHEN json_valid(value) THEN json_type(value, '$.{k}') END AS t_{k}"
+                for k in _JSON_KEYS)
+    + " FROM battle_lines"
+)
+
+
+def _wrong_string_sql(k: str) -> str:
+    return f"(t_{k} IS NOT NULL AND t_{k} NOT IN ('VARCHAR', 'NULL'))"
+
+
+def _not_number_sql(k: str) -> str:
+    return f"coalesce(t_{k} NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE'), true)"
+
+
+def _not_integer_sql(k: str) -> str:
+    """Not a 64-bit integer literal (DuckDB types non-negative integers as UBIGINT)."""
+    return (f"NOT coalesce(t_{k} IN ('BIGINT', 'UBIGINT') "
+            f"AND try_cast(json_extract_string(value, '$.{k}') AS BIGINT) IS NOT NULL, false)")
+
+
+LINE_REASON_SQL = f"""
+SELECT line_id, source_file, line_no, received_at, value,
+  CASE
+    WHEN ok AND top NOT IN ('OBJECT', 'NULL') THEN 'not-an-object'
+    WHEN NOT ok OR top = 'NULL' OR {' OR '.join(_wrong_string_sql(k) for k in _JSON_KEYS[:5])}
+      THEN 'date-error'
+    WHEN {_not_number_sql('deck')} OR {_not_number_sql('deck2')} THEN 'double-error'
+    WHEN {_not_integer_sql('clanTr')} OR {_not_integer_sql('clanTr2')} THEN 'Player-error'
+    WHEN {_not_integer_sql('crown')} OR {_not_integer_sql('crown2')} THEN 'crown-error'
+    WHEN {' OR '.join(f"coalesce(t_{k}, 'NULL') = 'NULL'" for k in _JSON_KEYS[:5])} THEN 'missing-field'
+  END AS reason
+FROM ({_LINE_TYPES_SQL})
+"""
+
+VALIDATE_BATTLE_LINES_SQL = f"SELECT line_id, source_file, line_no, reason FROM ({LINE_REASON_SQL})"
+
+REJECT_COUNTS_SQL = f"""
+SELECT reason, count(*) AS n FROM ({LINE_REASON_SQL}) WHERE reason IS NOT NULL GROUP BY reason
+"""
+
+REJECT_COUNTS_BY_FILE_SQL = f"""
+SELECT source_file, coalesce(reason, 'valid') AS reason, count(*) AS n
+FROM ({LINE_REASON_SQL}) GROUP BY 1, 2
+"""
+
+QUARANTINE_REJECTED_LINES_SQL = f"""
+SELECT line_id, source_file, line_no, received_at, reason, value
+FROM ({LINE_REASON_SQL}) WHERE reason IS NOT NULL
+"""

@@ -123,3 +123,54 @@ def lines_leaderboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``lines_to_leaderboard`` over the ingest table, published to a fresh target."""
     return lines_to_leaderboard(spark, table(tables_dir, "battle_lines"),
                                 new_table_path(spark, "leaderboard"))
+
+
+# -- reference SQL (DuckDB, over the tables registered as views by name) -------------
+
+# Sort key of each criterion, best first; ties always go to the greater deck string.
+CRITERION_ORDER_SQL = {
+    "ratio": "CAST(victories AS DOUBLE) / games DESC",
+    "victories": "victories DESC",
+    "games": "games DESC",
+    "players": "players DESC",
+    "clanMax": "clan_max DESC",
+    "strength": "strength ASC",
+}
+
+
+def top_decks_sql(criterion: str, source: str = "season_deck_stats", k: int = DEFAULT_K) -> str:
+    """Reference SQL of one stored-deck ranking."""
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY {CRITERION_ORDER_SQL[criterion]}, deck DESC) AS INTEGER) AS rank,
+       deck, victories, games, players, clan_max, strength
+FROM {source} WHERE games >= {MIN_GAMES}
+ORDER BY rank LIMIT {k}
+"""
+
+
+TOP_DECKS_RATIO_SQL = top_decks_sql("ratio")
+TOP_DECKS_VICTORIES_SQL = top_decks_sql("victories")
+TOP_DECKS_GAMES_SQL = top_decks_sql("games")
+TOP_DECKS_PLAYERS_SQL = top_decks_sql("players")
+TOP_DECKS_CLAN_MAX_SQL = top_decks_sql("clanMax")
+TOP_DECKS_STRENGTH_SQL = top_decks_sql("strength")
+
+TOP_DECKS_ALL_CRITERIA_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS criterion, * FROM ({top_decks_sql(c)})" for c in CRITERIA)
+
+
+def archive_top_decks_by_period_sql() -> str:
+    from deckstats.plans.statistics import ARCHIVE_DECK_STATS_BY_PERIOD_SQL
+    blocks = []
+    for c in CRITERIA:
+        blocks.append(f"""
+SELECT * FROM (
+  SELECT '{c}' AS criterion, granularity, period,
+         CAST(row_number() OVER (PARTITION BY granularity, period
+                                 ORDER BY {CRITERION_ORDER_SQL[c]}, deck DESC) AS INTEGER) AS rank,
+         deck, victories, games, players, clan_max, strength
+  FROM stats WHERE games >= {MIN_GAMES}) WHERE rank <= {DEFAULT_K}""")
+    return f"WITH stats AS ({ARCHIVE_DECK_STATS_BY_PERIOD_SQL})" + "\nUNION ALL\n".join(blocks)
+
+
+ARCHIVE_TOP_DECKS_BY_PERIOD_SQL = archive_top_decks_by_period_sql()

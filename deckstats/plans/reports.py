@@ -203,3 +203,55 @@ def approx_deck_players_by_period(spark: SparkSession, tables_dir: str, rsd: flo
     return uses.groupBy("granularity", "period", "deck").agg(
         F.count(F.lit(1)).alias("games"),
         F.approx_count_distinct("player", rsd).alias("players_estimate"))
+
+
+# -- reference SQL (DuckDB, over the tables registered as views by name) -------------
+
+def _uses_sql() -> str:
+    from deckstats.plans.statistics import ARCHIVE_USES_SQL
+    return ARCHIVE_USES_SQL
+
+
+DECK_MATCHUPS_SQL = f"""
+SELECT deck, opponent, count(*) AS games, count(*) FILTER (WHERE won) AS victories,
+       CAST(count(*) FILTER (WHERE won) AS DOUBLE) / count(*) AS ratio
+FROM ({_uses_sql()}) GROUP BY deck, opponent
+"""
+
+DECK_MIRROR_DRAW_COUNTS_SQL = f"""
+SELECT deck, count(*) AS games,
+       count(*) FILTER (WHERE deck = opponent AND side = 1) AS mirrors,
+       count(*) FILTER (WHERE crown1 = crown2) AS draws,
+       count(*) FILTER (WHERE crown1 = crown2 AND side = 2) AS draw_wins
+FROM ({_uses_sql()}) GROUP BY deck
+"""
+
+WIN_RATE_BY_STRENGTH_GAP_SQL = f"""
+SELECT CAST(floor(delta) AS BIGINT) AS gap_bucket, count(*) AS uses,
+       count(*) FILTER (WHERE won) AS wins,
+       CAST(count(*) FILTER (WHERE won) AS DOUBLE) / count(*) AS win_rate,
+       count(*) FILTER (WHERE crown1 = crown2) AS draws
+FROM ({_uses_sql()}) GROUP BY 1
+"""
+
+
+def _weekly_sql() -> str:
+    from deckstats.plans.statistics import DECK_STATS_WEEKLY_SQL
+    return DECK_STATS_WEEKLY_SQL
+
+
+DECK_WEEKLY_TREND_SQL = f"""
+WITH w AS (SELECT period, deck, games, CAST(victories AS DOUBLE) / games AS ratio FROM ({_weekly_sql()}))
+SELECT a.period, a.deck, a.games, a.ratio, b.ratio AS prev_ratio, a.ratio - b.ratio AS ratio_change
+FROM w a LEFT JOIN w b ON b.deck = a.deck AND b.period = a.period - INTERVAL 7 DAY
+"""
+
+DECK_RANK_MOVEMENT_SQL = f"""
+WITH r AS (
+  SELECT * FROM (
+    SELECT period, CAST(row_number() OVER (PARTITION BY period ORDER BY games DESC, deck DESC) AS INTEGER) AS rank,
+           deck, games
+    FROM ({_weekly_sql()}) WHERE games >= 10) WHERE rank <= 100)
+SELECT a.period, a.rank, a.deck, a.games, b.rank AS prev_rank, b.rank - a.rank AS movement
+FROM r a LEFT JOIN r b ON b.deck = a.deck AND b.period = a.period - INTERVAL 7 DAY
+"""

@@ -151,3 +151,106 @@ def combined_deck_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged, _ = merge_lines_into_matches(spark, lines, archive_matches(spark, tables_dir))
     path = write_matches(merged, new_table_path(spark, "merged-matches"))
     return S.deck_stats(read_matches(spark, path))
+
+
+# -- reference SQL (DuckDB, over the tables registered as views by name) -------------
+
+# The two uses of every stored match.
+ARCHIVE_USES_SQL = """
+SELECT date, player1_cards AS deck, player1_id AS player, player1_clan_trophies AS clan,
+       player1_strength - player2_strength AS delta, crown1 > crown2 AS won,
+       player2_cards AS opponent, 1 AS side, crown1, crown2
+FROM battle_archive
+UNION ALL
+SELECT date, player2_cards, player2_id, player2_clan_trophies,
+       player2_strength - player1_strength, NOT (crown1 > crown2),
+       player1_cards, 2, crown1, crown2
+FROM battle_archive
+"""
+
+# UTC match time of a date string in one of the three accepted forms, else NULL.
+MATCH_TIME_SQL = """
+CASE
+  WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?Z?')
+    THEN try_cast(replace(rtrim(date, 'Z'), 'T', ' ') AS TIMESTAMP)
+  WHEN regexp_full_match(date, '[0-9]{8}T[0-9]{6}[.][0-9]{3}Z')
+    THEN try_strptime(substr(date, 1, 15), '%Y%m%dT%H%M%S')
+         + CAST(substr(date, 17, 3) AS INTEGER) * INTERVAL 1 MILLISECOND
+END
+"""
+
+DECK_GAMES_SQL = f"SELECT deck, count(*) AS games FROM ({ARCHIVE_USES_SQL}) GROUP BY deck"
+
+DECK_VICTORIES_SQL = f"SELECT deck, count(*) FILTER (WHERE won) AS victories FROM ({ARCHIVE_USES_SQL}) GROUP BY deck"
+
+DECK_PLAYERS_SQL = f"SELECT deck, count(DISTINCT player) AS players FROM ({ARCHIVE_USES_SQL}) GROUP BY deck"
+
+DECK_PLAYER_SET_SQL = f"""
+SELECT deck, list_sort(list(DISTINCT player)) AS player_ids,
+       array_to_string(list_sort(list(DISTINCT player)), ',') AS player_list
+FROM ({ARCHIVE_USES_SQL}) GROUP BY deck
+"""
+
+DECK_CLAN_MAX_SQL = f"""
+SELECT deck, greatest(0, coalesce(max(clan) FILTER (WHERE won), 0)) AS clan_max
+FROM ({ARCHIVE_USES_SQL}) GROUP BY deck
+"""
+
+DECK_STRENGTH_SQL = f"""
+SELECT deck, coalesce(sum(delta) FILTER (WHERE won), 0.0) / count(*) AS strength
+FROM ({ARCHIVE_USES_SQL}) GROUP BY deck
+"""
+
+DECK_STRENGTH_PER_WIN_SQL = f"""
+SELECT deck, avg(delta) FILTER (WHERE won) AS strength_per_win
+FROM ({ARCHIVE_USES_SQL}) GROUP BY deck
+"""
+
+ARCHIVE_DECK_STATS_SQL = f"""
+SELECT deck, count(*) FILTER (WHERE won) AS victories, count(*) AS games,
+       count(DISTINCT player) AS players,
+       greatest(0, coalesce(max(clan) FILTER (WHERE won), 0)) AS clan_max,
+       coalesce(sum(delta) FILTER (WHERE won), 0.0) / count(*) AS strength
+FROM ({ARCHIVE_USES_SQL}) GROUP BY deck
+"""
+
+_PERIOD_USES_SQL = f"""
+SELECT *, CAST(date_trunc('week', {MATCH_TIME_SQL}) AS DATE) AS week,
+          CAST(date_trunc('month', {MATCH_TIME_SQL}) AS DATE) AS month
+FROM ({ARCHIVE_USES_SQL})
+"""
+
+_PERIOD_MEASURES_SQL = """
+count(*) FILTER (WHERE won) AS victories, count(*) AS games, count(DISTINCT player) AS players,
+greatest(0, coalesce(max(clan) FILTER (WHERE won), 0)) AS clan_max,
+coalesce(sum(delta) FILTER (WHERE won), 0.0) / count(*) AS strength
+"""
+
+DECK_STATS_WEEKLY_SQL = f"""
+SELECT week AS period, deck, {_PERIOD_MEASURES_SQL}
+FROM ({_PERIOD_USES_SQL}) WHERE week IS NOT NULL GROUP BY week, deck
+"""
+
+DECK_STATS_MONTHLY_SQL = f"""
+SELECT month AS period, deck, {_PERIOD_MEASURES_SQL}
+FROM ({_PERIOD_USES_SQL}) WHERE month IS NOT NULL GROUP BY month, deck
+"""
+
+ARCHIVE_DECK_STATS_BY_PERIOD_SQL = f"""
+WITH u AS ({_PERIOD_USES_SQL})
+SELECT 'week' AS granularity, week AS period, deck, {_PERIOD_MEASURES_SQL},
+       avg(delta) FILTER (WHERE won) AS strength_per_win
+FROM u WHERE week IS NOT NULL GROUP BY week, deck
+UNION ALL
+SELECT 'month', month, deck, {_PERIOD_MEASURES_SQL}, avg(delta) FILTER (WHERE won)
+FROM u WHERE month IS NOT NULL GROUP BY month, deck
+UNION ALL
+SELECT 'all', NULL, deck, {_PERIOD_MEASURES_SQL}, avg(delta) FILTER (WHERE won)
+FROM u GROUP BY deck
+"""
+
+DECK_WIN_RATIO_SQL = "SELECT deck, CAST(victories AS DOUBLE) / games AS ratio FROM season_deck_stats"
+
+ELIGIBLE_DECKS_SQL = """
+SELECT deck, victories, games, players, clan_max, strength FROM season_deck_stats WHERE games >= 10
+"""
