@@ -34,7 +34,8 @@ from pyspark.sql import functions as F
 
 from deckstats.sources.workspace import shared_dir
 
-_MID = "_mid"
+MATCH_ID = "_mid"
+_MID = MATCH_ID
 
 
 def _players(p1: Column, p2: Column) -> Column:
@@ -55,14 +56,21 @@ def greedy_keep(
     given, is a ``(group, player)`` DataFrame of players already taken by
     matches kept before these ones (an existing table, an earlier batch): a
     match involving such a player is dropped up front.
+
+    Input that already carries a unique ``MATCH_ID`` column must come straight
+    from a checkpoint (or table), so that the ids are fixed; otherwise ids are
+    assigned and the input is checkpointed here.
     """
     spark = matches.sparkSession
     shared_dir(spark)
     p1 = player1 if player1 is not None else F.col("player1.id")
     p2 = player2 if player2 is not None else F.col("player2.id")
 
-    # Give every match an id and fix it by checkpointing, with the payload.
-    numbered = matches.withColumn(_MID, F.monotonically_increasing_id()).checkpoint(eager=True)
+    if _MID in matches.columns:
+        numbered = matches
+    else:
+        # Give every match an id and fix it by checkpointing, with the payload.
+        numbered = matches.withColumn(_MID, F.monotonically_increasing_id()).checkpoint(eager=True)
 
     skinny = numbered.select(
         F.col(group).alias("_g"),

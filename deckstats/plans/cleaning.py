@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckstats.functions import dates as D
-from deckstats.operators.dedup import claimed_players, dedup_matches, greedy_keep
+from deckstats.operators.dedup import MATCH_ID, claimed_players, dedup_matches, greedy_keep
 from deckstats.operators.matches import archive_as_matches, nest_matches
-from deckstats.operators.validate import (REASONS, line_reasons, reason_counters,
-                                          valid_only, validate_matches)
+from deckstats.operators.validate import line_reasons, valid_only, validate_matches
 from deckstats.schemas import MATCH_TABLE_SCHEMA
 from deckstats.sources.lines import read_archive, read_battle_lines
 from deckstats.sources.store import read_matches, write_matches, write_new_table
@@ -53,28 +52,32 @@ def clean_matches(lines: DataFrame, order_by: Sequence[str] | None = ARRIVAL_ORD
 
 
 def clean_and_count(lines: DataFrame, claimed: DataFrame | None = None
-                    ) -> tuple[DataFrame, Observation]:
-    """Clean matches plus an observation that counts rejects per reason in the same pass."""
-    seen = Observation("rejects")
-    checked = validate_matches(lines).observe(seen, *reason_counters())
-    valid = nest_matches(valid_only(checked)).dropDuplicates(["line_id"])
-    kept = greedy_keep(valid, [F.col(c) for c in ARRIVAL_ORDER], claimed=claimed)
-    return kept.select(*MATCH_TABLE_SCHEMA.fieldNames()), seen
-
+                    ) -> tuple[DataFrame, DataFrame]:
+    """Clean matches and reject counts per reason, from a single parse of the lines.
 
-def _counts_frame(spark: SparkSession, seen: Observation) -> DataFrame:
-    counts = seen.get
-    rows = [(r, int(counts.get(r, 0))) for r in REASONS if counts.get(r, 0)]
-    return spark.createDataFrame(rows, "reason string, n bigint")
+    Redeliveries (rows equal in ``line_id``) are collapsed with a copy count,
+    which partial aggregation absorbs even for a much-repeated line. The result
+    is numbered and checkpointed once; reject counts sum the copies (every
+    copy counts) and the valid rows go on to the greedy walk.
+    """
+    checked = nest_matches(validate_matches(lines))
+    cols = [c for c in checked.columns if c != "line_id"]
+    collapsed = checked.groupBy("line_id").agg(
+        *[F.first(c).alias(c) for c in cols], F.count(F.lit(1)).alias("_copies"))
+    numbered = collapsed.withColumn(MATCH_ID, F.monotonically_increasing_id()).checkpoint(eager=True)
+    rejects = (numbered.filter(F.col("reason").isNotNull())
+               .groupBy("reason").agg(F.sum("_copies").alias("n")))
+    valid = numbered.filter(F.col("reason").isNull()).drop("reason", "_copies")
+    kept = greedy_keep(valid, [F.col(c) for c in ARRIVAL_ORDER], claimed=claimed)
+    return kept.select(*MATCH_TABLE_SCHEMA.fieldNames()), rejects
 
 
 def clean_lines_to_table(spark: SparkSession, lines: DataFrame, target: str) -> tuple[str, str]:
     """Run the cleaning job: write the match table and its reject counts beside it."""
-    kept, seen = clean_and_count(lines)
+    kept, rejects = clean_and_count(lines)
     write_matches(kept, target)
-    rejects = f"{target}._rejects"
-    write_new_table(_counts_frame(spark, seen), rejects)
-    return target, rejects
+    rejects_path = write_new_table(rejects, f"{target}._rejects")
+    return target, rejects_path
 
 
 def clean_battle_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,23 +153,23 @@ def dedup_drop_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- merging new lines into the archive ---------------------------------------
 
 def merge_lines_into_matches(spark: SparkSession, lines: DataFrame, stored: DataFrame
-                             ) -> tuple[DataFrame, Observation]:
+                             ) -> tuple[DataFrame, DataFrame]:
     """Stored matches unchanged plus the new lines that fit beside them.
 
     Stored matches claim their players first on every date string; then new
     lines are walked in arrival order and one is added only if both its
     players are still free on that date.
     """
-    added, seen = clean_and_count(lines, claimed=claimed_players(stored))
-    return stored.select(*MATCH_TABLE_SCHEMA.fieldNames()).unionByName(added), seen
+    added, rejects = clean_and_count(lines, claimed=claimed_players(stored))
+    return stored.select(*MATCH_TABLE_SCHEMA.fieldNames()).unionByName(added), rejects
 
 
 def merge_lines_into_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_battle_lines(spark, table(tables_dir, "battle_lines"))
     archive = archive_as_matches(read_archive(spark, table(tables_dir, "battle_archive")))
-    merged, seen = merge_lines_into_matches(spark, lines, archive)
+    merged, rejects = merge_lines_into_matches(spark, lines, archive)
     target = write_matches(merged, new_table_path(spark, "merged-matches"))
-    write_new_table(_counts_frame(spark, seen), f"{target}._rejects")
+    write_new_table(rejects, f"{target}._rejects")
     return read_matches(spark, target)
 
 

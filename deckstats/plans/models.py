@@ -14,7 +14,6 @@ the model coefficients and the list of weeks reach the driver.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,14 +39,16 @@ def side_features(matches: DataFrame) -> DataFrame:
 
 
 def fit_win_model(features: DataFrame, columns=FEATURES, seed: int = 7):
-    """Logistic model fitted on 80% of the sides; returns (model, held-out AUC, accuracy)."""
+    """Logistic model fitted on 80% of the sides; returns (model, held-out log loss, accuracy)."""
     assembled = VectorAssembler(inputCols=list(columns), outputCol="features").transform(features)
     train, test = assembled.randomSplit([0.8, 0.2], seed=seed)
     model = LogisticRegression(maxIter=50, regParam=0.0).fit(train)
-    scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
-    accuracy = scored.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    return model, auc, accuracy
+    scored = model.transform(test).withColumn("_p", vector_to_array("probability")[1])
+    p = F.least(F.greatest(F.col("_p"), F.lit(1e-12)), F.lit(1 - 1e-12))
+    log_loss = -(F.col("label") * F.log(p) + (F.lit(1.0) - F.col("label")) * F.log(F.lit(1.0) - p))
+    quality = scored.agg(F.avg(log_loss).alias("log_loss"),
+                         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
+    return model, quality["log_loss"], quality["acc"]
 
 
 def win_probability(features: DataFrame, model, columns=FEATURES) -> DataFrame:
@@ -60,7 +61,7 @@ def win_probability(features: DataFrame, model, columns=FEATURES) -> DataFrame:
 def win_predictor(matches: DataFrame) -> DataFrame:
     """Observed and predicted win rate per whole strength-gap bucket, with the model."""
     features = side_features(matches)
-    model, auc, accuracy = fit_win_model(features)
+    model, log_loss, accuracy = fit_win_model(features)
     scored = win_probability(features, model)
     coef = model.coefficients.toArray().tolist()
     per_bucket = scored.groupBy(F.floor("delta").cast("bigint").alias("gap_bucket")).agg(
@@ -71,7 +72,8 @@ def win_predictor(matches: DataFrame) -> DataFrame:
         "gap_bucket", "uses", "win_rate", "predicted_win_rate",
         F.lit(coef[0]).alias("strength_coef"), F.lit(coef[1]).alias("trophy_coef"),
         F.lit(coef[2]).alias("side2_coef"), F.lit(float(model.intercept)).alias("intercept"),
-        F.lit(float(auc)).alias("holdout_auc"), F.lit(float(accuracy)).alias("holdout_accuracy"))
+        F.lit(float(log_loss)).alias("holdout_log_loss"),
+        F.lit(float(accuracy)).alias("holdout_accuracy"))
 
 
 def win_predictor_strength_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
