@@ -87,9 +87,10 @@ def greedy_keep(
             .join(taken, ["_g", "player"], "left_semi")
             .select(_MID)
         )
-        skinny = skinny.join(touched, _MID, "left_anti")
+        skinny = skinny.join(touched, _MID, "left_anti").checkpoint(eager=True)
 
-    undecided = skinny.checkpoint(eager=True)
+    # Without claims the first round reads straight from the numbered checkpoint.
+    undecided = skinny
     kept_rounds: list[DataFrame] = []
     while not undecided.isEmpty():
         parts = undecided.select("_g", _MID, "_o", F.explode("_p").alias("player"))

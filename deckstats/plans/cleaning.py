@@ -55,15 +55,14 @@ def clean_and_count(lines: DataFrame, claimed: DataFrame | None = None
                     ) -> tuple[DataFrame, DataFrame]:
     """Clean matches and reject counts per reason, from a single parse of the lines.
 
-    Redeliveries (rows equal in ``line_id``) are collapsed with a copy count,
-    which partial aggregation absorbs even for a much-repeated line. The result
-    is numbered and checkpointed once; reject counts sum the copies (every
-    copy counts) and the valid rows go on to the greedy walk.
+    Redeliveries (rows equal in ``line_id``) repeat every column, so grouping
+    by all columns collapses them with a copy count in a hash aggregate whose
+    partial step absorbs even a much-repeated line. The result is numbered and
+    checkpointed once; reject counts sum the copies (every copy counts) and the
+    valid rows go on to the greedy walk.
     """
     checked = nest_matches(validate_matches(lines))
-    cols = [c for c in checked.columns if c != "line_id"]
-    collapsed = checked.groupBy("line_id").agg(
-        *[F.first(c).alias(c) for c in cols], F.count(F.lit(1)).alias("_copies"))
+    collapsed = checked.groupBy(*checked.columns).agg(F.count(F.lit(1)).alias("_copies"))
     numbered = collapsed.withColumn(MATCH_ID, F.monotonically_increasing_id()).checkpoint(eager=True)
     rejects = (numbered.filter(F.col("reason").isNotNull())
                .groupBy("reason").agg(F.sum("_copies").alias("n")))
