@@ -195,6 +195,7 @@ _JSON_KEYS = ("date", "player", "player2", "cards", "cards2", "deck", "deck2",
 # JSON type of the document and of each match key; NULL types for invalid JSON.
 _LINE_TYPES_SQL = (
     "SELECT line_id, source_file, line_no, received_at, value, coalesce(json_valid(value), false) AS ok, "
+    "CASE WHEN json_valid(value) THEN value END AS doc, "
     "CASE WHEN json_valid(value) THEN json_type(value) END AS top, "
     + ", ".join(f"CASE WHEN json_valid(value) THEN json_type(value, '$.{k}') END AS t_{k}"
                 for k in _JSON_KEYS)
@@ -213,11 +214,22 @@ def _not_number_sql(k: str) -> str:
 def _not_integer_sql(k: str) -> str:
     """Not a 64-bit integer literal (DuckDB types non-negative integers as UBIGINT)."""
     return (f"NOT coalesce(t_{k} IN ('BIGINT', 'UBIGINT') "
-            f"AND try_cast(json_extract_string(value, '$.{k}') AS BIGINT) IS NOT NULL, false)")
+            f"AND try_cast(json_extract_string(doc, '$.{k}') AS BIGINT) IS NOT NULL, false)")
+
+
+# The eleven match fields, typed strictly: NULL where absent or of another JSON type.
+_TYPED_FIELDS_SQL = ", ".join(
+    [f"CASE WHEN t_{k} = 'VARCHAR' THEN json_extract_string(doc, '$.{k}') END AS {k}"
+     for k in _JSON_KEYS[:5]]
+    + [f"CASE WHEN t_{k} IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+       f"THEN CAST(json_extract(doc, '$.{k}') AS DOUBLE) END AS {k}" for k in _JSON_KEYS[5:7]]
+    + [f"CASE WHEN NOT {_not_integer_sql(k)} "
+       f"THEN CAST(json_extract_string(doc, '$.{k}') AS BIGINT) END AS {k}" for k in _JSON_KEYS[7:]]
+)
 
 
 LINE_REASON_SQL = f"""
-SELECT line_id, source_file, line_no, received_at, value,
+SELECT line_id, source_file, line_no, received_at, value, top,
   CASE
     WHEN ok AND top NOT IN ('OBJECT', 'NULL') THEN 'not-an-object'
     WHEN NOT ok OR top = 'NULL' OR {' OR '.join(_wrong_string_sql(k) for k in _JSON_KEYS[:5])}
@@ -226,7 +238,8 @@ SELECT line_id, source_file, line_no, received_at, value,
     WHEN {_not_integer_sql('clanTr')} OR {_not_integer_sql('clanTr2')} THEN 'Player-error'
     WHEN {_not_integer_sql('crown')} OR {_not_integer_sql('crown2')} THEN 'crown-error'
     WHEN {' OR '.join(f"coalesce(t_{k}, 'NULL') = 'NULL'" for k in _JSON_KEYS[:5])} THEN 'missing-field'
-  END AS reason
+  END AS reason,
+  {_TYPED_FIELDS_SQL}
 FROM ({_LINE_TYPES_SQL})
 """
 
@@ -245,3 +258,105 @@ QUARANTINE_REJECTED_LINES_SQL = f"""
 SELECT line_id, source_file, line_no, received_at, reason, value
 FROM ({LINE_REASON_SQL}) WHERE reason IS NOT NULL
 """
+
+PARSE_BATTLE_LINES_SQL = f"""
+SELECT line_id, source_file, line_no, received_at, coalesce(top = 'OBJECT', false) AS is_object,
+       {', '.join(_JSON_KEYS)}
+FROM ({LINE_REASON_SQL})
+"""
+
+# Valid lines with their flat match fields; redeliveries (equal line_id) collapsed.
+VALID_MATCHES_SQL = f"""
+SELECT DISTINCT line_id, received_at, date, player AS p1, cards AS c1, deck AS s1, clanTr AS t1,
+       player2 AS p2, cards2 AS c2, deck2 AS s2, clanTr2 AS t2, crown AS crown1, crown2
+FROM ({LINE_REASON_SQL}) WHERE reason IS NULL
+"""
+
+_NESTED_SQL = ("{'id': p1, 'deck': {'cards': c1, 'strength': s1}, 'clan_trophies': t1} AS player1, "
+               "{'id': p2, 'deck': {'cards': c2, 'strength': s2}, 'clan_trophies': t2} AS player2")
+
+
+def greedy_walk_sql(rows_sql: str, order_by: str, seed_sql: str | None = None) -> str:
+    """Reference SQL of the greedy walk: rows of ``rows_sql`` (with date, p1, p2) kept per date.
+
+    A recursive query steps through each date's rows in ``order_by`` order,
+    carrying the list of claimed players; ``seed_sql`` gives ``(date, seen)``
+    players claimed before the walk starts.
+    """
+    seed = seed_sql or "SELECT NULL::VARCHAR AS date, []::VARCHAR[] AS seen WHERE false"
+    return f"""
+WITH RECURSIVE o AS (
+  SELECT *, row_number() OVER (PARTITION BY date ORDER BY {order_by}) AS rn FROM ({rows_sql})
+), seeds AS ({seed}),
+walk(date, rn, seen, kept) AS (
+  SELECT d.date, 0, coalesce(s.seen, []::VARCHAR[]), false
+  FROM (SELECT DISTINCT date FROM o) d LEFT JOIN seeds s ON s.date = d.date
+  UNION ALL
+  SELECT o.date, o.rn,
+         CASE WHEN list_contains(w.seen, o.p1) OR list_contains(w.seen, o.p2) THEN w.seen
+              ELSE list_concat(w.seen, [o.p1, o.p2]) END,
+         NOT (list_contains(w.seen, o.p1) OR list_contains(w.seen, o.p2))
+  FROM walk w JOIN o ON o.date = w.date AND o.rn = w.rn + 1
+)
+SELECT o.* FROM o JOIN walk w ON w.date = o.date AND w.rn = o.rn WHERE w.kept
+"""
+
+
+_KEPT_LINES_SQL = greedy_walk_sql(VALID_MATCHES_SQL, "received_at, line_id")
+
+CLEAN_BATTLE_LINES_SQL = f"""
+SELECT line_id, date, {_NESTED_SQL}, crown1, crown2 FROM ({_KEPT_LINES_SQL})
+"""
+
+NEST_MATCHES_SQL = f"""
+SELECT line_id, received_at, date, {_NESTED_SQL}, crown AS crown1, crown2
+FROM (SELECT *, player AS p1, cards AS c1, deck AS s1, clanTr AS t1,
+             player2 AS p2, cards2 AS c2, deck2 AS s2, clanTr2 AS t2
+      FROM ({LINE_REASON_SQL}) WHERE reason IS NULL)
+"""
+
+DEDUP_MATCHES_SQL = f"""
+SELECT date, {_NESTED_SQL}, crown1, crown2
+FROM ({greedy_walk_sql(
+    "SELECT DISTINCT date, p1, c1, s1, t1, p2, c2, s2, t2, crown1, crown2 FROM (" + VALID_MATCHES_SQL + ")",
+    "p1, c1, s1, t1, p2, c2, s2, t2, crown1, crown2")})
+"""
+
+# Players of the stored matches, per date string, claimed before any new line.
+ARCHIVE_CLAIMS_SQL = """
+SELECT date, list(DISTINCT p) AS seen FROM (
+  SELECT date, player1_id AS p FROM battle_archive UNION ALL SELECT date, player2_id FROM battle_archive)
+GROUP BY date
+"""
+
+MERGE_LINES_INTO_ARCHIVE_SQL = f"""
+SELECT NULL::BIGINT AS line_id, date,
+       {{'id': player1_id, 'deck': {{'cards': player1_cards, 'strength': player1_strength}},
+         'clan_trophies': player1_clan_trophies}} AS player1,
+       {{'id': player2_id, 'deck': {{'cards': player2_cards, 'strength': player2_strength}},
+         'clan_trophies': player2_clan_trophies}} AS player2, crown1, crown2
+FROM battle_archive
+UNION ALL
+SELECT line_id, date, {_NESTED_SQL}, crown1, crown2
+FROM ({greedy_walk_sql(VALID_MATCHES_SQL, "received_at, line_id", ARCHIVE_CLAIMS_SQL)})
+"""
+
+DEDUP_DROP_COUNTS_SQL = f"""
+WITH valid AS (SELECT date FROM ({LINE_REASON_SQL}) WHERE reason IS NULL),
+groups AS (SELECT date, count(*) AS n FROM valid GROUP BY date),
+per_day AS (SELECT substr(date, 1, 10) AS day, sum(n) AS valid_rows, max(n) AS largest_group
+            FROM groups GROUP BY 1),
+kept AS (SELECT substr(date, 1, 10) AS day, count(*) AS kept_rows FROM ({_KEPT_LINES_SQL}) GROUP BY 1)
+SELECT day, CAST(valid_rows AS BIGINT) AS valid_rows, coalesce(kept_rows, 0) AS kept_rows,
+       CAST(valid_rows - coalesce(kept_rows, 0) AS BIGINT) AS dropped_rows, largest_group
+FROM per_day LEFT JOIN kept USING (day)
+"""
+
+LINES_ALREADY_ARCHIVED_SQL = f"""
+WITH clean AS ({_KEPT_LINES_SQL}),
+hit AS (SELECT DISTINCT c.line_id FROM clean c JOIN battle_archive a ON a.date = c.date
+        AND (c.p1 IN (a.player1_id, a.player2_id) OR c.p2 IN (a.player1_id, a.player2_id)))
+SELECT substr(date, 1, 10) AS day, count(*) AS clean_matches,
+       count(*) FILTER (WHERE line_id IN (SELECT line_id FROM hit)) AS already_archived
+FROM clean GROUP BY 1
+"""

@@ -174,3 +174,31 @@ SELECT * FROM (
 
 
 ARCHIVE_TOP_DECKS_BY_PERIOD_SQL = archive_top_decks_by_period_sql()
+
+
+def _period_sql() -> str:
+    from deckstats.plans.statistics import DECK_STATS_BY_PERIOD_SQL
+    return DECK_STATS_BY_PERIOD_SQL
+
+
+def top_decks_by_period_sql(stats_sql: str, criteria=CRITERIA) -> str:
+    """Reference SQL: top K per criterion within every (granularity, period) of ``stats_sql``."""
+    blocks = [f"""
+SELECT * FROM (
+  SELECT '{c}' AS criterion, granularity, period,
+         CAST(row_number() OVER (PARTITION BY granularity, period
+                                 ORDER BY {CRITERION_ORDER_SQL[c]}, deck DESC) AS INTEGER) AS rank,
+         deck, victories, games, players, clan_max, strength
+  FROM stats WHERE games >= {MIN_GAMES}) WHERE rank <= {DEFAULT_K}""" for c in criteria]
+    return f"WITH stats AS ({stats_sql})" + "\nUNION ALL\n".join(blocks)
+
+
+TOP_DECKS_BY_PERIOD_SQL = top_decks_by_period_sql(_period_sql())
+
+
+def _lines_leaderboard_sql() -> str:
+    from deckstats.plans.statistics import BATTLE_DECK_STATS_SQL
+    return f"WITH battle_stats AS ({BATTLE_DECK_STATS_SQL})" + top_decks_sql("ratio", "battle_stats")
+
+
+LINES_TO_LEADERBOARD_SQL = _lines_leaderboard_sql()

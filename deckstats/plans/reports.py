@@ -255,3 +255,72 @@ WITH r AS (
 SELECT a.period, a.rank, a.deck, a.games, b.rank AS prev_rank, b.rank - a.rank AS movement
 FROM r a LEFT JOIN r b ON b.deck = a.deck AND b.period = a.period - INTERVAL 7 DAY
 """
+
+
+def _clean_sql():
+    from deckstats.plans.cleaning import CLEAN_BATTLE_LINES_SQL, LINE_REASON_SQL
+    from deckstats.plans.statistics import CLEAN_USES_SQL, MATCH_TIME_SQL
+    return CLEAN_BATTLE_LINES_SQL, CLEAN_USES_SQL, LINE_REASON_SQL, MATCH_TIME_SQL
+
+
+_CLEAN, _CLEAN_USES, _REASONS, _TIME = _clean_sql()
+
+MATCH_OUTCOMES_SQL = f"""
+SELECT line_id,
+       CASE WHEN crown1 > crown2 THEN player1.id ELSE player2.id END AS winner_id,
+       CASE WHEN crown1 > crown2 THEN player2.id ELSE player1.id END AS loser_id,
+       CASE WHEN crown1 > crown2 THEN player1.deck.cards ELSE player2.deck.cards END AS winner_cards,
+       CASE WHEN crown1 > crown2 THEN player2.deck.cards ELSE player1.deck.cards END AS loser_cards,
+       crown1 = crown2 AS is_draw
+FROM ({_CLEAN})
+"""
+
+DECK_PARTICIPATIONS_SQL = f"""
+SELECT line_id, side, date, deck, player, clan, delta, won FROM ({_CLEAN_USES})
+"""
+
+LATE_LINE_REPORT_SQL = f"""
+WITH l AS (
+  SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, reason IS NULL AS valid,
+         CASE WHEN reason IS NULL
+              THEN (epoch_us(received_at) - epoch_us(timezone('UTC', {_TIME}))) / 3600000000.0 END AS late
+  FROM ({_REASONS}))
+SELECT day, count(*) AS lines, count(*) FILTER (WHERE valid) AS valid_lines,
+       count(*) FILTER (WHERE late > 24.0) AS late_lines, max(late) AS max_late_hours
+FROM l GROUP BY day
+"""
+
+DATE_FORM_AUDIT_SQL = f"""
+WITH v AS (
+  SELECT date, {_TIME} AS t FROM ({_REASONS}) WHERE reason IS NULL),
+f AS (
+  SELECT date, t,
+    CASE WHEN t IS NULL THEN 'none'
+         WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]+)?Z?') THEN 'iso'
+         WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]+)?Z?') THEN 'space'
+         ELSE 'compact' END AS form
+  FROM v)
+SELECT form, count(*) AS lines, count(DISTINCT date) AS distinct_dates,
+       count(*) FILTER (WHERE t IS NOT NULL AND epoch_us(t) % 86400000000 = 0) AS midnight_lines
+FROM f GROUP BY form
+"""
+
+_TIMED_USES_SQL = f"""
+SELECT *, {_TIME} AS t, CAST(date_trunc('week', {_TIME}) AS DATE) AS period
+FROM ({_CLEAN_USES}) WHERE {_TIME} IS NOT NULL
+"""
+
+DECK_META_SHARE_WEEKLY_SQL = f"""
+WITH d AS (SELECT period, deck, count(*) AS games, count(*) FILTER (WHERE won) AS victories
+           FROM ({_TIMED_USES_SQL}) GROUP BY period, deck),
+w AS (SELECT period, sum(games) AS total FROM d GROUP BY period)
+SELECT period, deck, games, games / total AS share, victories,
+       CAST(victories AS DOUBLE) / games AS ratio
+FROM d JOIN w USING (period) WHERE games / total >= 0.01
+"""
+
+DECK_ACTIVITY_SPAN_SQL = f"""
+SELECT deck, timezone('UTC', min(t)) AS first_seen, timezone('UTC', max(t)) AS last_seen,
+       count(DISTINCT period) AS active_weeks, count(*) AS games
+FROM ({_TIMED_USES_SQL}) GROUP BY deck
+"""

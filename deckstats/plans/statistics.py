@@ -254,3 +254,82 @@ DECK_WIN_RATIO_SQL = "SELECT deck, CAST(victories AS DOUBLE) / games AS ratio FR
 ELIGIBLE_DECKS_SQL = """
 SELECT deck, victories, games, players, clan_max, strength FROM season_deck_stats WHERE games >= 10
 """
+
+
+def uses_sql(flat_sql: str) -> str:
+    """Two uses per match of a flat match query (line_id, date, p1, c1, s1, t1, p2, ..., crowns)."""
+    return f"""
+SELECT line_id, 1 AS side, date, c1 AS deck, p1 AS player, t1 AS clan, s1 - s2 AS delta,
+       crown1 > crown2 AS won, c2 AS opponent, crown1, crown2 FROM ({flat_sql})
+UNION ALL
+SELECT line_id, 2, date, c2, p2, t2, s2 - s1, NOT (crown1 > crown2), c1, crown1, crown2 FROM ({flat_sql})
+"""
+
+
+def deck_stats_sql(uses: str) -> str:
+    return f"SELECT deck, {_PERIOD_MEASURES_SQL} FROM ({uses}) GROUP BY deck"
+
+
+def period_stats_sql(uses: str, with_players: bool = False) -> str:
+    """Statistics per week, month and all time of a uses query, with strength per win."""
+    timed = f"""
+SELECT *, CAST(date_trunc('week', {MATCH_TIME_SQL}) AS DATE) AS week,
+          CAST(date_trunc('month', {MATCH_TIME_SQL}) AS DATE) AS month FROM ({uses})"""
+    extra = ", avg(delta) FILTER (WHERE won) AS strength_per_win"
+    if with_players:
+        extra = ", list_sort(list(DISTINCT player)) AS player_ids"
+    return f"""
+WITH u AS ({timed})
+SELECT 'week' AS granularity, week AS period, deck, {_PERIOD_MEASURES_SQL}{extra}
+FROM u WHERE week IS NOT NULL GROUP BY week, deck
+UNION ALL
+SELECT 'month', month, deck, {_PERIOD_MEASURES_SQL}{extra}
+FROM u WHERE month IS NOT NULL GROUP BY month, deck
+UNION ALL
+SELECT 'all', NULL, deck, {_PERIOD_MEASURES_SQL}{extra} FROM u GROUP BY deck
+"""
+
+
+def _clean_flat_sql() -> str:
+    from deckstats.plans.cleaning import _KEPT_LINES_SQL
+    return _KEPT_LINES_SQL
+
+
+def _merged_flat_sql() -> str:
+    from deckstats.plans.cleaning import MERGE_LINES_INTO_ARCHIVE_SQL
+    return f"""
+SELECT line_id, date, player1.id AS p1, player1.deck.cards AS c1, player1.deck.strength AS s1,
+       player1.clan_trophies AS t1, player2.id AS p2, player2.deck.cards AS c2,
+       player2.deck.strength AS s2, player2.clan_trophies AS t2, crown1, crown2
+FROM ({MERGE_LINES_INTO_ARCHIVE_SQL})
+"""
+
+
+CLEAN_USES_SQL = uses_sql(_clean_flat_sql())
+
+BATTLE_DECK_STATS_SQL = deck_stats_sql(CLEAN_USES_SQL)
+
+DECK_STATS_BY_PERIOD_SQL = period_stats_sql(CLEAN_USES_SQL)
+
+COMBINED_DECK_STATS_SQL = deck_stats_sql(uses_sql(_merged_flat_sql()))
+
+STORE_DECK_STATS_ROUNDTRIP_SQL = period_stats_sql(ARCHIVE_USES_SQL, with_players=True)
+
+MERGE_DECK_STATS_SQL = f"""
+WITH new AS (SELECT deck, {_PERIOD_MEASURES_SQL}, list(DISTINCT player) AS player_ids
+             FROM ({ARCHIVE_USES_SQL}) GROUP BY deck),
+old AS (SELECT * FROM season_deck_stats),
+ids AS (SELECT deck, list_sort(list(DISTINCT p)) AS player_ids FROM (
+          SELECT deck, unnest(player_ids) AS p FROM old
+          UNION ALL SELECT deck, unnest(player_ids) FROM new) GROUP BY deck)
+SELECT coalesce(o.deck, n.deck) AS deck,
+       CAST(coalesce(o.victories, 0) + coalesce(n.victories, 0) AS BIGINT) AS victories,
+       CAST(coalesce(o.games, 0) + coalesce(n.games, 0) AS BIGINT) AS games,
+       CAST(len(i.player_ids) AS BIGINT) AS players,
+       greatest(coalesce(o.clan_max, 0), coalesce(n.clan_max, 0)) AS clan_max,
+       CASE WHEN o.deck IS NULL THEN n.strength WHEN n.deck IS NULL THEN o.strength
+            ELSE (o.strength * o.games + n.strength * n.games) / (o.games + n.games) END AS strength,
+       i.player_ids
+FROM old o FULL OUTER JOIN new n ON o.deck = n.deck
+JOIN ids i ON i.deck = coalesce(o.deck, n.deck)
+"""

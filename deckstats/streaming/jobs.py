@@ -76,3 +76,28 @@ def stream_reject_counts(spark: SparkSession, source_dir: str, root: str,
     if latest is None:
         return spark.createDataFrame([], "reason string, n bigint")
     return latest.select("reason", "n")
+
+
+# -- reference SQL (DuckDB): once the whole input has streamed through, each table
+# equals its batch counterpart over the same lines ------------------------------------
+
+def _batch_sql():
+    from deckstats.plans.cleaning import CLEAN_BATTLE_LINES_SQL, REJECT_COUNTS_SQL
+    from deckstats.plans.rankings import TOP_DECKS_BY_PERIOD_SQL
+    from deckstats.plans.statistics import BATTLE_DECK_STATS_SQL, DECK_STATS_BY_PERIOD_SQL
+    return (CLEAN_BATTLE_LINES_SQL, REJECT_COUNTS_SQL, TOP_DECKS_BY_PERIOD_SQL,
+            BATTLE_DECK_STATS_SQL, DECK_STATS_BY_PERIOD_SQL)
+
+
+(STREAM_CLEAN_BATTLE_LINES_SQL, STREAM_REJECT_COUNTS_SQL, _TOP_BY_PERIOD_SQL,
+ STREAM_DECK_STATS_SQL, _BY_PERIOD_SQL) = _batch_sql()
+
+STREAM_WEEKLY_DECK_STATS_SQL = f"""
+SELECT period, deck, victories, games, players, clan_max, strength
+FROM ({_BY_PERIOD_SQL}) WHERE granularity = 'week'
+"""
+
+STREAM_TOP_DECKS_WEEKLY_SQL = f"""
+SELECT period, rank, deck, victories, games, players, clan_max, strength
+FROM ({_TOP_BY_PERIOD_SQL}) WHERE criterion = 'ratio' AND granularity = 'week'
+"""

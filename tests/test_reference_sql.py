@@ -43,6 +43,27 @@ CASES = {
     "win_rate_by_strength_gap": (reports.win_rate_by_strength_gap, reports.WIN_RATE_BY_STRENGTH_GAP_SQL),
     "deck_weekly_trend": (reports.deck_weekly_trend, reports.DECK_WEEKLY_TREND_SQL),
     "deck_rank_movement": (reports.deck_rank_movement, reports.DECK_RANK_MOVEMENT_SQL),
+    "parse_battle_lines": (cleaning.parse_battle_lines, cleaning.PARSE_BATTLE_LINES_SQL),
+    "nest_matches": (cleaning.nest_valid_lines, cleaning.NEST_MATCHES_SQL),
+    "dedup_matches": (cleaning.dedup_valid_matches, cleaning.DEDUP_MATCHES_SQL),
+    "clean_battle_lines": (cleaning.clean_battle_lines, cleaning.CLEAN_BATTLE_LINES_SQL),
+    "merge_lines_into_archive": (cleaning.merge_lines_into_archive, cleaning.MERGE_LINES_INTO_ARCHIVE_SQL),
+    "dedup_drop_counts": (cleaning.dedup_drop_counts, cleaning.DEDUP_DROP_COUNTS_SQL),
+    "lines_already_archived": (cleaning.lines_already_archived, cleaning.LINES_ALREADY_ARCHIVED_SQL),
+    "battle_deck_stats": (statistics.battle_deck_stats, statistics.BATTLE_DECK_STATS_SQL),
+    "deck_stats_by_period": (statistics.deck_stats_by_period, statistics.DECK_STATS_BY_PERIOD_SQL),
+    "combined_deck_stats": (statistics.combined_deck_stats, statistics.COMBINED_DECK_STATS_SQL),
+    "store_deck_stats_roundtrip": (statistics.store_deck_stats_roundtrip,
+                                   statistics.STORE_DECK_STATS_ROUNDTRIP_SQL),
+    "merge_deck_stats": (statistics.merge_deck_stats, statistics.MERGE_DECK_STATS_SQL),
+    "match_outcomes": (reports.match_outcomes, reports.MATCH_OUTCOMES_SQL),
+    "deck_participations": (reports.clean_deck_participations, reports.DECK_PARTICIPATIONS_SQL),
+    "late_line_report": (reports.late_line_report, reports.LATE_LINE_REPORT_SQL),
+    "date_form_audit": (reports.date_form_audit, reports.DATE_FORM_AUDIT_SQL),
+    "deck_meta_share_weekly": (reports.deck_meta_share_weekly, reports.DECK_META_SHARE_WEEKLY_SQL),
+    "deck_activity_span": (reports.deck_activity_span, reports.DECK_ACTIVITY_SPAN_SQL),
+    "top_decks_by_period": (rankings.top_decks_by_period, rankings.TOP_DECKS_BY_PERIOD_SQL),
+    "lines_to_leaderboard": (rankings.lines_leaderboard_job, rankings.LINES_TO_LEADERBOARD_SQL),
 }
 
 
@@ -55,6 +76,8 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
