@@ -6,7 +6,9 @@ Lines are read as a file stream in arrival order. Each micro-batch:
 2. drops lines whose players are already claimed on their date string by
    matches kept in earlier batches (a late line never displaces a kept match),
    then walks the rest greedily in (received_at, line_id) order, and appends
-   the kept matches to the match table;
+   the kept matches to the match table. The match table is partitioned by a
+   bucket of the match day, so finding earlier claims reads only the buckets
+   of the days this batch touches, not the whole history;
 3. adds the kept matches to the all-time deck statistics (new distinct
    (deck, player) pairs are found against those of earlier batches);
 4. adds them to the open weeks; a week is final once a match time 35 days past
@@ -23,8 +25,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from deckstats.functions import dates as D
 from deckstats.functions.scoring import DEFAULT_K, MIN_GAMES
@@ -37,6 +40,20 @@ from deckstats.sources.store import _fs_path, path_exists
 
 MICROS_PER_DAY = D.MICROS_PER_DAY
 
+# Buckets of the match day that partition the stream's match table. A batch
+# touches at most this many, so their numbers can be listed for pruning.
+DAY_BUCKETS = 1024
+
+
+# The stream's match table as stored: matches, their day bucket and batch.
+STORED_MATCHES = T.StructType(MATCH_TABLE_SCHEMA.fields + [
+    T.StructField("day_bucket", T.IntegerType()), T.StructField("batch", T.IntegerType())])
+
+
+def day_bucket(date: Column) -> Column:
+    """Bucket of a date string's day; equal date strings share a bucket."""
+    return F.pmod(F.xxhash64(D.day_prefix(date)), F.lit(DAY_BUCKETS)).cast("int")
+
 
 @dataclass(frozen=True)
 class StreamTables:
@@ -60,7 +77,8 @@ def _earlier(spark: SparkSession, tables: StreamTables, name: str, batch_id: int
     """Rows written by batches before ``batch_id`` under ``name``, or None."""
     if not path_exists(spark, tables.path(name)):
         return None
-    df = spark.read.parquet(tables.path(name))
+    reader = spark.read.schema(STORED_MATCHES) if name == "matches" else spark.read
+    df = reader.parquet(tables.path(name))
     return df.filter(F.col("batch") < batch_id).drop("batch")
 
 
@@ -108,7 +126,11 @@ def _stats_increment(spark: SparkSession, tables: StreamTables, uses: DataFrame,
     known = _earlier(spark, tables, "deck_players", batch_id)
     fresh = pairs.select("deck", "player")
     if known is not None:
-        fresh = fresh.join(known, ["deck", "player"], "left_anti")
+        # Pairs of this batch seen before. The batch is the build side of this
+        # semi-join, so when it is small the history is scanned, not shuffled;
+        # the anti-join then meets only those few pairs.
+        again = known.join(fresh, ["deck", "player"], "left_semi")
+        fresh = fresh.join(again, ["deck", "player"], "left_anti")
     fresh.write.mode("overwrite").parquet(_batch_path(tables, "deck_players", batch_id))
     fresh = spark.read.parquet(_batch_path(tables, "deck_players", batch_id))
     new_players = fresh.groupBy("deck").agg(F.count(F.lit(1)).alias("new_players"))
@@ -188,11 +210,17 @@ def process_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame, b
 
     valid = nest_matches(valid_only(checked)).dropDuplicates(["line_id"])
     earlier = _earlier(spark, tables, "matches", batch_id)
-    claimed = claimed_players(earlier) if earlier is not None else None
+    claimed = None
+    if earlier is not None:
+        # At most DAY_BUCKETS numbers: the partitions of earlier matches that can clash.
+        touched = [r[0] for r in valid.select(day_bucket(F.col("date"))).distinct().collect()]
+        claimed = claimed_players(earlier.filter(F.col("day_bucket").isin(touched)))
     kept = greedy_keep(valid, [F.col("received_at"), F.col("line_id")], claimed=claimed)
-    kept.select(*MATCH_TABLE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-        _batch_path(tables, "matches", batch_id))
-    kept = spark.read.schema(MATCH_TABLE_SCHEMA).parquet(_batch_path(tables, "matches", batch_id))
+    (kept.select(*MATCH_TABLE_SCHEMA.fieldNames(), day_bucket(F.col("date")).alias("day_bucket"))
+     .write.mode("overwrite").partitionBy("day_bucket")
+     .parquet(_batch_path(tables, "matches", batch_id)))
+    kept = (spark.read.schema(STORED_MATCHES).parquet(_batch_path(tables, "matches", batch_id))
+            .select(*MATCH_TABLE_SCHEMA.fieldNames()))
     checked.unpersist()
 
     uses = deck_participations(kept, keep=("line_id", "date"))
@@ -258,7 +286,8 @@ def run_cleaning_stream(spark: SparkSession, source_dir: str, root: str,
 def read_stream_table(spark: SparkSession, tables: StreamTables, name: str) -> DataFrame | None:
     if not path_exists(spark, tables.path(name)):
         return None
-    return spark.read.parquet(tables.path(name)).drop("batch")
+    reader = spark.read.schema(STORED_MATCHES) if name == "matches" else spark.read
+    return reader.parquet(tables.path(name)).drop("batch")
 
 
 def stream_matches(spark: SparkSession, tables: StreamTables) -> DataFrame:
