@@ -1,12 +1,13 @@
 """Validation reasons of single lines, and agreement with the row-by-row model."""
 
 import json
+import os
 
 import pyarrow.parquet as pq
 import pytest
 
 import model
-from deckstats.operators.validate import parse_matches, validate_matches
+from deckstats.operators.validate import line_reasons, parse_matches, validate_matches
 from deckstats.plans import cleaning
 
 BASE = {"date": "2024-01-01T10:00:00Z", "player": "a", "player2": "b", "cards": "X",
@@ -91,3 +92,16 @@ def test_reject_counts_law(spark, data_dir):
     assert sum(r.n for r in counts) + valid == total
     by_file = cleaning.reject_counts_by_file(spark, path)
     assert by_file.groupBy().sum("n").first()[0] == total
+
+
+def test_text_scan_keeps_every_line(spark, scratch):
+    # Made-up lines for the test: the cases above written as one JSON-lines file.
+    folder = f"{scratch}/text"
+    os.makedirs(folder)
+    with open(f"{folder}/part-0.jsonl", "w", encoding="utf-8") as out:
+        out.write("".join(c[0] + "\n" for c in CASES))
+    from deckstats.sources.lines import scan_match_lines
+    scanned = scan_match_lines(spark, folder)
+    rows = line_reasons(scanned).select("source_file", "line_id", "value", "reason").collect()
+    assert sorted((r.value, r.reason or "") for r in rows) == sorted((v, w or "") for v, w in CASES)
+    assert all(r.source_file.endswith("part-0.jsonl") and r.line_id is None for r in rows)
