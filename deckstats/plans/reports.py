@@ -49,6 +49,24 @@ def deck_mirror_draw_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def player_deck_loyalty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player: uses, distinct decks, the most used deck and its share of the uses.
+
+    Two aggregation levels, per (player, deck) and then per player, so a player
+    in a third of all matches is absorbed by partial aggregation in every task
+    before the shuffle. Ties for the most used deck go to the greater deck
+    string, as in the rankings.
+    """
+    uses = _archive_uses(spark, tables_dir)
+    pairs = uses.groupBy("player", "deck").agg(F.count(F.lit(1)).alias("games"))
+    out = pairs.groupBy("player").agg(
+        F.sum("games").alias("games"), F.count(F.lit(1)).alias("decks"),
+        F.max(F.struct("games", "deck")).alias("_top"))
+    return out.select("player", "games", "decks", F.col("_top.deck").alias("top_deck"),
+                      F.col("_top.games").alias("top_deck_games"),
+                      (F.col("_top.games") / F.col("games")).alias("top_share"))
+
+
 def win_rate_by_strength_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Win rate of uses by whole-number strength gap to the opponent (floor)."""
     uses = _archive_uses(spark, tables_dir)
@@ -226,6 +244,17 @@ SELECT deck, count(*) AS games,
 FROM ({_uses_sql()}) GROUP BY deck
 """
 
+PLAYER_DECK_LOYALTY_SQL = f"""
+WITH pairs AS (SELECT player, deck, count(*) AS g FROM ({_uses_sql()}) GROUP BY player, deck),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY player ORDER BY g DESC, deck DESC) AS rn,
+         sum(g) OVER (PARTITION BY player) AS total, count(*) OVER (PARTITION BY player) AS n
+  FROM pairs)
+SELECT player, CAST(total AS BIGINT) AS games, n AS decks, deck AS top_deck, g AS top_deck_games,
+       CAST(g AS DOUBLE) / total AS top_share
+FROM ranked WHERE rn = 1
+"""
+
 WIN_RATE_BY_STRENGTH_GAP_SQL = f"""
 SELECT CAST(floor(delta) AS BIGINT) AS gap_bucket, count(*) AS uses,
        count(*) FILTER (WHERE won) AS wins,

@@ -41,6 +41,7 @@ CASES = {
     "deck_matchups": (reports.deck_matchups, reports.DECK_MATCHUPS_SQL),
     "deck_mirror_draw_counts": (reports.deck_mirror_draw_counts, reports.DECK_MIRROR_DRAW_COUNTS_SQL),
     "win_rate_by_strength_gap": (reports.win_rate_by_strength_gap, reports.WIN_RATE_BY_STRENGTH_GAP_SQL),
+    "player_deck_loyalty": (reports.player_deck_loyalty, reports.PLAYER_DECK_LOYALTY_SQL),
     "deck_weekly_trend": (reports.deck_weekly_trend, reports.DECK_WEEKLY_TREND_SQL),
     "deck_rank_movement": (reports.deck_rank_movement, reports.DECK_RANK_MOVEMENT_SQL),
     "parse_battle_lines": (cleaning.parse_battle_lines, cleaning.PARSE_BATTLE_LINES_SQL),

@@ -118,3 +118,22 @@ def test_period_laws(spark, data_dir):
     all_time = statistics.archive_deck_stats(spark, path)
     a = sorted(map(tuple, stats.filter("granularity = 'all'").select(*all_time.columns).collect()))
     assert a == sorted(map(tuple, all_time.collect()))
+
+
+def test_player_deck_loyalty_ties_and_self_matches(spark, scratch):
+    # Made-up matches for the test: p uses X twice and Y twice (a tie), and
+    # plays one match against themselves with X against Z.
+    from deckstats.plans import reports
+    from deckstats.schemas import ARCHIVE_SCHEMA
+    rows = [
+        ("d1", "p", "X", 1.0, 10, "q", "Y", 1.0, 10, 1, 0),
+        ("d2", "q", "Z", 1.0, 10, "p", "Y", 1.0, 10, 2, 2),
+        ("d3", "p", "Y", 1.0, 10, "r", "Z", 1.0, 10, 0, 3),
+        ("d4", "p", "X", 1.0, 10, "p", "Z", 1.0, 10, 1, 1),
+    ]
+    spark.createDataFrame(rows, ARCHIVE_SCHEMA).write.parquet(f"{scratch}/battle_archive.parquet")
+    got = {r.player: r for r in reports.player_deck_loyalty(spark, scratch).collect()}
+    assert (got["p"].games, got["p"].decks, got["p"].top_deck, got["p"].top_deck_games) == (5, 3, "Y", 2)
+    assert got["p"].top_share == pytest.approx(0.4)
+    assert (got["q"].games, got["q"].decks, got["q"].top_deck) == (2, 2, "Z")
+    assert (got["r"].games, got["r"].decks, got["r"].top_share) == (1, 1, 1.0)
