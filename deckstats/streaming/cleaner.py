@@ -232,7 +232,8 @@ def process_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame, b
     timed = (uses.withColumn("ts", D.match_time(F.col("date"))).filter(F.col("ts").isNotNull())
              .withColumn("period", D.week_start(D.utc_day(F.col("ts")))))
     too_late = _final_by(wm_before, late_days)
-    late = timed.filter(too_late & (F.col("side") == 1)).agg(F.count(F.lit(1)).alias("matches"))
+    late = (timed.filter(too_late & (F.col("side") == 1))
+            .groupBy("period").agg(F.count(F.lit(1)).alias("matches")))
     late.write.mode("overwrite").parquet(_batch_path(tables, "too_late", batch_id))
     won = F.col("won")
     (timed.filter(~too_late)
@@ -316,3 +317,11 @@ def stream_weekly_top(spark: SparkSession, tables: StreamTables) -> DataFrame:
 def stream_too_late(spark: SparkSession, tables: StreamTables) -> int:
     df = read_stream_table(spark, tables, "too_late")
     return 0 if df is None else int(df.agg(F.sum("matches")).first()[0] or 0)
+
+
+def stream_late_week_drops(spark: SparkSession, tables: StreamTables) -> DataFrame:
+    """Per week, the matches left out of its statistics for arriving after it was final."""
+    df = read_stream_table(spark, tables, "too_late")
+    if df is None:
+        return spark.createDataFrame([], "period date, dropped_matches bigint")
+    return df.groupBy("period").agg(F.sum("matches").alias("dropped_matches"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from deckstats.operators.validate import validate_matches
 from deckstats.streaming.cleaner import (StreamTables, close_open_weeks, read_latest,
                                          read_lines_stream, run_cleaning_stream, stream_deck_stats,
+                                         stream_late_week_drops as late_drops,
                                          stream_matches, stream_weekly_stats, stream_weekly_top)
 
 
@@ -53,6 +54,14 @@ def stream_top_decks_weekly(spark: SparkSession, source_dir: str, root: str,
     return stream_weekly_top(spark, tables)
 
 
+def stream_late_week_drops(spark: SparkSession, source_dir: str, root: str,
+                           files_per_batch: int = 1, input_complete: bool = True,
+                           late_days: int = 35) -> DataFrame:
+    """Per week, matches kept by the cleaner but too late for the week's final statistics."""
+    tables = _weekly_tables(spark, source_dir, root, files_per_batch, input_complete, late_days)
+    return late_drops(spark, tables)
+
+
 def stream_reject_counts(spark: SparkSession, source_dir: str, root: str,
                          files_per_batch: int = 1) -> DataFrame:
     """Running reject counts per reason, kept by a stateful streaming aggregation.

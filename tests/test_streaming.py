@@ -1,8 +1,13 @@
 """Streaming jobs end equal to their batch counterparts, also after a stop and resume."""
 
+import datetime as dt
+import json
 import os
 import shutil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from pyspark.sql import functions as F
 
 from deckstats.plans import cleaning, statistics
@@ -65,3 +70,40 @@ def test_weekly_stream_and_rejects(spark, data_dir, scratch):
     assert _rows(counts) == _rows(cleaning.reject_counts(spark, path))
     top = jobs.stream_top_decks_weekly(spark, staged, f"{scratch}/w")
     assert top.filter(F.col("games") < 10).count() == 0
+
+
+def _match_line(date, p1, p2):
+    return json.dumps({"date": date, "player": p1, "player2": p2, "cards": "A", "cards2": "B",
+                       "deck": 2.0, "deck2": 1.0, "clanTr": 10, "clanTr2": 20, "crown": 1, "crown2": 0})
+
+
+def test_late_week_drops(spark, scratch):
+    # Made-up feed for the test: a week of 2024-01-01, then a match two months
+    # later that makes the week final, then one more match of that old week.
+    files = [
+        [_match_line("2024-01-02T10:00:00Z", "a", "b"), _match_line("2024-01-03T10:00:00Z", "c", "d")],
+        [_match_line("2024-03-01T10:00:00Z", "e", "f")],
+        [_match_line("2024-01-04T10:00:00Z", "g", "h"), "{bad"],
+    ]
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    line_id = 0
+    for i, values in enumerate(files):
+        rows = []
+        for v in values:
+            line_id += 1
+            arrived = dt.datetime(2024, 3, 2, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=line_id)
+            rows.append({"line_id": line_id, "source_file": f"f{i}", "line_no": line_id,
+                         "received_at": arrived, "value": v})
+        table = pa.Table.from_pylist(rows, schema=pa.schema([
+            ("line_id", pa.int64()), ("source_file", pa.string()), ("line_no", pa.int64()),
+            ("received_at", pa.timestamp("us", tz="UTC")), ("value", pa.string())]))
+        name = os.path.join(landing, f"part-{i:05d}.parquet")
+        pq.write_table(table, name)
+        os.utime(name, (1_700_000_000 + 60 * i,) * 2)
+    root = f"{scratch}/late"
+    drops = jobs.stream_late_week_drops(spark, landing, root)
+    assert [(r.period, r.dropped_matches) for r in drops.collect()] == [(dt.date(2024, 1, 1), 1)]
+    weekly = {(r.period, r.deck): r.games for r in jobs.stream_weekly_deck_stats(spark, landing, root).collect()}
+    assert weekly[(dt.date(2024, 1, 1), "A")] == 2
+    assert jobs.stream_clean_battle_lines(spark, landing, root).count() == 4
