@@ -68,3 +68,27 @@ def top_decks_by_period(stats: DataFrame, criteria: Sequence[str] = CRITERIA,
     w = Window.partitionBy("criterion", *by).orderBy(F.col("_score").desc(), F.col("deck").desc())
     ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("criterion", *by, "rank", *STATS_COLUMNS)
+
+
+def rank_all(df: DataFrame, order: Sequence, name: str = "rank") -> DataFrame:
+    """Number every row 1..n in ``order`` (which must be total) without one task holding them.
+
+    A sort by range partitioning puts consecutive ranks in consecutive
+    partitions, and ids taken right after it grow with the order inside each
+    partition. One count per partition gives the partitions' offsets; that small
+    table (one row per partition) is broadcast, and rank = offset + position.
+    The sorted ids are checkpointed so that both uses see the same partitions.
+    """
+    pos_bits = 33
+    ordered = (df.sort(*order)
+               .withColumn("_id", F.monotonically_increasing_id())
+               .checkpoint(eager=True))
+    part = F.shiftright(F.col("_id"), pos_bits)
+    counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
+    position = F.col("_id") - F.shiftleft(F.col("_part"), pos_bits)
+    return (ordered.withColumn("_part", part)
+            .join(F.broadcast(offsets), "_part")
+            .withColumn(name, (F.col("_offset") + position + F.lit(1)).cast("int"))
+            .drop("_id", "_part", "_offset"))

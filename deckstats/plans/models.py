@@ -16,12 +16,15 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckstats.functions import dates as D
 from deckstats.operators.matches import deck_participations
+from deckstats.operators.ranking import rank_all
 from deckstats.plans.statistics import archive_matches
+from deckstats.sources.store import write_new_table
+from deckstats.sources.workspace import new_table_path
 
 FEATURES = ("delta", "trophy_gap", "side2")
 
@@ -89,8 +92,12 @@ def strength_adjusted_ratings(matches: DataFrame, step: float = 1.0, damping: fl
     scored = win_probability(features, gap_model, ("delta", "side2"))
     base_logit = F.log(F.col("p_win") / (F.lit(1.0) - F.col("p_win")))
     day = D.utc_day(D.match_time(F.col("date")))
-    uses = (scored.withColumn("week", D.week_start(day))
-            .withColumn("base", base_logit).checkpoint(eager=True))
+    # Stored partitioned by week, so each step of the walk reads only its week.
+    path = write_new_table(
+        scored.select("deck", "opponent", "label", "won", "p_win",
+                      D.week_start(day).alias("week"), base_logit.alias("base")),
+        new_table_path(spark, "rating-uses"), partition_by=("week",))
+    uses = spark.read.parquet(path)
 
     weeks = [r.week for r in uses.filter(F.col("week").isNotNull())
              .select("week").distinct().orderBy("week").collect()]
@@ -116,9 +123,9 @@ def strength_adjusted_ratings(matches: DataFrame, step: float = 1.0, damping: fl
         F.sum("p_win").alias("expected_wins"))
     table = totals.join(ratings, "deck", "left").fillna(0.0, ["rating"]).filter(
         F.col("games") >= min_games)
-    w = Window.orderBy(F.col("rating").desc(), F.col("deck").desc())
-    return table.select(
-        F.row_number().over(w).alias("rank"), "deck", "rating", "games", "victories",
+    ranked = rank_all(table, [F.col("rating").desc(), F.col("deck").desc()])
+    return ranked.select(
+        "rank", "deck", "rating", "games", "victories",
         "expected_wins", (F.col("victories") - F.col("expected_wins")).alias("wins_above_expected"))
 
 

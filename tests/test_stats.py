@@ -137,3 +137,15 @@ def test_player_deck_loyalty_ties_and_self_matches(spark, scratch):
     assert got["p"].top_share == pytest.approx(0.4)
     assert (got["q"].games, got["q"].decks, got["q"].top_deck) == (2, 2, "Z")
     assert (got["r"].games, got["r"].decks, got["r"].top_share) == (1, 1, 1.0)
+
+
+def test_rank_all_equals_a_sort(spark):
+    # Made-up rows: many ties on the score, broken by a unique name, over many partitions.
+    df = spark.range(5000).select(
+        (F.col("id") % 37).alias("score"), F.format_string("n%05d", "id").alias("name")
+    ).repartition(13)
+    ranked = R.rank_all(df, [F.col("score").desc(), F.col("name").desc()]).collect()
+    want = sorted(((r.score, r.name) for r in df.collect()), key=lambda t: (-t[0], [-ord(c) for c in t[1]]))
+    got = sorted(ranked, key=lambda r: r["rank"])
+    assert [r["rank"] for r in got] == list(range(1, 5001))
+    assert [(r.score, r.name) for r in got] == want
