@@ -9,8 +9,10 @@ Lines are read as a file stream in arrival order. Each micro-batch:
    the kept matches to the match table. The match table is partitioned by a
    bucket of the match day, so finding earlier claims reads only the buckets
    of the days this batch touches, not the whole history;
-3. adds the kept matches to the all-time deck statistics (new distinct
-   (deck, player) pairs are found against those of earlier batches);
+3. writes the kept matches' per-deck sums for the all-time deck statistics
+   (new distinct (deck, player) pairs are found against those of earlier
+   batches); the statistics are these sums added up over all batches, so a
+   batch's work grows with the batch, not with all decks seen;
 4. adds them to the open weeks; a week is final once a match time 35 days past
    the week's end has been seen, and its statistics and ranking are written
    then. Matches for an already final week are counted as too late.
@@ -140,15 +142,12 @@ def _stats_increment(spark: SparkSession, tables: StreamTables, uses: DataFrame,
     return per_deck.join(new_players, "deck", "left").fillna(0, ["new_players"])
 
 
-def _merge_stats(old: DataFrame | None, inc: DataFrame) -> DataFrame:
-    inc = inc.select(
+def _sum_stats(parts: DataFrame) -> DataFrame:
+    """Per-deck sums of many batches added up; players are new in their batch, so they add too."""
+    both = parts.select(
         "deck", "victories", "games", F.col("new_players").alias("players"),
         F.coalesce(F.col("win_clan"), F.lit(0)).alias("clan_max"),
         F.coalesce(F.col("win_delta"), F.lit(0.0)).alias("win_delta"))
-    if old is None:
-        both = inc
-    else:
-        both = old.unionByName(inc)
     return both.groupBy("deck").agg(
         F.sum("victories").alias("victories"), F.sum("games").alias("games"),
         F.sum("players").alias("players"),
@@ -224,9 +223,9 @@ def process_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame, b
     checked.unpersist()
 
     uses = deck_participations(kept, keep=("line_id", "date"))
-    stats = _merge_stats(read_latest(spark, tables.path("deck_stats"), below=batch_id),
-                         _stats_increment(spark, tables, uses, batch_id))
-    _write_version(stats, tables.path("deck_stats"), batch_id)
+    # Only this batch's per-deck sums are written; readers add up the batches.
+    (_stats_increment(spark, tables, uses, batch_id)
+     .write.mode("overwrite").parquet(_batch_path(tables, "deck_stats_parts", batch_id)))
 
     wm_before = _watermark(spark, tables, batch_id)
     timed = (uses.withColumn("ts", D.match_time(F.col("date"))).filter(F.col("ts").isNotNull())
@@ -299,7 +298,12 @@ def stream_matches(spark: SparkSession, tables: StreamTables) -> DataFrame:
 
 
 def stream_deck_stats(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    stats = read_latest(spark, tables.path("deck_stats"))
+    """All-time statistics: the per-batch sums of every batch so far, added up per deck."""
+    parts = read_stream_table(spark, tables, "deck_stats_parts")
+    if parts is None:
+        return spark.createDataFrame([], "deck string, victories bigint, games bigint, players bigint, "
+                                         "clan_max bigint, strength double")
+    stats = _sum_stats(parts)
     return stats.select("deck", "victories", "games", "players", "clan_max",
                         (F.col("win_delta") / F.col("games")).alias("strength"))
 
