@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from deckstats.functions.scoring import (CRITERIA, DEFAULT_K, MIN_GAMES, check_criterion,
                                          criterion_order, criterion_score)
 from deckstats.schemas import STATS_COLUMNS
+from deckstats.sources.workspace import shared_dir
 
 
 def top_decks(stats: DataFrame, criterion: str = "ratio", k: int = DEFAULT_K,
@@ -79,6 +80,7 @@ def rank_all(df: DataFrame, order: Sequence, name: str = "rank") -> DataFrame:
     table (one row per partition) is broadcast, and rank = offset + position.
     The sorted ids are checkpointed so that both uses see the same partitions.
     """
+    shared_dir(df.sparkSession)
     pos_bits = 33
     ordered = (df.sort(*order)
                .withColumn("_id", F.monotonically_increasing_id())
