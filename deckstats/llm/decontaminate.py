@@ -34,7 +34,11 @@ def plain_words(text: str) -> Column:
 
 
 def with_shingles(df: DataFrame) -> DataFrame:
-    """Adds ``shingles``, a hash per run of five of the array ``words``."""
+    """Adds ``shingles``, a hash per run of five of the array ``words``.
+
+    Explode it with the outer generators: for the others Spark infers a filter on
+    the array and computes all of this again, several times over, to apply it.
+    """
     df = df.withColumn("one", F.transform("words", lambda w: F.xxhash64(w)))
     pairs = lambda left, right, width: F.expr(
         f"CASE WHEN size({right}) <= {width} THEN cast(array() AS array<bigint>) ELSE "
@@ -64,9 +68,9 @@ def _explode_blocks(df: DataFrame, fingerprint: str) -> DataFrame:
 
 def leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
     """(key, doc_id, item_id, start, n_words, similarity): the best window per document and item found in it."""
-    items = with_shingles(benchmark.select("item_id", plain_words("text").alias("words")).dropDuplicates()).where("size(shingles) > 0")
+    items = with_shingles(benchmark.select("item_id", plain_words("text").alias("words")).where(f"size(words) >= {SHINGLE}").dropDuplicates())
     items = items.select("item_id", F.size("words").alias("size"), "shingles", simhash("shingles").alias("item_print"))
-    starts = items.select("size", F.posexplode("shingles").alias("offset", "shingle")).distinct()
+    starts = items.select("size", F.posexplode_outer("shingles").alias("offset", "shingle")).distinct()
     near = (_explode_blocks(items, "item_print")
             .select("item_id", "item_print", F.col("shingles").alias("item_shingles"), "block", "bits",
                     F.explode(F.array(F.lit(0), *(F.lit(1 << k) for k in range(8)))).alias("change"))
@@ -74,13 +78,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFram
     if starts.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
         starts, near = F.broadcast(starts), F.broadcast(near)
     docs = docs.select("doc_id", "text", row_key("doc_id", "text").alias("key"))
-    hits = (with_shingles(docs.select("key", plain_words("text").alias("words"))).select("key", F.posexplode("shingles").alias("at", "shingle"))
+    hits = (with_shingles(docs.select("key", plain_words("text").alias("words"))).select("key", F.posexplode_outer("shingles").alias("at", "shingle"))
             .join(starts, "shingle").select("key", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "size").distinct()
             .groupBy("key").agg(F.collect_set(F.struct("start", "size")).alias("windows")))
     # a window's shingles are cut out before the windows are dealt out, so that no row carries a whole text
     cut = F.expr(f"transform(windows, w -> struct(w.start AS start, w.size AS size, slice(shingles, w.start + 1, w.size - {SHINGLE - 1}) AS shingles))")
     found = (with_shingles(docs.join(hits, "key").withColumn("words", plain_words("text"))).select("key", "doc_id", cut.alias("windows"))
-             .select("key", "doc_id", F.inline("windows")).where("size(shingles) > 0").withColumn("print", simhash("shingles")))
+             .select("key", "doc_id", F.inline_outer("windows")).where("size(shingles) > 0").withColumn("print", simhash("shingles")))
     close = (_explode_blocks(found, "print").join(near, ["block", "bits"])
              .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
              .withColumn("similarity", weighted_similarity("shingles", "item_shingles")).where(F.col("similarity") >= least))
