@@ -56,7 +56,8 @@ def shingles(text: str | None, width: int) -> np.ndarray:
 
 def labels(found: np.ndarray) -> np.ndarray:
     """The minhashes of a shingle set, a row per tree."""
-    return np.array([(found * m).min() for m in MULTIPLIERS]).reshape(TREES, DEPTH)
+    lowest = [(MULTIPLIERS[:, None] * found[k:k + 512]).min(axis=1) for k in range(0, len(found), 512)]
+    return np.min(lowest, axis=0).reshape(TREES, DEPTH)
 
 
 def describe(docs: DataFrame, width: int) -> DataFrame:
@@ -142,8 +143,8 @@ def _apart(trees: DataFrame, names: DataFrame) -> DataFrame:
     following = F.array(*(F.struct(F.lead("node", k).over(order).alias("b"), F.lead("component", k).over(order).alias("c"))
                           for k in range(1, NEIGHBOURS + 1)))
     along = (named.where(F.col("size") > CROWDED).withColumn("following", following)
-             .select("node", "component", F.explode("following").alias("x"))
-             .where("x.b IS NOT NULL AND x.c <> component").select(F.least("node", "x.b").alias("a"), F.greatest("node", "x.b").alias("b")))
+             .withColumn("following", F.expr("filter(following, x -> x.c <> component)"))
+             .select("node", F.explode("following").alias("x")).select(F.least("node", "x.b").alias("a"), F.greatest("node", "x.b").alias("b")))
     return pairs.union(along).distinct()
 
 
@@ -170,7 +171,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     component = F.coalesce("component", "doc_id")
     return described.select("key", "doc_id", "n_shingles", "members").join(named, "members", "left").select(
         "key", "doc_id", "n_shingles", component.alias("component_id"),
-        F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"))
+        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
