@@ -18,9 +18,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shapes of the accepted date strings.
-ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?$"
-SPACE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?$"
-COMPACT_PATTERN = r"^[0-9]{8}T[0-9]{6}\.[0-9]{3}Z$"
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?\z"
+SPACE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?\z"
+COMPACT_PATTERN = r"^[0-9]{8}T[0-9]{6}\.[0-9]{3}Z\z"
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
@@ -41,7 +41,7 @@ def _utc_text(date: Column) -> Column:
     iso_like = F.concat(
         F.substring(date, 1, 10),
         F.lit("T"),
-        F.regexp_replace(F.substring(date, 12, 1000), "Z$", ""),
+        F.regexp_replace(F.substring(date, F.lit(12), F.length(date)), "Z$", ""),
         F.lit("Z"),
     )
     compact = F.concat(

@@ -1,7 +1,9 @@
 """Strictly typed extraction of match fields from a parsed JSON line.
 
-A line is parsed once into a VARIANT with ``try_parse_json``. The JSON type of
-each key is read with ``schema_of_variant`` before the value is taken, because
+A line is parsed once, into one VARIANT per key; other keys are skipped whatever
+their size, depth or number. The line is read as the first element of an array
+with an end mark after it, so text after the object cannot go unnoticed: the mark
+is then missing or not the second element. The JSON type of each key is read with ``schema_of_variant`` before the value is taken, because
 the casting getters coerce (``"12.5"`` to 12.5, ``1.5`` to 1, ``true`` to 1),
 while the match format accepts only:
 
@@ -28,51 +30,36 @@ CROWN_KEYS = ("crown", "crown2")
 MATCH_KEYS = STRING_KEYS + NUMBER_KEYS + TROPHY_KEYS + CROWN_KEYS
 
 
-def parse_document(value: Column) -> Column:
-    """The line as a VARIANT; NULL when it is not valid JSON (blank, BOM, truncated)."""
-    return F.try_parse_json(value)
+_OBJECTS = f"array<struct<{', '.join(f'{k}: variant' for k in MATCH_KEYS)}, _end: variant>>"
+#: Ignored keys may hold a replay of any length or depth.
+_NO_LIMITS = {"maxStringLen": str(2**31 - 1), "maxNestingDepth": "1000000"}
 
 
-def document_type(doc: Column) -> Column:
-    """SQL type name of the whole document (``OBJECT<...>``, ``VOID`` for JSON null)."""
-    return F.schema_of_variant(doc)
+def read_objects(value: Column) -> Column:
+    """The line's object and the end mark, as an array; anything else unless the line is one JSON object."""
+    return F.from_json(F.concat(F.lit("["), value, F.lit(',{"_end":1}]')), _OBJECTS, _NO_LIMITS)
 
 
-def is_object(doc: Column) -> Column:
-    return F.coalesce(document_type(doc).startswith("OBJECT"), F.lit(False))
+def is_one_object(objects: Column) -> Column:
+    return F.coalesce((F.size(objects) == 2) & F.get(objects, F.lit(0)).isNotNull()
+                      & F.get(objects, F.lit(1))["_end"].isNotNull(), F.lit(False))
 
 
-def key_type(doc: Column, key: str) -> Column:
-    """SQL type name of the value under ``key``; NULL when the key is absent."""
-    return F.schema_of_variant(F.variant_get(doc, f"$.{key}", "variant"))
+def other_type(value: Column) -> Column:
+    """SQL type name of a line that is not an object (``VOID`` for JSON null); NULL when it is not valid JSON."""
+    line = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"end"]')))
+    ended = F.try_variant_get(line, "$[1]", "string") == "end"
+    return F.when(ended & F.variant_get(line, "$[2]", "variant").isNull(), F.schema_of_variant(F.variant_get(line, "$[0]", "variant")))
 
 
 def is_number_type(type_name: Column) -> Column:
     return type_name.isin("BIGINT", "DOUBLE") | type_name.startswith("DECIMAL")
 
 
-def string_field(doc: Column, key: str) -> Column:
-    return F.when(key_type(doc, key) == "STRING", F.variant_get(doc, f"$.{key}", "string"))
-
-
-def number_field(doc: Column, key: str) -> Column:
-    return F.when(is_number_type(key_type(doc, key)), F.try_variant_get(doc, f"$.{key}", "double"))
-
-
-def integer_field(doc: Column, key: str) -> Column:
-    return F.when(key_type(doc, key) == "BIGINT", F.variant_get(doc, f"$.{key}", "bigint"))
-
-
-def field(doc: Column, key: str) -> Column:
+def typed_field(found: Column, key: str, type_name: Column) -> Column:
     """The typed value of one of the eleven match keys, NULL when absent or mistyped."""
-    return typed_field(doc, key, key_type(doc, key))
-
-
-def typed_field(doc: Column, key: str, type_name: Column) -> Column:
-    """As ``field``, given the key's type name already computed."""
-    path = f"$.{key}"
     if key in STRING_KEYS:
-        return F.when(type_name == "STRING", F.variant_get(doc, path, "string"))
+        return F.when(type_name == "STRING", F.variant_get(found, "$", "string"))
     if key in NUMBER_KEYS:
-        return F.when(is_number_type(type_name), F.try_variant_get(doc, path, "double"))
-    return F.when(type_name == "BIGINT", F.variant_get(doc, path, "bigint"))
+        return F.when(is_number_type(type_name), F.try_variant_get(found, "$", "double"))
+    return F.when(type_name == "BIGINT", F.variant_get(found, "$", "bigint"))

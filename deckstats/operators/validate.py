@@ -44,20 +44,20 @@ def _parse(lines: DataFrame) -> DataFrame:
     parsed exactly once.
     """
     keep = [c for c in lines.columns if c != "value"]
-    with_doc = lines.select(*keep, J.parse_document(F.col("value")).alias("_doc"))
-    doc = F.col("_doc")
-    typed = with_doc.select(*keep, F.inline(F.array(F.struct(
-        doc.alias("_doc"),
-        J.document_type(doc).alias("_type"),
-        *[J.key_type(doc, k).alias(f"_t_{k}") for k in J.MATCH_KEYS],
+    read = lines.select(*keep, F.col("value").alias("_line"), J.read_objects(F.col("value")).alias("_objects"))
+    found, one = F.get("_objects", F.lit(0)), J.is_one_object(F.col("_objects"))
+    typed = read.select(*keep, F.inline(F.array(F.struct(
+        F.when(one, found).alias("_doc"),
+        F.when(one, F.lit("OBJECT")).otherwise(J.other_type(F.col("_line"))).alias("_type"),
+        *[F.when(one, F.schema_of_variant(found[k])).alias(f"_t_{k}") for k in J.MATCH_KEYS],
     ))))
     t = {k: F.col(f"_t_{k}") for k in J.MATCH_KEYS}
     bad_string = _any([t[k].isNotNull() & ~t[k].isin("STRING", "VOID") for k in J.STRING_KEYS])
     return typed.select(
         *keep,
-        F.coalesce(F.col("_type").startswith("OBJECT"), F.lit(False)).alias("is_object"),
-        *[J.typed_field(doc, k, t[k]).alias(k) for k in J.MATCH_KEYS],
-        doc.isNotNull().alias("_valid_json"),
+        F.col("_doc").isNotNull().alias("is_object"),
+        *[J.typed_field(F.col("_doc")[k], k, t[k]).alias(k) for k in J.MATCH_KEYS],
+        F.col("_type").isNotNull().alias("_valid_json"),
         F.coalesce(F.col("_type") == "VOID", F.lit(False)).alias("_json_null"),
         F.coalesce(bad_string, F.lit(False)).alias("_bad_string"),
     )
@@ -120,8 +120,3 @@ def reject_counts_by_file(checked: DataFrame) -> DataFrame:
         .groupBy("source_file", "reason")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-
-
-def reason_counters() -> list[Column]:
-    """One ``count_if`` per reason, for counting rejects as a side output of a write."""
-    return [F.count_if(F.col("reason") == r).alias(r) for r in REASONS]

@@ -8,7 +8,6 @@ set aside whole for inspection and replay.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,23 +33,6 @@ def valid_matches(lines: DataFrame) -> DataFrame:
     return nest_matches(valid_only(validate_matches(lines)))
 
 
-def clean_matches(lines: DataFrame, order_by: Sequence[str] | None = ARRIVAL_ORDER,
-                  claimed: DataFrame | None = None) -> DataFrame:
-    """Valid lines, deduplicated per date string in ``order_by`` order.
-
-    With the default arrival order, rows equal in ``line_id`` are redeliveries
-    of one line and are collapsed before the walk, which cannot change its
-    result. Without an order, matches are walked in whole-record order.
-    ``claimed`` is an optional ``(date, player)`` set taken before these lines.
-    """
-    valid = valid_matches(lines)
-    if not order_by:
-        return dedup_matches(valid.select(*MATCH_TABLE_SCHEMA.fieldNames()[1:]))
-    unique = valid.dropDuplicates(["line_id"]) if "line_id" in order_by else valid
-    kept = greedy_keep(unique, [F.col(c) for c in order_by], claimed=claimed)
-    return kept.select(*MATCH_TABLE_SCHEMA.fieldNames())
-
-
 def clean_and_count(lines: DataFrame, claimed: DataFrame | None = None
                     ) -> tuple[DataFrame, DataFrame]:
     """Clean matches and reject counts per reason, from a single parse of the lines.

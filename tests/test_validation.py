@@ -105,3 +105,24 @@ def test_text_scan_keeps_every_line(spark, scratch):
     rows = line_reasons(scanned).select("source_file", "line_id", "value", "reason").collect()
     assert sorted((r.value, r.reason or "") for r in rows) == sorted((v, w or "") for v, w in CASES)
     assert all(r.source_file.endswith("part-0.jsonl") and r.line_id is None for r in rows)
+
+
+def test_text_after_the_object_and_large_ignored_keys(spark):
+    """Made-up lines: joined or broken ones are refused, ignored keys never matter."""
+    good = ('{"date":"d","player":"a","player2":"b","cards":"x","cards2":"y","deck":1.5,"deck2":2,'
+            '"clanTr":1,"clanTr2":2,"crown":1,"crown2":0%s}')
+    cases = {
+        good % "": None, good % "" + " xyz": "date-error", good % "" + "}": "date-error", good % "" + "]": "date-error",
+        (good % "") * 2: "date-error", good % "" + "," + good % "": "date-error", good % ',"mode":1,"mode":2': None,
+        good % (',"replay":' + "[" * 1100 + "]" * 1100): None, "[1,2]": "not-an-object", "null": "date-error", "": "date-error",
+        good % (',"replay":"' + "x" * 21_000_000 + '"'): None,
+    }
+    lines = spark.createDataFrame([(i, v) for i, v in enumerate(cases)], "line_id bigint, value string")
+    got = {r.line_id: r.reason for r in validate_matches(lines).select("line_id", "reason").collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
+
+
+def test_a_date_that_ends_in_a_newline_has_no_time(spark):
+    from deckstats.functions.dates import date_shape
+    rows = spark.createDataFrame([("2024-12-09T08:15:02Z",), ("2024-12-09T08:15:02Z\n",)], "date string")
+    assert [r[0] for r in rows.select(date_shape(rows.date)).collect()] == ["iso", "none"]
