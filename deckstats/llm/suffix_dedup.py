@@ -199,7 +199,7 @@ def _sort_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """(key, runs) of the documents that lose bytes; ``docs`` has key, doc_id and text, a row per key."""
-    found = docs.mapInPandas(_find_anchors, "anchor bigint, key bigint, start int, n smallint")
+    found = stored(docs.mapInPandas(_find_anchors, "anchor bigint, key bigint, start int, n smallint"), "anchors")  # read twice below
     again = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
     places = (found.join(again, "anchor", "left_semi").groupBy("key")
               .agg(F.collect_list(F.struct("anchor", "start", "n")).alias("found")))
