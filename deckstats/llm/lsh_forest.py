@@ -1,42 +1,47 @@
 """Near-duplicate groups by an LSH forest over word shingles.
 
 Documents with the same set of shingles are one class from the start. Each class
-has several labels, short sequences of minhashes, one per tree of the forest.
-Classes that share the beginning of a label form a region of that tree. In every
-region all classes are compared with its hub, the class whose labels are the most
-shared in the whole forest: the text that others were copied from. Classes still
-apart are then compared with each other, in crowded regions only with their
-neighbours in label order, which have the longest common prefixes.
+has several labels, sequences of minhashes, one per tree of the forest. In a tree
+sorted by label, the classes whose labels begin alike form a region. Every class
+is compared with the hub of each of its regions, the class that shares the most
+regions of the forest: the text that others were copied from. Classes that are
+still apart after that are compared with each other.
+
+Regions that hold too many pairs for that are crowded: their classes are dealt
+out anew in a deeper forest, where labels must agree twice as far, and so on until
+no region is crowded. A deeper forest has more trees, so that at every depth a
+pair at the limit of similarity is overlooked with a chance of ``MISSED`` at most.
 
 Every candidate pair is confirmed on the full shingle sets. Groups are the
 connected components of the confirmed links.
 
 Odd rows: texts without words have no shingles and are linked with nothing;
-repeated rows get equal results; a null doc_id never names a group, and a row that
-has one and no partner has a null component and is kept; an empty table gives an
-empty table.
+repeated rows get equal results; texts that share a doc_id are grouped each for
+itself; a null doc_id never names a group, and a row that has one is kept unless a
+row with a doc_id is in its group; an empty table gives an empty table.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckstats.llm.tables import read, row_key, stored
 
-TREES, DEPTH = 12, 6
-#: Minhashes that two labels must share at their beginning to be in one region.
-SHARED = 3
-#: Regions up to this size are compared pair by pair, larger ones along the label order with this many neighbours.
-CROWDED, NEIGHBOURS = 64, 8
+#: Minhashes that labels must share at their beginning in the first forest.
+DEPTH = 3
+#: Chance that a pair at the limit of similarity shares no region of a forest, at most.
+MISSED = 1e-4
+#: A region is crowded if it holds more pairs of classes from different groups than this per class.
+CROWDED = 8
 _random = np.random.default_rng(11)
-MULTIPLIERS = _random.integers(1, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 FACTORS = _random.integers(1, 2**63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -54,34 +59,40 @@ def shingles(text: str | None, width: int) -> np.ndarray:
     return np.unique(out)
 
 
-def labels(found: np.ndarray) -> np.ndarray:
-    """The minhashes of a shingle set, a row per tree."""
-    lowest = [(MULTIPLIERS[:, None] * found[k:k + 512]).min(axis=1) for k in range(0, len(found), 512)]
-    return np.min(lowest, axis=0).reshape(TREES, DEPTH)
+@lru_cache(4)
+def multipliers(n: int) -> np.ndarray:
+    return np.random.default_rng(12).integers(1, 2**63, (n, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def regions(found: np.ndarray, depth: int, percent: int) -> list[int]:
+    """The region of a shingle set in each tree of a forest of this depth."""
+    trees = math.ceil(math.log(MISSED) / math.log1p(-(percent / 100) ** depth)) if percent < 100 else 1
+    lowest = [(multipliers(trees * depth) * found[k:k + 512]).min(axis=1) for k in range(0, len(found), 512)]
+    return [xxhash.xxh3_64_intdigest(x.tobytes()) - 2**63 for x in np.min(lowest, axis=0).reshape(trees, depth)]
 
 
-def describe(docs: DataFrame, width: int) -> DataFrame:
-    """Per row: key, doc_id, n_shingles, ``members`` (a digest of the set) and per tree the region and the whole label."""
+def describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Per row: key, doc_id, n_shingles, ``members`` (a digest of the set) and its regions in the first forest."""
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                found = shingles(text, width)
-                if len(found):
-                    tree = labels(found)
-                    rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()),
-                                 [xxhash.xxh3_64_intdigest(x[:SHARED].tobytes()) - 2**63 for x in tree],
-                                 [xxhash.xxh3_64_intdigest(x.tobytes()) - 2**63 for x in tree],
-                                 [int(x[SHARED] >> np.uint64(1)) for x in tree]))
-                else:
-                    rows.append((0, None, None, None, None))
-            out = pd.DataFrame(rows, columns=["n_shingles", "members", "regions", "labels", "next"])
+            sets = (shingles(text, width) for text in batch["text"])
+            rows = [(len(x), xxhash.xxh3_128_digest(x.tobytes()), regions(x, DEPTH, percent)) if len(x) else (0, None, None) for x in sets]
+            out = pd.DataFrame(rows, columns=["n_shingles", "members", "regions"])
             yield pd.concat([batch[["doc_id", "key"]].astype({"doc_id": "Int64"}), out], axis=1)
 
     return docs.select("doc_id", "text", row_key("doc_id", "text").alias("key")).mapInPandas(
-        described, "doc_id bigint, key bigint, n_shingles bigint, members binary, regions array<bigint>, "
-                   "labels array<bigint>, next array<bigint>")
+        described, "doc_id bigint, key bigint, n_shingles bigint, members binary, regions array<bigint>")
+
+
+def describe_deeper(texts: DataFrame, width: int, percent: int, depth: int) -> DataFrame:
+    """(node, regions) in a forest of this depth."""
+
+    def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"node": batch["node"], "regions": [regions(shingles(x, width), depth, percent) for x in batch["text"]]})
+
+    return texts.mapInPandas(described, "node bigint, regions array<bigint>")
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -121,57 +132,75 @@ def components(links: DataFrame) -> DataFrame:
             return names
 
 
-def forest(described: DataFrame) -> DataFrame:
-    """(node, tree, region, label, next) of the classes that share a region with another class."""
-    classes = described.where("members IS NOT NULL").groupBy("members").agg(
-        F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("regions", "labels", "next"))).where("node IS NOT NULL")
-    trees = classes.select("node", F.posexplode(F.arrays_zip("regions", "labels", "next")).alias("tree", "x")).select(
-        "node", "tree", F.col("x.regions").alias("region"), F.col("x.labels").alias("label"), F.col("x.next").alias("next"))
+def forest(classes: DataFrame) -> DataFrame:
+    """(node, tree, region, size) of the classes that share a region with another class."""
+    trees = classes.select("node", F.posexplode("regions").alias("tree", "region"))
     shared = trees.groupBy("tree", "region").agg(F.count("*").alias("size")).where("size > 1")
     return stored(trees.join(shared, ["tree", "region"]), "forest")
 
 
-def _apart(trees: DataFrame, names: DataFrame) -> DataFrame:
-    """Candidate pairs of different components that share a region."""
-    named = trees.join(names, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = named.groupBy("tree", "region").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    named = named.join(mixed.select("tree", "region"), ["tree", "region"])
-    small = named.where(F.col("size") <= CROWDED).select("tree", "region", "node", "component")
-    other = small.select("tree", "region", F.col("node").alias("b"), F.col("component").alias("component_b"))
-    pairs = small.join(other, ["tree", "region"]).where("node < b AND component <> component_b").select(F.col("node").alias("a"), "b")
-    order = Window.partitionBy("tree", "region").orderBy("next", "label", "node")
-    following = F.array(*(F.struct(F.lead("node", k).over(order).alias("b"), F.lead("component", k).over(order).alias("c"))
-                          for k in range(1, NEIGHBOURS + 1)))
-    along = (named.where(F.col("size") > CROWDED).withColumn("following", following)
-             .withColumn("following", F.expr("filter(following, x -> x.c <> component)"))
-             .select("node", F.explode("following").alias("x")).select(F.least("node", "x.b").alias("a"), F.greatest("node", "x.b").alias("b")))
-    return pairs.union(along).distinct()
+def pairs_with_hubs(trees: DataFrame) -> DataFrame:
+    """Each class with the hub of each of its regions."""
+    central = trees.groupBy("node").agg(F.sum("size").alias("shared"))
+    hubs = trees.join(central, "node").groupBy("tree", "region").agg(F.max(F.struct("shared", "node")).alias("hub"))
+    hub = F.col("hub.node")
+    return (trees.join(hubs, ["tree", "region"]).select(F.least("node", hub).alias("a"), F.greatest("node", hub).alias("b"))
+            .where("a < b").distinct())
+
+
+def still_apart(trees: DataFrame, names: DataFrame) -> DataFrame:
+    """The classes in regions of several groups, with their group, the region's largest group and whether it is crowded."""
+    named = trees.join(names, "node", "left").select("tree", "region", "node", F.coalesce("component", "node").alias("component"))
+    regions = (
+        named.groupBy("tree", "region", "component").agg(F.count("*").alias("n")).groupBy("tree", "region")
+        .agg(F.sum("n").alias("size"), F.sum(F.col("n") * F.col("n")).alias("squares"), F.max(F.struct("n", "component")).alias("most"))
+        .where("most.n < size")
+        .select("tree", "region", F.col("most.component").alias("largest"), (F.expr("size * size - squares") > 2 * CROWDED * F.col("size")).alias("crowded"))
+    )
+    return named.join(regions, ["tree", "region"])
+
+
+def pairs_apart(apart: DataFrame) -> DataFrame:
+    """All pairs of different groups within the regions of ``apart``. One of a pair is outside the region's largest group."""
+    one = apart.where("component <> largest").select("tree", "region", F.col("node").alias("a"), F.col("component").alias("group_a"))
+    other = apart.select("tree", "region", F.col("node").alias("b"), F.col("component").alias("group_b"), "largest")
+    return (one.join(other, ["tree", "region"]).where("group_a <> group_b AND (group_b = largest OR a < b)")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
+def find_links(classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """(node, component) of the classes (node, regions) that are linked with another."""
+    links, depth = None, DEPTH
+    while True:
+        trees = forest(classes)
+        found = stored(confirm(pairs_with_hubs(trees), texts, width, percent), "links")
+        links = links.union(found) if links else found
+        names = components(links)
+        apart = stored(still_apart(trees, names), "apart")
+        more = stored(confirm(pairs_apart(apart.where("NOT crowded")), texts, width, percent), "links")
+        if not more.isEmpty():
+            links = links.union(more)
+            names = components(links)
+        crowded = apart.where("crowded").select("node").distinct()
+        if crowded.isEmpty():
+            return names
+        depth *= 2
+        classes = stored(describe_deeper(texts.join(crowded, "node", "left_semi"), width, percent, depth), "deeper-labels")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """key, doc_id, n_shingles, component_id and kept per row; linked are sets with ``percent`` % of their union in common."""
-    described = stored(describe(docs, width), "shingle-labels")
-    trees = forest(described)
-    crowds = trees.groupBy("tree", "label").agg(F.count("*").alias("n")).where("n > 1")
-    central = stored(trees.join(crowds, ["tree", "label"]).groupBy("node").agg(F.sum("n").alias("shared")), "centrality")
-    ranked = trees.join(central, "node", "left").withColumn("shared", F.coalesce("shared", F.lit(0)))
-    hubs = ranked.groupBy("tree", "region").agg(F.max(F.struct("shared", (-F.col("node")).alias("minus"))).alias("hub"))
-    hub = -F.col("hub.minus")
-    pairs = (trees.join(hubs, ["tree", "region"]).select(F.least("node", hub).alias("a"), F.greatest("node", hub).alias("b"))
-             .where("a < b").distinct())
-    members = trees.select("node").distinct()
-    text = docs.select(F.col("doc_id").alias("node"), "text").join(members, "node", "left_semi").groupBy("node").agg(F.min("text").alias("text"))
-    links = stored(confirm(pairs, text, width, percent), "hub-links")
-    names = components(links)
-    more = stored(confirm(_apart(trees, names), text, width, percent), "other-links")
-    if more.limit(1).count():
-        names = components(links.union(more))
-    classes = described.where("members IS NOT NULL").groupBy("members").agg(F.min("doc_id").alias("node"))
-    named = classes.join(names, "node", "left").select("members", F.coalesce("component", "node").alias("component"))
-    component = F.coalesce("component", "doc_id")
-    return described.select("key", "doc_id", "n_shingles", "members").join(named, "members", "left").select(
-        "key", "doc_id", "n_shingles", component.alias("component_id"),
-        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+    described = stored(describe(docs, width, percent), "shingle-labels")
+    classes = stored(described.where("members IS NOT NULL").groupBy("members").agg(
+        F.min("key").alias("node"), F.min("doc_id").alias("first_id"), F.any_value("regions").alias("regions")), "classes")
+    texts = (docs.select(row_key("doc_id", "text").alias("node"), "text").join(classes.select("node"), "node", "left_semi")
+             .groupBy("node").agg(F.min("text").alias("text")))
+    names = find_links(classes.select("node", "regions"), texts, width, percent)
+    named = classes.join(names, "node", "left").select("members", "first_id", F.coalesce("component", "node").alias("component"))
+    groups = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return described.join(named.join(groups, "component").select("members", "component_id"), "members", "left").select(
+        "key", "doc_id", "n_shingles", F.when(F.col("members").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+    ).withColumn("kept", F.col("component_id").isNull() | F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -34,6 +34,28 @@ def test_near_duplicates(docs):
     assert lsh_forest.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_crowded_regions_lose_no_link(spark):
+    """300 texts from one template, most too far apart to be linked, against a comparison of all pairs."""
+    r = random.Random(5)
+    base = sentence("template", 120).split()
+    texts = []
+    for i in range(300):
+        words = list(base) if i % 3 else texts[-1].split() if texts else list(base)
+        for k in r.sample(range(120), 10 if i % 3 else 2):
+            words[k] = f"w{r.randrange(10**6)}"
+        texts.append(" ".join(words))
+    sets = [set(zip(w, w[1:], w[2:])) for w in map(str.split, texts)]
+    group = list(range(300))
+    for a in range(300):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA)
+    found = {row.doc_id: row.component_id for row in lsh_forest.near_duplicates(docs, 3, 85).collect()}
+    assert 100 < len(set(group)) < 300 and found == dict(enumerate(group))
+
+
 def test_repeated_passages_match_a_walk_over_all_runs(docs):
     seen, expected = set(), {}
     rows = sorted({(r.doc_id, r.text or "") for r in docs.collect() if r.doc_id is not None} | {(-1, sentence("null"))})
