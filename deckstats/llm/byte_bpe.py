@@ -15,6 +15,7 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
@@ -29,6 +30,9 @@ from deckstats.llm.tables import read
 #: The split pattern that the rank files were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Merged pre-tokens that are remembered: the same word comes with and without punctuation.
+MERGED = 400_000
+
 
 class PerfectHash:
     """Minimal perfect hash by hash and displace: n keys in n slots, one displacement per bucket."""
@@ -73,12 +77,13 @@ class Bpe:
         self.whole = PerfectHash(self.ranks)
         self.split = regex.compile(PATTERN).findall
         self.pieces = PieceIds(self._encode)
+        self.merged = lru_cache(MERGED)(self.merge)
 
     def _encode(self, piece: str) -> bytes:
         ids = []
         for token in map(str.encode, self.split(piece)):
             rank = self.whole.get(token)
-            ids += self.merge(token) if rank is None else [rank]
+            ids += (self.merged if len(token) < 100 else self.merge)(token) if rank is None else [rank]
         return np.array(ids, "<u4").tobytes()
 
     def merge(self, token: bytes) -> list[int]:

@@ -14,7 +14,7 @@ from collections.abc import Callable
 SPACES = "\t\n\x0b\f\r \x85\xa0  -     　"
 PIECE = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 #: Pieces in each of the two generations that are remembered; an older piece is encoded anew.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 
 
 class PieceIds(dict):
