@@ -4,9 +4,11 @@ A byte goes if a run of ``LENGTH`` bytes that covers it also starts earlier: in
 document with a smaller doc_id, or earlier in the same document.
 
 Every such run contains an anchor, the smallest of the hashes of its
-``ANCHOR``-byte strings, and equal runs have equal anchors. Only runs whose anchor
-is found more than once are looked at further. They are brought together by their
-anchor, and the suffixes that start there are sorted up to ``LENGTH`` bytes: first
+``ANCHOR``-byte strings, and equal runs have equal anchors. Neighbouring runs with
+the same anchor make up a piece of text, and only pieces whose anchor is found more
+than once are looked at further. Of equal pieces (by a hash) all but the first go
+whole, so copies and shared passages need no sorting. Different pieces are brought
+together by their anchor, and their suffixes are sorted up to ``LENGTH`` bytes: first
 by a multikey sort to a shallow depth, eight bytes at a time, then, within the
 groups that still agree, by blind tries, which place a suffix by the first byte
 where it leaves the path of its group's leader. Suffixes that end up equal are the
@@ -21,9 +23,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,13 +47,13 @@ def _words(data: bytes) -> np.ndarray:
     return np.ndarray((len(data),), np.dtype("<u8"), padded, 0, (1,))
 
 
-def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text, first start, number of starts, anchor hash) for each group of neighbouring runs with the same anchor."""
+def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, first start, number of starts, anchor hash, hash of the piece) for each group of neighbouring runs with the same anchor."""
     none = np.zeros(0, np.int64)
     sizes = np.array([len(x) for x in texts], np.int64)
     data = b"".join(texts)
     if len(data) < LENGTH:
-        return none, none, none, none
+        return none, none, none, none, none
     words = _words(data)
     n = len(data) - ANCHOR + 1
     h = words[:n] * MIX
@@ -72,11 +74,13 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     inside = starts + LENGTH <= ends[owner]
     starts, anchor, owner = starts[inside], anchor[inside], owner[inside]
     if not len(starts):
-        return none, none, none, none
+        return none, none, none, none, none
     first = np.flatnonzero(np.r_[True, (np.diff(anchor) != 0) | (np.diff(owner) != 0)])
     count = np.diff(np.r_[first, len(starts)])
-    owner = owner[first]
-    return owner, starts[first] - (ends - sizes)[owner], count, h[anchor[first]].view(np.int64)
+    owner, at = owner[first], starts[first]
+    pieces = map(data.__getitem__, map(slice, at.tolist(), (at + count - 1 + LENGTH).tolist()))
+    content = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(at))
+    return owner, at - (ends - sizes)[owner], count, h[anchor[first]].view(np.int64), content.view(np.int64)
 
 
 def _regroup(order: np.ndarray, group: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,8 +160,9 @@ def repeats(rows: pd.DataFrame) -> pd.DataFrame:
 def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for part in _portions(batch):
-            owner, start, n, h = anchors([(t or "").encode() for t in part["text"]])
-            yield pd.DataFrame({"anchor": h, "key": part["key"].to_numpy()[owner], "start": start.astype(np.int32), "n": n.astype(np.int16)})
+            owner, start, n, h, content = anchors([(t or "").encode() for t in part["text"]])
+            yield pd.DataFrame({"anchor": h, "content": content, "doc_id": part["doc_id"].to_numpy()[owner], "key": part["key"].to_numpy()[owner],
+                                "start": start.astype(np.int32), "n": n.astype(np.int16)})
 
 
 def _portions(batch: pd.DataFrame, characters: int = 1 << 20) -> Iterator[pd.DataFrame]:
@@ -199,14 +204,20 @@ def _sort_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """(key, runs) of the documents that lose bytes; ``docs`` has key, doc_id and text, a row per key."""
-    found = stored(docs.mapInPandas(_find_anchors, "anchor bigint, key bigint, start int, n smallint"), "anchors")  # read twice below
+    found = stored(docs.mapInPandas(_find_anchors, "anchor bigint, content bigint, doc_id bigint, key bigint, start int, n smallint"), "anchors")
     again = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
-    places = (found.join(again, "anchor", "left_semi").groupBy("key")
+    found = stored(found.join(again, "anchor", "left_semi"), "repeated-anchors")
+    place = F.struct("doc_id", "key", "start", "n")
+    firsts = stored(found.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count("*").alias("times")), "first-pieces")
+    copies = (found.join(firsts.where("times > 1"), ["anchor", "content"]).where(place > F.col("first"))
+              .select("key", "start", F.expr(f"start + n - 1 + {LENGTH}").alias("stop")))
+    several = firsts.groupBy("anchor").agg(F.count("*").alias("pieces")).where("pieces > 1")
+    places = (firsts.join(several, "anchor", "left_semi").select("anchor", "first.*").groupBy("key")
               .agg(F.collect_list(F.struct("anchor", "start", "n")).alias("found")))
-    pieces = docs.join(places, "key").mapInPandas(
+    pieces = docs.join(places, "key").select("doc_id", "key", "text", "found").mapInPandas(
         _cut_pieces, "anchor bigint, doc_id bigint, key bigint, start int, n int, piece binary")
     runs = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(_sort_pieces, "key bigint, start int, stop int")
-    return runs.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
+    return runs.union(copies).groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
 
 
 def _merged(runs) -> list[tuple[int, int]]:
