@@ -49,6 +49,13 @@ def archive_as_matches(archive: DataFrame) -> DataFrame:
     )
 
 
+def matches_as_archive(matches: DataFrame) -> DataFrame:
+    """Match records in the flat archive layout."""
+    sides = [F.col(f"{side}.{field}").alias(f"{side}_{name}") for side in ("player1", "player2") for field, name in
+             (("id", "id"), ("deck.cards", "cards"), ("deck.strength", "strength"), ("clan_trophies", "clan_trophies"))]
+    return matches.select("date", *sides, "crown1", "crown2")
+
+
 def match_outcomes(matches: DataFrame) -> DataFrame:
     """Winner and loser of every match; a draw goes to side 2."""
     one_wins = side1_wins(F.col("crown1"), F.col("crown2"))

@@ -77,6 +77,16 @@ def deck_stats(matches: DataFrame, with_players: bool = False) -> DataFrame:
                                           with_players=with_players)
 
 
+def player_uses(matches: DataFrame) -> DataFrame:
+    """One row per deck and player with games, victories, best winning trophies and gaps won."""
+    return _per_player(deck_participations(matches, keep=()), ())
+
+
+def stats_of_player_uses(uses: DataFrame) -> DataFrame:
+    """All-time statistics per deck from the rows of ``player_uses``."""
+    return _totals(uses, (), False).select(*STATS_COLUMNS)
+
+
 def deck_games(parts: DataFrame) -> DataFrame:
     return parts.groupBy("deck").agg(F.count(F.lit(1)).alias("games"))
 

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckstats.functions import dates as D
-from deckstats.operators.dedup import MATCH_ID, claimed_players, dedup_matches, greedy_keep
-from deckstats.operators.matches import archive_as_matches, nest_matches
+from deckstats.operators.dedup import MATCH_ID, claimed_players, dedup_matches, greedy_keep, record_order
+from deckstats.operators.matches import archive_as_matches, matches_as_archive, nest_matches
 from deckstats.operators.validate import line_reasons, valid_only, validate_matches
 from deckstats.schemas import MATCH_TABLE_SCHEMA
-from deckstats.sources.lines import read_archive, read_battle_lines
-from deckstats.sources.store import read_matches, write_matches, write_new_table
+from deckstats.sources.lines import read_archive, read_battle_lines, scan_match_lines
+from deckstats.sources.exports import export_matches_text
+from deckstats.sources.store import path_exists, read_matches, replace_table, write_matches, write_new_table
 from deckstats.sources.workspace import new_table_path
 
 ARRIVAL_ORDER = ("received_at", "line_id")
@@ -33,7 +34,7 @@ def valid_matches(lines: DataFrame) -> DataFrame:
     return nest_matches(valid_only(validate_matches(lines)))
 
 
-def clean_and_count(lines: DataFrame, claimed: DataFrame | None = None
+def clean_and_count(lines: DataFrame, claimed: DataFrame | None = None, by_arrival: bool = True
                     ) -> tuple[DataFrame, DataFrame]:
     """Clean matches and reject counts per reason, from a single parse of the lines.
 
@@ -42,23 +43,34 @@ def clean_and_count(lines: DataFrame, claimed: DataFrame | None = None
     partial step absorbs even a much-repeated line. The result is numbered and
     checkpointed once; reject counts sum the copies (every copy counts) and the
     valid rows go on to the greedy walk.
+
+    Lines from text files have no ids or arrival times. With ``by_arrival`` false
+    equal matches collapse wherever they stand, and the walk takes the matches of a
+    date in the order of their whole records.
     """
     checked = nest_matches(validate_matches(lines))
+    if not by_arrival:
+        checked = checked.drop("source_file", "line_no", "received_at")
     collapsed = checked.groupBy(*checked.columns).agg(F.count(F.lit(1)).alias("_copies"))
     numbered = collapsed.withColumn(MATCH_ID, F.monotonically_increasing_id()).checkpoint(eager=True)
     rejects = (numbered.filter(F.col("reason").isNotNull())
                .groupBy("reason").agg(F.sum("_copies").alias("n")))
     valid = numbered.filter(F.col("reason").isNull()).drop("reason", "_copies")
-    kept = greedy_keep(valid, [F.col(c) for c in ARRIVAL_ORDER], claimed=claimed)
+    order = [F.col(c) for c in ARRIVAL_ORDER] if by_arrival else record_order(valid)
+    kept = greedy_keep(valid, order, claimed=claimed)
     return kept.select(*MATCH_TABLE_SCHEMA.fieldNames()), rejects
 
 
-def clean_lines_to_table(spark: SparkSession, lines: DataFrame, target: str) -> tuple[str, str]:
-    """Run the cleaning job: write the match table and its reject counts beside it."""
-    kept, rejects = clean_and_count(lines)
-    write_matches(kept, target)
-    rejects_path = write_new_table(rejects, f"{target}._rejects")
-    return target, rejects_path
+def clean_lines_to_table(spark: SparkSession, lines: DataFrame, target: str, by_arrival: bool = True) -> tuple[str, str]:
+    """Run the cleaning job: write the reject counts, then the match table they lie beside.
+
+    The match table comes last, so a job that was stopped can run again to the same target.
+    """
+    if path_exists(spark, target):
+        raise FileExistsError(f"table already exists: {target}")
+    kept, rejects = clean_and_count(lines, by_arrival=by_arrival)
+    rejects_path = replace_table(rejects, f"{target}._rejects")
+    return write_matches(kept, target), rejects_path
 
 
 def clean_battle_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,6 +80,14 @@ def clean_battle_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_matches(spark, target)
 
 
+def clean_match_files(spark: SparkSession, text_path: str, target: str) -> DataFrame:
+    """Cleaning job over plain text files, one match report per line; also writes the matches as text beside the table."""
+    clean_lines_to_table(spark, scan_match_lines(spark, text_path), target, by_arrival=False)
+    matches = read_matches(spark, target)
+    export_matches_text(matches, f"{target}._text")
+    return matches_as_archive(matches)
+
+
 def stored_clean_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean matches of the raw lines, stored once so later stages read them back."""
     return clean_battle_lines(spark, tables_dir)
@@ -145,12 +165,21 @@ def merge_lines_into_matches(spark: SparkSession, lines: DataFrame, stored: Data
     return stored.select(*MATCH_TABLE_SCHEMA.fieldNames()).unionByName(added), rejects
 
 
+def update_match_table(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    """Merge new lines into the match table at ``path``; lines that were merged before change nothing."""
+    merged, rejects = merge_lines_into_matches(spark, lines, read_matches(spark, path))
+    replace_table(rejects, f"{path}._rejects")
+    replace_table(merged, path)
+    return read_matches(spark, path)
+
+
 def merge_lines_into_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_battle_lines(spark, table(tables_dir, "battle_lines"))
     archive = archive_as_matches(read_archive(spark, table(tables_dir, "battle_archive")))
     merged, rejects = merge_lines_into_matches(spark, lines, archive)
-    target = write_matches(merged, new_table_path(spark, "merged-matches"))
+    target = new_table_path(spark, "merged-matches")
     write_new_table(rejects, f"{target}._rejects")
+    write_matches(merged, target)
     return read_matches(spark, target)
 
 

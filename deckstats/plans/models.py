@@ -38,13 +38,15 @@ def side_features(matches: DataFrame) -> DataFrame:
         ((F.col("clan") - F.col("opponent_clan")) / F.lit(1000.0)).alias("trophy_gap"),
         (F.col("side") == 2).cast("double").alias("side2"),
         F.col("won").cast("double").alias("label"),
+        F.xxhash64("date", F.least("deck", "opponent"), F.greatest("deck", "opponent")).alias("match"),
     )
 
 
-def fit_win_model(features: DataFrame, columns=FEATURES, seed: int = 7):
-    """Logistic model fitted on 80% of the sides; returns (model, held-out log loss, accuracy)."""
+def fit_win_model(features: DataFrame, columns=FEATURES):
+    """Logistic model fitted on 80% of the matches, both sides of each; returns (model, held-out log loss, accuracy)."""
     assembled = VectorAssembler(inputCols=list(columns), outputCol="features").transform(features)
-    train, test = assembled.randomSplit([0.8, 0.2], seed=seed)
+    held_out = F.pmod("match", F.lit(5)) == 0
+    train, test = assembled.where(~held_out), assembled.where(held_out)
     model = LogisticRegression(maxIter=50, regParam=0.0).fit(train)
     scored = model.transform(test).withColumn("_p", vector_to_array("probability")[1])
     p = F.least(F.greatest(F.col("_p"), F.lit(1e-12)), F.lit(1 - 1e-12))

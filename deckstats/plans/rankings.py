@@ -7,19 +7,23 @@ unknown criterion is refused before any data is read or any table touched.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deckstats.functions.scoring import CRITERIA, DEFAULT_K, MIN_GAMES, check_criterion
 from deckstats.operators import ranking as R
 from deckstats.operators import stats as S
-from deckstats.plans.cleaning import clean_lines_to_table, table
+from deckstats.plans.cleaning import clean_lines_to_table, merge_lines_into_archive, table
 from deckstats.plans.statistics import (archive_matches, deck_stats_job, season_stats,
                                         store_period_stats)
 from deckstats.schemas import CELL_SCHEMA
 from deckstats.sources.exports import export_stats_json as write_stats_json
 from deckstats.sources.exports import leaderboard_cells as cells_of
 from deckstats.sources.exports import publish_leaderboard
-from deckstats.sources.lines import read_battle_lines
+from deckstats.sources.boards import BOARD, publish_boards, read_boards
+from deckstats.sources.lines import read_battle_lines, scan_match_lines
 from deckstats.sources.store import read_matches, read_table
 from deckstats.sources.workspace import new_table_path
 
@@ -53,7 +57,6 @@ def export_stats_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_table_path(spark, "stats-json")
     write_stats_json(season_stats(spark, tables_dir), path)
     lines = spark.read.text(path)
-    from pyspark.sql import functions as F
     return lines.select(F.get_json_object("value", "$.deck").alias("deck"),
                         F.col("value").alias("json"))
 
@@ -75,28 +78,28 @@ def publish_season_leaderboard(spark: SparkSession, tables_dir: str, target: str
 
 
 def lines_to_leaderboard(spark: SparkSession, lines_path: str, target: str,
-                         criterion: str = "ratio", k: int = DEFAULT_K) -> DataFrame:
+                         criterion: str = "ratio", k: int = DEFAULT_K, text: bool = False) -> DataFrame:
     """Raw lines to the published ranking in one job; returns the ranked rows.
 
-    Cleaning writes the match table and statistics are stored with their
-    player sets on the way, as the three stages of the batch flow do.
+    Cleaning writes the match table and the statistics are stored on the way.
+    ``lines_path`` is the ingest table, or a text file or folder if ``text`` is true.
     """
     check_criterion(criterion)
-    lines = read_battle_lines(spark, lines_path)
-    matches_path, _ = clean_lines_to_table(spark, lines, new_table_path(spark, "matches"))
+    lines = scan_match_lines(spark, lines_path) if text else read_battle_lines(spark, lines_path)
+    matches_path, _ = clean_lines_to_table(spark, lines, new_table_path(spark, "matches"), by_arrival=not text)
     stats = deck_stats_job(read_matches(spark, matches_path), new_table_path(spark, "deck-stats"))
     ranked = R.top_decks(stats, criterion, k)
     publish_leaderboard(ranked, target)
     return read_table(spark, target, CELL_SCHEMA).transform(ranking_from_cells)
 
 
-def ranking_from_cells(cells: DataFrame) -> DataFrame:
-    """The ranked rows back from leaderboard cells."""
-    from pyspark.sql import functions as F
-    wide = cells.groupBy("row_key").pivot(
+def ranking_from_cells(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ranked rows back from leaderboard cells, per board if ``by`` names its columns."""
+    wide = cells.groupBy(*by, "row_key").pivot(
         "qualifier", ["id", "victories", "games", "players", "clanMax", "strength"]
     ).agg(F.first("value"))
     return wide.select(
+        *by,
         F.col("row_key").cast("int").alias("rank"),
         F.col("id").alias("deck"),
         F.col("victories").cast("bigint").alias("victories"),
@@ -119,6 +122,31 @@ def archive_top_decks_by_period(spark: SparkSession, tables_dir: str) -> DataFra
     return R.top_decks_by_period(stats, CRITERIA)
 
 
+def publish_period_board(spark: SparkSession, stats: DataFrame, target: str, criterion: str, granularity: str,
+                         period: str | None = None, k: int = DEFAULT_K) -> DataFrame:
+    """Publish the top ``k`` of one week or month (by its first day) or of all time; returns that board."""
+    check_criterion(criterion)
+    if granularity not in S.GRANULARITIES:
+        raise ValueError(f"unknown granularity: {granularity}")
+    day = F.lit(period).cast("date")
+    chosen = stats.where((F.col("granularity") == granularity) & F.col("period").eqNullSafe(day))
+    board = spark.range(1).select(F.lit(criterion).alias("criterion"), F.lit(granularity).alias("granularity"), day.alias("period"))
+    publish_boards(R.top_decks_by_period(chosen, (criterion,), k), board, target)
+    cells = read_boards(spark, target).where(
+        (F.col("criterion") == criterion) & (F.col("granularity") == granularity) & F.col("period").eqNullSafe(day))
+    return ranking_from_cells(cells, BOARD)
+
+
+def publish_period_leaderboards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the new lines into the stored matches, then publish the top 100 of every criterion and period."""
+    stats = store_period_stats(S.deck_stats_by_period(merge_lines_into_archive(spark, tables_dir)),
+                               new_table_path(spark, "period-stats"))
+    boards = stats.select("granularity", "period").distinct().withColumn("criterion", F.explode(F.array(*map(F.lit, CRITERIA))))
+    target = new_table_path(spark, "period-boards")
+    publish_boards(R.top_decks_by_period(stats, CRITERIA), boards, target)
+    return ranking_from_cells(read_boards(spark, target), BOARD)
+
+
 def lines_leaderboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``lines_to_leaderboard`` over the ingest table, published to a fresh target."""
     return lines_to_leaderboard(spark, table(tables_dir, "battle_lines"),

@@ -1,7 +1,8 @@
 """The statistics job and its single measures, over stored or freshly cleaned matches.
 
-Statistics are stored with their sorted player sets, so later runs can merge
-new matches into them exactly (distinct players do not add up otherwise).
+Beside the statistics lies one row per deck and player, so later runs can merge
+new matches exactly (distinct players do not add up otherwise) and no deck's
+players are gathered in one value.
 Period statistics are stored partitioned by granularity, so a dashboard that
 reads only weeks reads only the week folder.
 """
@@ -16,7 +17,7 @@ from deckstats.operators.matches import archive_as_matches, deck_participations
 from deckstats.plans.cleaning import (merge_lines_into_matches, stored_clean_matches, table)
 from deckstats.schemas import (PERIOD_STATS_SCHEMA, STATS_COLUMNS, STATS_WITH_PLAYERS_SCHEMA)
 from deckstats.sources.lines import read_archive, read_battle_lines, read_season_stats
-from deckstats.sources.store import read_matches, read_table, write_matches, write_new_table
+from deckstats.sources.store import path_exists, read_matches, read_table, replace_table, write_matches, write_new_table
 from deckstats.sources.workspace import new_table_path
 
 
@@ -36,8 +37,13 @@ def store_deck_stats(stats: DataFrame, path: str) -> DataFrame:
 
 
 def deck_stats_job(matches: DataFrame, path: str) -> DataFrame:
-    """The statistics job: per-deck statistics with player sets, stored at ``path``."""
-    return store_deck_stats(S.deck_stats(matches, with_players=True), path)
+    """The statistics job: per-deck statistics at ``path``, and each deck's players as sorted rows beside them."""
+    spark = matches.sparkSession
+    if path_exists(spark, path):
+        raise FileExistsError(f"table already exists: {path}")
+    players = replace_table(S.player_uses(matches).sortWithinPartitions("deck", "player"), f"{path}._players")
+    write_new_table(S.stats_of_player_uses(read_table(spark, players)), path)
+    return read_table(spark, path)
 
 
 def archive_deck_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

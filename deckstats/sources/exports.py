@@ -14,6 +14,8 @@ parses back to the same double.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,17 +98,18 @@ def row_key(rank: Column) -> Column:
     return F.format_string("%03d", rank)
 
 
-def leaderboard_cells(ranked: DataFrame) -> DataFrame:
-    """Six ``(row_key, family, qualifier, value)`` cells per rank."""
+def leaderboard_cells(ranked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Six ``(row_key, family, qualifier, value)`` cells per rank, after the columns ``by``."""
     cells = F.array(*[
         F.struct(F.lit(q).alias("qualifier"), _text(F.col(c)).alias("value"))
         for q, c in CELL_QUALIFIERS
     ])
     return ranked.select(
+        *by,
         row_key(F.col("rank")).alias("row_key"),
         F.lit("deck").alias("family"),
         F.inline(cells),
-    ).select(*CELL_SCHEMA.fieldNames())
+    ).select(*by, *CELL_SCHEMA.fieldNames())
 
 
 def publish_leaderboard(ranked: DataFrame, target: str) -> str:

@@ -14,21 +14,9 @@ from pyspark.sql import functions as F
 from deckstats.schemas import ARCHIVE_SCHEMA, LINE_SCHEMA, STATS_WITH_PLAYERS_SCHEMA
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that came out narrower than the cluster over all its cores.
-
-    A large table is read in many splits and is left alone; a table stored as
-    a few big row groups would otherwise parse its JSON in a few tasks.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_battle_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ingest table of raw lines: line_id, source_file, line_no, received_at, value."""
-    return spread(spark.read.schema(LINE_SCHEMA).parquet(path))
+    return spark.read.schema(LINE_SCHEMA).parquet(path)
 
 
 def scan_match_lines(spark: SparkSession, path: str) -> DataFrame:

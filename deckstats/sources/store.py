@@ -51,10 +51,11 @@ def write_new_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Replace the whole content of a table with ``df``; no old row survives.
+    """Replace the whole content of a table with ``df``; no old row is left in it.
 
     ``df`` is written to a staging folder first, so the old table stays
-    readable until the new one is complete; then the old folder is swapped out.
+    readable until the new one is complete. The old folder is then moved to
+    ``<path>._previous-<id>`` and left there for its owner to delete.
     """
     spark = df.sparkSession
     staging = f"{path.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
@@ -62,14 +63,13 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     fs, dst = _fs_path(spark, path)
     _, src = _fs_path(spark, staging)
     if fs.exists(dst):
-        retired = f"{path.rstrip('/')}._retired-{uuid.uuid4().hex[:12]}"
-        _, old = _fs_path(spark, retired)
+        previous = f"{path.rstrip('/')}._previous-{uuid.uuid4().hex[:12]}"
+        _, old = _fs_path(spark, previous)
         if not fs.rename(dst, old):
-            raise OSError(f"could not retire {path}")
+            raise OSError(f"could not move {path} aside")
         if not fs.rename(src, dst):
             fs.rename(old, dst)
             raise OSError(f"could not move {staging} to {path}")
-        fs.delete(old, True)
     elif not fs.rename(src, dst):
         raise OSError(f"could not move {staging} to {path}")
     return path

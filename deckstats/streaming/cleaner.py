@@ -37,7 +37,7 @@ from deckstats.operators.dedup import claimed_players, greedy_keep
 from deckstats.operators.matches import deck_participations, nest_matches
 from deckstats.operators.ranking import top_decks_by_period
 from deckstats.operators.validate import reject_counts, valid_only, validate_matches
-from deckstats.schemas import LINE_SCHEMA, MATCH_TABLE_SCHEMA
+from deckstats.schemas import LINE_SCHEMA, MATCH_TABLE_SCHEMA, STATS_COLUMNS
 from deckstats.sources.store import _fs_path, path_exists
 
 MICROS_PER_DAY = D.MICROS_PER_DAY
@@ -261,6 +261,9 @@ def close_open_weeks(spark: SparkSession, tables: StreamTables, late_days: int =
     _publish_weeks(spark, tables, parts.filter(~_final_by(wm, late_days)), k, min_games)
 
 
+STATS_DDL = "deck string, victories bigint, games bigint, players bigint, clan_max bigint, strength double"
+
+
 # -- running the stream -----------------------------------------------------------
 
 def read_lines_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -301,26 +304,24 @@ def stream_deck_stats(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """All-time statistics: the per-batch sums of every batch so far, added up per deck."""
     parts = read_stream_table(spark, tables, "deck_stats_parts")
     if parts is None:
-        return spark.createDataFrame([], "deck string, victories bigint, games bigint, players bigint, "
-                                         "clan_max bigint, strength double")
+        return spark.createDataFrame([], STATS_DDL)
     stats = _sum_stats(parts)
     return stats.select("deck", "victories", "games", "players", "clan_max",
                         (F.col("win_delta") / F.col("games")).alias("strength"))
 
 
 def stream_weekly_stats(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return spark.read.parquet(tables.path("weekly_stats")).select(
-        "period", "deck", "victories", "games", "players", "clan_max", "strength")
+    df = read_stream_table(spark, tables, "weekly_stats")
+    if df is None:
+        return spark.createDataFrame([], f"period date, {STATS_DDL}")
+    return df.select("period", *STATS_COLUMNS)
 
 
 def stream_weekly_top(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    return spark.read.parquet(tables.path("weekly_top")).select(
-        "period", "rank", "deck", "victories", "games", "players", "clan_max", "strength")
-
-
-def stream_too_late(spark: SparkSession, tables: StreamTables) -> int:
-    df = read_stream_table(spark, tables, "too_late")
-    return 0 if df is None else int(df.agg(F.sum("matches")).first()[0] or 0)
+    df = read_stream_table(spark, tables, "weekly_top")
+    if df is None:
+        return spark.createDataFrame([], f"period date, rank int, {STATS_DDL}")
+    return df.select("period", "rank", *STATS_COLUMNS)
 
 
 def stream_late_week_drops(spark: SparkSession, tables: StreamTables) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each job processes every file that has landed (oldest first, a few files per
 micro-batch) and stops; running it again with the same ``root`` resumes from
-its checkpoint. When ``input_complete`` is true the landing folder is known to
-hold the whole input, so weeks still open at the end are finalised.
+its checkpoint. Weeks are published once they are final. Pass ``input_complete``
+only when the landing folder holds the whole input: it publishes the open weeks too.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def _weekly_tables(spark: SparkSession, source_dir: str, root: str, files_per_ba
 
 
 def stream_weekly_deck_stats(spark: SparkSession, source_dir: str, root: str,
-                             files_per_batch: int = 1, input_complete: bool = True,
+                             files_per_batch: int = 1, input_complete: bool = False,
                              late_days: int = 35) -> DataFrame:
     """Weekly statistics of final weeks; matches up to ``late_days`` late still count."""
     tables = _weekly_tables(spark, source_dir, root, files_per_batch, input_complete, late_days)
@@ -47,7 +47,7 @@ def stream_weekly_deck_stats(spark: SparkSession, source_dir: str, root: str,
 
 
 def stream_top_decks_weekly(spark: SparkSession, source_dir: str, root: str,
-                            files_per_batch: int = 1, input_complete: bool = True,
+                            files_per_batch: int = 1, input_complete: bool = False,
                             late_days: int = 35) -> DataFrame:
     """Weekly top 100 by win ratio, written when each week becomes final."""
     tables = _weekly_tables(spark, source_dir, root, files_per_batch, input_complete, late_days)
@@ -55,7 +55,7 @@ def stream_top_decks_weekly(spark: SparkSession, source_dir: str, root: str,
 
 
 def stream_late_week_drops(spark: SparkSession, source_dir: str, root: str,
-                           files_per_batch: int = 1, input_complete: bool = True,
+                           files_per_batch: int = 1, input_complete: bool = False,
                            late_days: int = 35) -> DataFrame:
     """Per week, matches kept by the cleaner but too late for the week's final statistics."""
     tables = _weekly_tables(spark, source_dir, root, files_per_batch, input_complete, late_days)
@@ -71,7 +71,7 @@ def stream_reject_counts(spark: SparkSession, source_dir: str, root: str,
     version and no line is counted twice.
     """
     tables = StreamTables(root)
-    target = tables.path("reject_counts")
+    target = tables.path("running_reject_counts")
     counts = (validate_matches(read_lines_stream(spark, source_dir, files_per_batch))
               .filter(F.col("reason").isNotNull())
               .groupBy("reason").agg(F.count(F.lit(1)).alias("n")))

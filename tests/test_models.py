@@ -15,7 +15,7 @@ def test_win_model_beats_base_rate(spark, data_dir):
     model, log_loss, accuracy = models.fit_win_model(features)
     # every match has one winner, so a constant guess is right about half the time
     assert accuracy >= 0.5
-    assert log_loss <= math.log(2) + 1e-3
+    assert log_loss < math.log(2)
     assert model.coefficients[2] > 0  # draws count for side 2, so side 2 wins more often
     out = models.win_predictor(matches)
     assert out.agg(F.sum("uses")).first()[0] == 2 * matches.count()

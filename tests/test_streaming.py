@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from pyspark.sql import functions as F
 
+from deckstats.operators.ranking import top_decks_by_period
 from deckstats.plans import cleaning, statistics
 from deckstats.schemas import LINE_SCHEMA
 from deckstats.streaming import jobs
@@ -61,15 +62,31 @@ def test_stream_equals_batch_after_resume(spark, data_dir, scratch):
 def test_weekly_stream_and_rejects(spark, data_dir, scratch):
     path = f"{data_dir}/sf0.001"
     staged, _ = _land(spark, path, scratch)
-    weekly = jobs.stream_weekly_deck_stats(spark, staged, f"{scratch}/w")
+    weekly = jobs.stream_weekly_deck_stats(spark, staged, f"{scratch}/w", input_complete=True)
     want = statistics.deck_stats_by_period(spark, path).filter("granularity = 'week'").drop(
         "granularity", "strength_per_win")
     cols = ["period", "deck", "victories", "games", "players", "clan_max"]
     assert _rows(weekly.select(*cols)) == _rows(want.select(*cols))
     counts = jobs.stream_reject_counts(spark, staged, f"{scratch}/r")
     assert _rows(counts) == _rows(cleaning.reject_counts(spark, path))
-    top = jobs.stream_top_decks_weekly(spark, staged, f"{scratch}/w")
-    assert top.filter(F.col("games") < 10).count() == 0
+    top = jobs.stream_top_decks_weekly(spark, staged, f"{scratch}/w", input_complete=True)
+    ranks = top_decks_by_period(want, ("ratio",), by=("period",))
+    cols = ["period", "rank", "deck", "victories", "games", "players", "clan_max"]
+    assert _rows(top.select(*cols)) == _rows(ranks.select(*cols)) != []
+
+
+def test_open_weeks_and_shared_root(spark, data_dir, scratch):
+    """One landed file: no week is final yet, and both counts of rejects keep apart under one root."""
+    path = f"{data_dir}/sf0.001"
+    staged, parts = _land(spark, path, scratch)
+    landing, root = f"{scratch}/landing", f"{scratch}/one-root"
+    os.makedirs(landing)
+    shutil.copy2(os.path.join(staged, parts[0]), landing)
+    assert jobs.stream_weekly_deck_stats(spark, landing, root).count() == 0
+    assert jobs.stream_top_decks_weekly(spark, landing, root).count() == 0
+    for name in parts[1:]:
+        shutil.copy2(os.path.join(staged, name), landing)
+    assert _rows(jobs.stream_reject_counts(spark, landing, root)) == _rows(cleaning.reject_counts(spark, path))
 
 
 def _match_line(date, p1, p2):
@@ -102,8 +119,8 @@ def test_late_week_drops(spark, scratch):
         pq.write_table(table, name)
         os.utime(name, (1_700_000_000 + 60 * i,) * 2)
     root = f"{scratch}/late"
-    drops = jobs.stream_late_week_drops(spark, landing, root)
+    drops = jobs.stream_late_week_drops(spark, landing, root, input_complete=True)
     assert [(r.period, r.dropped_matches) for r in drops.collect()] == [(dt.date(2024, 1, 1), 1)]
-    weekly = {(r.period, r.deck): r.games for r in jobs.stream_weekly_deck_stats(spark, landing, root).collect()}
+    weekly = {(r.period, r.deck): r.games for r in jobs.stream_weekly_deck_stats(spark, landing, root, input_complete=True).collect()}
     assert weekly[(dt.date(2024, 1, 1), "A")] == 2
     assert jobs.stream_clean_battle_lines(spark, landing, root).count() == 4
