@@ -4,6 +4,8 @@ Lines that many different documents of one host carry (menus, licence lines,
 notices) are boilerplate. Each document's normalised lines are hashed, the
 distinct documents per host and line are counted, lines above the limit are
 removed, and a document that loses most of its characters that way is rejected.
+The limit is a share of the host's different texts, so a host's size does not
+change what counts as boilerplate; on small hosts a fixed count is the least.
 
 Copies of one text must not turn the text itself into boilerplate. So every
 document has a fingerprint, the smallest hash of its 8-word windows, which
@@ -85,23 +87,26 @@ def measure(docs: DataFrame, host: str) -> DataFrame:
     lines = F.array_distinct(F.filter(F.arrays_zip(_line_hashes(F.col("text")).alias("line"), lengths.alias("chars")),
                                       lambda x: x["chars"] > 0))
     measured = base_rules(docs.select("doc_id", "text", F.col(host).alias("host"), row_key("doc_id", "text").alias("key")))
-    return measured.withColumns({"lines": lines, "chars": F.length("text")}).drop("text")
+    return measured.withColumns({"lines": lines, "chars": F.length("text"), "content": F.xxhash64("text")}).drop("text")
 
 
-def boilerplate_lines(lines: DataFrame, max_docs: int, copy_share: float) -> DataFrame:
-    """(host, line) found on more than ``max_docs`` distinct documents that are not mostly copies of one text."""
+def boilerplate_lines(lines: DataFrame, measured: DataFrame, max_docs: int, max_share: float, copy_share: float) -> DataFrame:
+    """(host, line) found on more documents than the host's limit, unless they are mostly copies of one text."""
+    hosts = measured.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("host_texts"))
+    limit = F.greatest(F.lit(max_docs), max_share * F.col("host_texts"))
     by_text = lines.groupBy("host", "line", "fingerprint").agg(F.count("*").alias("docs"))
     return (
         by_text.groupBy("host", "line").agg(F.sum("docs").alias("docs"), F.max("docs").alias("copies"))
-        .where((F.col("docs") > max_docs) & (F.col("copies") <= copy_share * F.col("docs")))
-        .select("host", "line")
+        .where((F.col("docs") > max_docs) & (F.col("copies") <= copy_share * F.col("docs"))).alias("l")
+        .join(hosts.alias("h"), F.expr("l.host <=> h.host")).where(F.col("docs") > limit)
+        .select("l.host", "line")
     )
 
 
-def removed_lines(measured: DataFrame, max_docs: int, copy_share: float) -> DataFrame:
+def removed_lines(measured: DataFrame, max_docs: int, max_share: float, copy_share: float) -> DataFrame:
     """Per document key that loses lines: the hashes of those lines and the characters they held."""
     lines = measured.select("key", "host", "fingerprint", F.inline("lines"))
-    frequent = boilerplate_lines(lines, max_docs, copy_share)
+    frequent = boilerplate_lines(lines, measured, max_docs, max_share, copy_share)
     salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
     return (
         lines.withColumn("salt", F.pmod("key", F.lit(SALTS)).cast("int")).alias("l")
@@ -111,18 +116,19 @@ def removed_lines(measured: DataFrame, max_docs: int, copy_share: float) -> Data
     )
 
 
-def judge(docs: DataFrame, host: str = "source", max_docs: int = 20, copy_share: float = 0.5,
-          min_left: float = 0.3) -> DataFrame:
+def judge(docs: DataFrame, host: str = "source", max_docs: int = 20, max_share: float = 0.04,
+          copy_share: float = 0.5, min_left: float = 0.3) -> DataFrame:
     """One row per row of ``docs``: doc_id, key, the measures, ``removed`` line hashes and ``kept``.
 
-    ``kept`` is false where the base rules fail or where less than ``min_left``
-    of the characters are left once boilerplate lines are gone.
+    A line is boilerplate on more than ``max_share`` of its host's different texts,
+    and on more than ``max_docs``. ``kept`` is false where the base rules fail or
+    where less than ``min_left`` of the characters are left once boilerplate is gone.
     """
     measured = stored(measure(docs, host), "document-measures")
-    lost = removed_lines(measured, max_docs, copy_share)
+    lost = removed_lines(measured, max_docs, max_share, copy_share)
     left = F.col("chars") - F.coalesce("chars_removed", F.lit(0))
     return (
-        measured.drop("lines").join(lost, "key", "left")
+        measured.drop("lines", "content").join(lost, "key", "left")
         .withColumn("kept", ~F.col("base_failed") & (left >= min_left * F.col("chars")))
     )
 

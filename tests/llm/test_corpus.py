@@ -83,6 +83,15 @@ def test_line_frequency_spares_copies(spark):
     assert {r.text for r in line_frequency.clean(docs).where("doc_id < 30").collect()} == {sentence(i) for i in range(30)}
 
 
+def test_line_frequency_does_not_depend_on_the_size_of_a_host(spark):
+    """A sentence on one page in fifty stays and a notice on every second page goes, on a small and on a large host."""
+    sentence_of_some, notice = "thank you all for reading", "this notice is on every page of the site"
+    rows = [(n + i, "\n".join([sentence(i), *[sentence_of_some] * (i % 50 == 0), *[notice] * (i % 2)]), host, None)
+            for host, n in (("small", 200), ("large", 2000)) for i in range(n)]
+    judged = line_frequency.judge(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(judged) == 2200 and all(r.kept and r.chars_removed == (len(notice) if r.doc_id % 2 else None) for r in judged)
+
+
 def test_leaks(spark):
     items = spark.createDataFrame([(1, sentence("item", 30)), (2, "too short"), (3, None)], "item_id bigint, text string")
     rows = [(1, f"{sentence(1)} {sentence('item', 30).upper()}, {sentence(2)}", None, None), (2, sentence(3), None, None), (3, None, None, None)]
