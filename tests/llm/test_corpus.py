@@ -92,6 +92,21 @@ def test_line_frequency_does_not_depend_on_the_size_of_a_host(spark):
     assert len(judged) == 2200 and all(r.kept and r.chars_removed == (len(notice) if r.doc_id % 2 else None) for r in judged)
 
 
+def test_line_frequency_rejects_pages_that_are_mostly_a_notice(spark):
+    notice = "\n".join(sentence(f"notice {k}", 15) for k in range(6))
+    depleted = [(i, f"{notice}\n{sentence(i, 20)}", "a", None) for i in range(100)]
+    # one text, copied with one word changed in one of its lines, and a menu that other pages have too
+    menu, copies = "home news contact", []
+    for i in range(200):
+        lines = [sentence(f"copied {k}", 15).split() for k in range(6)]
+        lines[i % 6][i // 6 % 15] = f"changed{i}"
+        copies.append((1000 + i, "\n".join([menu, *map(" ".join, lines)]), "b", None))
+    others = [(2000 + i, f"{menu}\n{sentence(i)}", "b", None) for i in range(200)]
+    judged = {r.doc_id: r for r in line_frequency.judge(spark.createDataFrame(depleted + copies + others, SCHEMA)).collect()}
+    assert not any(judged[i].kept for i in range(100))
+    assert all(r.kept and r.chars_removed == len(menu) for i, r in judged.items() if i >= 1000)
+
+
 def test_leaks(spark):
     items = spark.createDataFrame([(1, sentence("item", 30)), (2, "too short"), (3, None)], "item_id bigint, text string")
     rows = [(1, f"{sentence(1)} {sentence('item', 30).upper()}, {sentence(2)}", None, None), (2, sentence(3), None, None), (3, None, None, None)]
