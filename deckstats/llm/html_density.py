@@ -4,7 +4,9 @@ Every node of a page's tree gets a density, its characters per tag, corrected by
 how much of its text is link text. A node's density sum adds up its children's
 densities; the node with the largest sum, among those at least as dense as the
 thinnest node on the way from it to the body, holds the article. Parts that name
-themselves as something else (menus, forms, adverts, comments) are left out first.
+themselves as something else (menus, forms, adverts, comments) are left out first,
+unless they are wrappers: a part that holds the page's main element, its longest
+article element or most of its text stays, whatever its name.
 
 Odd rows: a null or empty html, or a page without such text, gives an empty text;
 null page_ids and repeated rows pass through; an empty table gives an empty table.
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -35,6 +38,11 @@ OTHER_PARTS = frozenset("ad ads adv advert advertisement adverts alert banner br
                         "cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
                         "pagination popup promo promoted related replies reply respond search share sharing sidebar social "
                         "sponsor sponsored subscribe toolbar widget".split())
+#: Those of them whose text is often longer than the article.
+REPLIES = frozenset("comment comments disqus replies reply respond".split())
+#: A part with more than this share of the page's text is a wrapper. For readers' replies, and for parts beside an
+#: article or main element, nearly nothing may be outside.
+WRAPPER_SHARE, STRICT_SHARE = 0.5, 0.95
 #: An element that starts here ends an open element of the same group.
 IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                 "th": {"td", "th"}, "option": {"option"}}
@@ -42,33 +50,40 @@ ARTICLE = {"article", "main"}
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "out", "chars", "links", "tags", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "names", "out", "chars", "links", "tags", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None, out: bool):
-        self.tag, self.parent, self.out = tag, parent, out
+    def __init__(self, tag: str, parent: Node | None, names: set[str], out: bool):
+        self.tag, self.parent, self.names, self.out = tag, parent, names, out
         self.parts: list[Node | str] = []
 
     def children(self) -> list[Node]:
         return [x for x in self.parts if isinstance(x, Node) and not x.out]
 
 
-def _is_other(tag: str, attributes: list) -> bool:
+def _other_names(attributes: list) -> set[str]:
+    """The words in an element's class, id and role that mark it as another part."""
+    names = set()
+    for name, value in attributes:
+        if name in ("class", "id", "role") and value:
+            names |= OTHER_PARTS & set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower()))
+    return names
+
+
+def _is_other(tag: str, attributes: list, names: set[str]) -> bool:
     if tag in LEFT_OUT:
         return True
-    if tag in ("body", "html", "article", "main"):
-        return False
-    for name, value in attributes:
-        if name in ("class", "id", "role") and value and OTHER_PARTS & set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower())):
-            return True
-        if name == "hidden":
-            return True
-    return False
+    return tag not in ARTICLE and (bool(names) or any(name == "hidden" for name, _ in attributes))
+
+
+def _may_wrap(node: Node) -> bool:
+    """Whether a part was left out for its name only, or is a form, which can hold a whole page."""
+    return node.tag == "form" or bool(node.names) and node.tag not in LEFT_OUT
 
 
 class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = self.at = Node("html", None, False)
+        self.root = self.at = Node("html", None, set(), False)
         self.nodes = [self.root]
 
     def _close(self, tags: set[str], within: frozenset | set) -> None:
@@ -88,7 +103,8 @@ class _Tree(HTMLParser):
             self._close({"p"}, BLOCKS - {"p"})
         if tag in IMPLIED_ENDS:
             self._close(IMPLIED_ENDS[tag], {"ul", "ol", "dl", "table"})
-        node = Node(tag, self.at, _is_other(tag, attrs))
+        names = _other_names(attrs)
+        node = Node(tag, self.at, names, _is_other(tag, attrs, names))
         self.at.parts.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -105,6 +121,39 @@ class _Tree(HTMLParser):
         self.at.parts.append(data)
 
 
+def _keep_wrappers(nodes: list[Node]) -> None:
+    """Take back the left-out parts that hold the article."""
+    if not any(x.out and _may_wrap(x) for x in nodes):
+        return
+    # text outside links, by the innermost left-out part and by the innermost article around it
+    part, article, linked, in_marked, in_part, in_article = {}, {}, {}, {}, Counter(), Counter()
+    for node in nodes:
+        up = node.parent
+        outer = part[up] if up else node
+        part[node] = node if node.out and (outer is nodes[0] or _may_wrap(outer)) else outer
+        article[node] = node if node.tag == "article" and not node.names else article.get(up)
+        in_marked[node] = node.tag in ARTICLE or in_marked.get(up, False)
+        linked[node] = node.tag == "a" or linked.get(up, False)
+        if not linked[node] and (part[node] is nodes[0] or _may_wrap(part[node])):
+            size = sum(len("".join(x.split())) for x in node.parts if isinstance(x, str))
+            in_part[part[node]] += size
+            if article[node]:
+                in_article[article[node]] += size
+    total = sum(n for x, n in in_part.items() if not x.names & REPLIES)
+    holders = [x for x in nodes if x.tag == "main"] + [x for x, _ in in_article.most_common(1)]
+    wrappers = []
+    for x, n in in_part.items():
+        replies = bool(x.names & REPLIES)
+        strict = replies or bool(holders) and not in_marked[x]
+        if n > (STRICT_SHARE if strict else WRAPPER_SHARE) * (total + n * replies):
+            wrappers.append(x)
+    for node in holders + wrappers:
+        while node:
+            if _may_wrap(node):
+                node.out = False
+            node = node.parent
+
+
 def _measure(nodes: list[Node]) -> None:
     """Characters, tags and density of every node, children first (they come later in page order)."""
     for node in reversed(nodes):
@@ -171,6 +220,7 @@ def extract(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    _keep_wrappers(tree.nodes)
     _measure(tree.nodes)
     lines = "".join(_blocks(_article(tree.nodes))).split("\n")
     return "\n".join(x for line in lines if (x := re.sub(r"\s+", " ", line).strip()))

@@ -135,6 +135,22 @@ def test_main_text():
     assert html_density.extract(None) == html_density.extract("") == html_density.extract("<nav>x</nav>") == ""
 
 
+def test_wrappers_of_the_article_stay():
+    article = "<h1>Title</h1><p>One, two and three.</p><p>Four, five and six.</p>"
+    text = "Title\nOne, two and three.\nFour, five and six."
+    comments = "<div class='comments'><p>" + "I disagree with all of this at length. " * 20 + "</p></div>"
+    teasers = "<div class='related'><article><p>Read this too.</p></article></div>"
+    for page in (f"<div class='layout has-sidebar'><article>{article}</article></div>",
+                 f"<div id='search-result'><div>{article}</div></div>",
+                 f"<div class='has-sidebar'><div id='search-result'>{article}</div>{comments}</div>",
+                 f"<form id='page'><div class='header-fixed'><main>{article}</main></div></form>",
+                 f"<div class='has-sidebar'><article>{article}</article></div>{teasers}{comments}",
+                 f"<main><div class='has-sidebar'>{article}</div></main>",
+                 f"<div class='ad'>{'Buy this now. ' * 10}</div><article>{article}</article>",
+                 f"<div>{article}</div>{comments}"):
+        assert html_density.extract(f"<body><div class='menu'><a href=/>Home</a></div>{page}</body>") == text, page
+
+
 def test_byte_bpe_round_trip_and_reference():
     import tiktoken
 
