@@ -5,8 +5,9 @@ separator of the text writer, CRLF CRLF, ends each record. Equal payloads are
 stored once, as a ``response``; the other pages become ``revisit`` records.
 
 Reading checks version line, length, terminator and payload digest of each
-record. After a failed check the reader looks for the next version line (or
-gzip member) and goes on from there; the bytes between are reported as a gap.
+record. After a failed check the reader looks for the next version line and the
+next gzip member and goes on from whichever comes first; the bytes between are
+reported as a gap.
 
 Odd rows: a null html is an empty payload; a null page_id or url is written as
 an empty field and read back as null; among repeated rows all that carry the
@@ -123,44 +124,39 @@ def _parse(data: bytes, at: int) -> tuple[dict, int] | None:
     return fields | {"payload": payload, "digest": digest, "revisit": revisit}, end + len(END)
 
 
-def _members(data: bytes) -> Iterator[tuple[int, bytes | None, int]]:
-    """Gzip members as (offset, content or None where damaged, bytes taken)."""
-    at = 0
-    while at < len(data):
-        inflate = zlib.decompressobj(31)
-        try:
-            content = inflate.decompress(data[at:]) if data.startswith(GZIP, at) else None
-        except zlib.error:
-            content = None
-        if content is not None and inflate.eof:
-            taken = len(data) - at - len(inflate.unused_data)
-            yield at, content, taken
-        else:
-            following = data.find(GZIP, at + 1)
-            taken = (following if following > 0 else len(data)) - at
-            yield at, None, taken
-        at += taken
+def _member(data: bytes, at: int) -> tuple[bytes, int] | None:
+    """The content of the gzip member that starts at ``at`` and where it ends, or None if it is damaged."""
+    inflate = zlib.decompressobj(31)
+    try:
+        content = inflate.decompress(data[at:])
+    except zlib.error:
+        return None
+    return (content, len(data) - len(inflate.unused_data)) if inflate.eof else None
 
 
 def salvage(data: bytes) -> Iterator[tuple[dict | None, int, int]]:
     """(record, offset, bytes) for each good record and (None, offset, bytes) for each gap, in file order."""
-    if data.startswith(GZIP):
-        for at, content, taken in _members(data):
-            if content is None:
-                yield None, at, taken
-            else:  # offsets inside a member would mean nothing to a reader of the file
-                yield from ((found, at, taken) for found, _, _ in salvage(content))
-        return
-    at = 0
+    at = version = member = 0
     while at < len(data):
-        if parsed := _parse(data, at):
+        if data.startswith(GZIP, at):
+            if inflated := _member(data, at):
+                content, end = inflated  # offsets inside a member would mean nothing to a reader of the file
+                yield from ((found, at, end - at) for found, _, _ in salvage(content))
+                at = end
+                continue
+        elif parsed := _parse(data, at):
             yield parsed[0], at, parsed[1] - at
             at = parsed[1]
-        else:
+            continue
+        if version <= at:
             following = VERSION.search(data, at + 1)
-            end = following.start() if following else len(data)
-            yield None, at, end - at
-            at = end
+            version = following.start() if following else len(data)
+        if member <= at:
+            following = data.find(GZIP, at + 1)
+            member = following if following > 0 else len(data)
+        end = min(version, member)
+        yield None, at, end - at
+        at = end
 
 
 def _number(urn: str | None) -> int | None:

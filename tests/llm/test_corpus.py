@@ -128,6 +128,16 @@ def test_archives_and_salvage(spark, scratch):
     assert [r and len(r["payload"]) for r, _, _ in warc.salvage(members)] == [3, None, 7]
 
 
+def test_salvage_finds_members_after_any_damage():
+    record = lambda n: f"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: {n}\r\n\r\n{'x' * n}\r\n\r\n".encode()
+    first, second, third = (gzip.compress(record(n)) for n in (3, 5, 7))
+    sizes = lambda data: [found and len(found["payload"]) for found, _, _ in warc.salvage(data)]
+    # deliberately damaged: the first header, bytes before it, and plain records among compressed ones
+    assert sizes(b"\0\0" + first[2:] + second + third) == [None, 5, 7]
+    assert sizes(b"junk" + first + second) == [None, 3, 5]
+    assert sizes(record(9) + first + record(11) + second) == [9, 3, 11, 5]
+
+
 def test_main_text():
     page = ("<body><div id='top-menu'><a href=/>Home</a></div><div><h1>Title</h1><p>One &amp; <b>two</b>,\n three.<p>Four, five and six.</div>"
             "<div class='comments'><p>I disagree with all of this at length.</div><script>var x = '<p>';</script>")
