@@ -3,8 +3,8 @@
 A window is as many words of a document as a benchmark item has. Windows are laid
 wherever a run of five words of some item occurs, in line with it; others share
 nothing with any item. Each window gets a SimHash of its five-word shingles. Eight
-blocks of eight bits, each also looked up with any one bit changed, find every item
-whose fingerprint is within 15 bits. Those are confirmed by the exact weighted
+blocks of eight bits, each also looked up with any one or two bits changed, find every
+item whose fingerprint is within 23 bits. Those are confirmed by the exact weighted
 similarity of the shingles: what both have of each shingle over what either has.
 
 Words are lower-cased and stripped of punctuation.
@@ -23,8 +23,10 @@ from deckstats.llm.tables import read, row_key, words
 
 SHINGLE = 5
 BLOCKS = 8
-#: With this many differing bits one of the blocks still differs in at most one.
-RADIUS = 2 * BLOCKS - 1
+#: With this many differing bits one of the blocks still differs in at most two.
+RADIUS = 3 * BLOCKS - 1
+#: What to change in a block of eight bits: nothing, one bit or two.
+CHANGES = sorted({1 << a | 1 << b for a in range(8) for b in range(8)} | {0})
 #: Up to this many rows (some 10 MB) the benchmark's side of a join is sent to all executors; beyond, both sides are shuffled.
 BROADCAST_ROWS = 500_000
 
@@ -73,7 +75,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFram
     starts = items.select("size", F.posexplode_outer("shingles").alias("offset", "shingle")).distinct()
     near = (_explode_blocks(items, "item_print")
             .select("item_id", "item_print", F.col("shingles").alias("item_shingles"), "block", "bits",
-                    F.explode(F.array(F.lit(0), *(F.lit(1 << k) for k in range(8)))).alias("change"))
+                    F.explode(F.array(*map(F.lit, CHANGES))).alias("change"))
             .withColumn("bits", F.expr("bits ^ cast(change AS bigint)")).drop("change"))
     if starts.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
         starts, near = F.broadcast(starts), F.broadcast(near)

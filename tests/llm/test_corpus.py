@@ -115,6 +115,14 @@ def test_leaks(spark):
     assert {r.doc_id for r in decontaminate.without_leaks(docs, items).collect()} == {2, 3}
 
 
+def test_leaks_with_a_changed_word_are_all_found(spark):
+    """At the least similarity, 0.8, fingerprints can differ in more than 15 bits."""
+    texts = [sentence(f"item {i}", 49).split() for i in range(400)]
+    items = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "item_id bigint, text string")
+    docs = spark.createDataFrame([(i, " ".join([*t[:24], "changed", *t[25:]]), None, None) for i, t in enumerate(texts)], SCHEMA)
+    assert {(r.doc_id, r.item_id) for r in decontaminate.leaks(docs, items).collect()} == {(i, i) for i in range(400)}
+
+
 def test_archives_and_salvage(spark, scratch):
     rows = [(1, "http://a/ b", "<p>é"), (2, None, "<p>é"), (3, "http://c", None), (4, "http://d", "x\r\n\r\nWARC/1.1\r\n")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
