@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from deckstats.llm import byte_bpe, decontaminate, html_density, line_frequency, lsh_forest, repair, suffix_dedup, warc
 from deckstats.llm.pieces import PieceIds
 
@@ -189,6 +190,12 @@ def test_grammar_round_trip():
         assert (repair.expand(packed, first, np.concatenate(rules) if rules else np.zeros((0, 2), int), lengths) == ids).all()
 
 
+def test_last_stage_gives_ids_and_what_they_stand_for(spark, docs):
+    texts = docs.where("doc_id < 6")
+    found = {r.doc_id: r.decoded_sha256 for r in corpus_pipeline.tokenization(spark, texts, "").collect()}
+    assert found == {r.doc_id: hashlib.sha256(r.text.encode()).hexdigest() for r in texts.collect()}
+
+
 def test_pieces_forget_without_loss():
     pieces = PieceIds(str.encode)
     assert pieces.of("a  b\n c") == b"a  b\n c"
