@@ -2,7 +2,7 @@
 
 In each round the pairs of neighbouring ids that occur often in a shard are
 replaced by new symbols, and each new symbol's rule (its two parts) is kept with
-the number of ids it expands to. Pairs never cross a document's end, so one
+the number of ids it expands to, until no pair occurs often. Pairs never cross a document's end, so one
 document can be decoded from its slice of the shard alone.
 
 Shards are rows of a Parquet table in ascending order of documents: their rules,
@@ -32,8 +32,8 @@ END_ID = 2
 MARK = 1 << 20
 #: Ids per shard, at least: a shard closes at the first document that ends beyond them.
 SHARD_IDS = 1 << 20
-#: A pair gets a symbol if a shard holds it this often, for at most so many rounds.
-MIN_PAIRS, ROUNDS = 16, 6
+#: A pair gets a symbol if a shard holds it this often.
+MIN_PAIRS = 16
 SHARDS = ("part int, shard int, start bigint, doc_ids array<bigint>, first_symbol int, rules binary, "
           "lengths binary, ids binary, ends binary")
 
@@ -57,7 +57,7 @@ def compress(ids: np.ndarray, separator: int = MARK) -> tuple[np.ndarray, int, l
     ids = ids.astype(np.int64)
     first = symbol = max(MARK, int(ids.max(initial=0))) + 1
     rules, lengths = [], np.ones(0, np.int64)
-    for _ in range(ROUNDS):
+    while True:
         pairs, chosen, which = _frequent(ids, separator)
         if not len(chosen):
             break
@@ -137,14 +137,39 @@ def write_shards(docs: DataFrame, tokenizer_file: str, shard_ids: int = SHARD_ID
     return stored(ordered.mapInPandas(shards, SHARDS), "token-shards")
 
 
-def read_documents(shards: DataFrame) -> DataFrame:
-    """One row per stored document: part, doc_id, start (within the part), n_tokens and ids."""
+def _slices(row, wanted: set[int], ids: np.ndarray, grammar: tuple) -> Iterator[tuple]:
+    """(doc_id, start, ids) of the ``wanted`` documents of a shard; nothing else is expanded."""
+    first, _, lengths = grammar
+    sizes = np.ones(len(ids), np.int64)
+    sizes[ids >= first] = lengths[ids[ids >= first].astype(np.int64) - first]
+    begins = np.r_[0, np.cumsum(sizes)]
+    edges = np.r_[0, np.frombuffer(row.ends, "<u4").astype(np.int64)]
+    for doc_id, a, b in zip(row.doc_ids, edges[:-1], edges[1:]):
+        if doc_id in wanted:
+            whole = expand(ids[a:b], *grammar).astype("<u4")
+            whole[-1] = END_ID
+            yield doc_id, row.start + begins[a], whole
+
+
+def read_documents(shards: DataFrame, doc_ids: list[int] | None = None) -> DataFrame:
+    """One row per stored document: part, doc_id, start (within the part), n_tokens and ids.
+
+    With ``doc_ids`` only these documents are read, each decoded from its slice of its shard.
+    """
+    wanted = None if doc_ids is None else set(doc_ids)
+    if doc_ids is not None:
+        shards = shards.where(F.arrays_overlap("doc_ids", F.lit(doc_ids).cast("array<bigint>")))
 
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 ids = np.frombuffer(row.ids, "<u4")
                 grammar = row.first_symbol, np.frombuffer(row.rules, "<u4").reshape(-1, 2).astype(np.int64), np.frombuffer(row.lengths, "<u4")
+                if wanted is not None:
+                    found = pd.DataFrame(_slices(row, wanted, ids, grammar), columns=["doc_id", "start", "ids"])
+                    yield pd.DataFrame({"part": row.part, "doc_id": found["doc_id"].astype("Int64"), "start": found["start"].astype("int64"),
+                                        "n_tokens": found["ids"].map(len).astype("int64"), "ids": found["ids"].map(np.ndarray.tobytes)})
+                    continue
                 whole = expand(ids, *grammar).astype("<u4")
                 stops = np.flatnonzero(whole == MARK) + 1
                 starts = np.r_[0, stops[:-1]]

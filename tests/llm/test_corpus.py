@@ -190,6 +190,22 @@ def test_grammar_round_trip():
         assert (repair.expand(packed, first, np.concatenate(rules) if rules else np.zeros((0, 2), int), lengths) == ids).all()
 
 
+def test_grammar_goes_on_until_no_pair_is_frequent():
+    ids = np.tile(np.random.default_rng(4).permutation(5000)[:1024], 40)
+    packed, first, rules, lengths = repair.compress(ids)
+    assert len(packed) < 40 and not len(repair._frequent(packed, repair.MARK)[1])
+    assert (repair.expand(packed, first, np.concatenate(rules), lengths) == ids).all()
+
+
+def test_one_document_is_read_from_its_slice(spark):
+    texts = {i: " ".join([sentence("shared", 30), sentence(i, 20)] * (i % 3)) for i in range(60)}
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in texts.items()], SCHEMA)
+    shards = repair.write_shards(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2000)
+    whole = {r.doc_id: (r.start, r.n_tokens, r.ids) for r in repair.read_documents(shards).collect()}
+    some = {r.doc_id: (r.start, r.n_tokens, r.ids) for r in repair.read_documents(shards, [0, 31, 59, 1000]).collect()}
+    assert some == {i: whole[i] for i in (0, 31, 59)}
+
+
 def test_last_stage_gives_ids_and_what_they_stand_for(spark, docs):
     texts = docs.where("doc_id < 6")
     found = {r.doc_id: r.decoded_sha256 for r in corpus_pipeline.tokenization(spark, texts, "").collect()}
