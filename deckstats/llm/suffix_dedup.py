@@ -185,7 +185,11 @@ def _cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _sort_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows come sorted by anchor; whole anchors are gathered until there is enough to sort."""
+    """Rows come sorted by anchor; whole anchors are gathered until there is enough to sort.
+
+    A repeated row of the documents brings its pieces again; they count once.
+    """
+    once = lambda rows: rows.drop_duplicates(["anchor", "key", "start"], ignore_index=True)
     held: list[pd.DataFrame] = []
     size = 0
     for batch in batches:
@@ -195,11 +199,11 @@ def _sort_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows = pd.concat(held, ignore_index=True)
             whole = rows["anchor"] != rows["anchor"].iloc[-1]
             if whole.any():
-                yield repeats(rows[whole])
+                yield repeats(once(rows[whole]))
                 rows = rows[~whole]
             held, size = [rows], int(rows["n"].sum())
     if held:
-        yield repeats(pd.concat(held, ignore_index=True))
+        yield repeats(once(pd.concat(held, ignore_index=True)))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:

@@ -72,6 +72,14 @@ def test_repeated_passages_match_a_walk_over_all_runs(docs):
     assert got == expected
 
 
+def test_repeated_rows_keep_their_first_passages(spark):
+    shared = sentence("shared", 40)
+    texts = {1: f"{sentence(1)} {shared} {sentence(2)}", 2: f"{sentence(3)} {shared} {sentence(4)}"}
+    docs = spark.createDataFrame([(i, texts[i], None, None) for i in (1, 1, 2)], SCHEMA)
+    removed = [(r.doc_id, r.n_removed) for r in suffix_dedup.remove_repeats(docs).orderBy("doc_id").collect()]
+    assert removed[:2] == [(1, 0), (1, 0)] and removed[2][1] >= len(shared)
+
+
 def test_line_frequency_spares_copies(spark):
     notice = "this notice is on every page of the site"
     rows = [(i, f"{sentence(i)}\n{notice}", "h", None) for i in range(30)] + [(100 + i, sentence("copy"), "h", None) for i in range(30)]
