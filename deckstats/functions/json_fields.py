@@ -20,6 +20,8 @@ JSON null, and SQL NULL when the key is absent.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,26 +32,29 @@ CROWN_KEYS = ("crown", "crown2")
 MATCH_KEYS = STRING_KEYS + NUMBER_KEYS + TROPHY_KEYS + CROWN_KEYS
 
 
-_OBJECTS = f"array<struct<{', '.join(f'{k}: variant' for k in MATCH_KEYS)}, _end: variant>>"
-#: Ignored keys may hold a replay of any length or depth.
-_NO_LIMITS = {"maxStringLen": str(2**31 - 1), "maxNestingDepth": "1000000"}
+#: The name of the end mark, which no line can hold by design or accident.
+_END = f"_end_{uuid4().hex}"
+_OBJECTS = f"array<struct<{', '.join(f'{k}: variant' for k in MATCH_KEYS)}, {_END}: variant>>"
+#: Standard JSON only, but ignored keys may hold a replay of any length or depth and numbers of any size.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+           "maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1), "maxNestingDepth": "1000000"}
 
 
 def read_objects(value: Column) -> Column:
     """The line's object and the end mark, as an array; anything else unless the line is one JSON object."""
-    return F.from_json(F.concat(F.lit("["), value, F.lit(',{"_end":1}]')), _OBJECTS, _NO_LIMITS)
+    return F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{_END}":1}}]')), _OBJECTS, _STRICT)
 
 
 def is_one_object(objects: Column) -> Column:
     return F.coalesce((F.size(objects) == 2) & F.get(objects, F.lit(0)).isNotNull()
-                      & F.get(objects, F.lit(1))["_end"].isNotNull(), F.lit(False))
+                      & F.get(objects, F.lit(1))[_END].isNotNull(), F.lit(False))
 
 
 def other_type(value: Column) -> Column:
     """SQL type name of a line that is not an object (``VOID`` for JSON null); NULL when it is not valid JSON."""
-    line = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"end"]')))
-    ended = F.try_variant_get(line, "$[1]", "string") == "end"
-    return F.when(ended & F.variant_get(line, "$[2]", "variant").isNull(), F.schema_of_variant(F.variant_get(line, "$[0]", "variant")))
+    parts = F.from_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')), "array<variant>", _STRICT)
+    ended = (F.size(parts) == 2) & (F.try_variant_get(F.get(parts, F.lit(1)), "$", "string") == _END)
+    return F.when(ended, F.schema_of_variant(F.get(parts, F.lit(0))))
 
 
 def is_number_type(type_name: Column) -> Column:

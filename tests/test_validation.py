@@ -52,6 +52,19 @@ CASES = [
     ("[1]", "not-an-object"),
     ("42", "not-an-object"),
     ('"ok"', "not-an-object"),
+    # made up for the tests: almost JSON, and numbers and marks of a kind that collectors never send
+    (_set().replace('"', "'"), "date-error"),
+    (_set(replay=float("nan")), "date-error"),
+    (_set(deck=float("nan")), "date-error"),
+    (_set(deck2=float("-inf")), "date-error"),
+    ("NaN", "date-error"),
+    (_set(replay=0).replace('"replay": 0', '"replay": ' + "9" * 2000), None),
+    (_set(replay=0).replace('"replay": 0', '"replay": [0.' + "9" * 5000 + "]"), None),
+    ("[" + "9" * 2000 + "]", "not-an-object"),
+    (_set() + ',{"_end":2}]', "date-error"),
+    (_set() + "]", "date-error"),
+    ("1,2", "date-error"),
+    ('"ok","end"]', "date-error"),
 ]
 
 
