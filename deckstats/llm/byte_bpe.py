@@ -12,34 +12,35 @@ surrogates cannot occur in Spark strings.
 from __future__ import annotations
 
 import base64
-import heapq
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from hashlib import blake2b
+from hashlib import sha256
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
 import regex
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckstats.llm.pieces import PieceIds
-from deckstats.llm.tables import read
+from deckstats.llm.tables import portions, read
 
 #: The split pattern that the rank files were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Merged pre-tokens that are remembered: the same word comes with and without punctuation.
-MERGED = 400_000
+MERGED = 300_000
 
 
 class PerfectHash:
     """Minimal perfect hash by hash and displace: n keys in n slots, one displacement per bucket."""
 
-    def __init__(self, keys: dict[bytes, int]):
+    def __init__(self, keys: dict[bytes, bytes]):
         n = self.n = max(1, len(keys))
-        self.slots: list[tuple[bytes, int] | None] = [None] * n
+        self.slots: list[tuple[bytes, bytes] | None] = [None] * n
         self.displace = [0] * n
         buckets: dict[int, list[tuple[int, int, bytes]]] = {}
         for key in keys:
@@ -60,41 +61,52 @@ class PerfectHash:
                 self.slots[slot] = (key, keys[key])
 
     def _hashes(self, key: bytes) -> tuple[int, int, int]:
-        h = int.from_bytes(blake2b(key, digest_size=12).digest(), "little")
+        h = xxhash.xxh3_128_intdigest(key)
         return (h & 0xFFFFFFFF) % self.n, (h >> 32 & 0xFFFFFFFF) % self.n, h >> 64 | 1
 
-    def get(self, key: bytes) -> int | None:
+    def get(self, key: bytes) -> bytes | None:
         bucket, a, b = self._hashes(key)
         d = self.displace[bucket]
         found = self.slots[-d - 1 if d < 0 else (a + d * b) % self.n]
         return found[1] if found and found[0] == key else None
 
 
-class Bpe:
-    def __init__(self, ranks_file: bytes):
-        self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks_file.splitlines())}
-        self.tokens = dict(zip(self.ranks.values(), self.ranks))
-        self.whole = PerfectHash(self.ranks)
+def read_ranks(ranks_file: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks_file.splitlines())}
+
+
+class Decoder:
+    def __init__(self, ranks: dict[bytes, int]):
+        self.tokens = dict(zip(ranks.values(), ranks))
+
+    def decode(self, ids: bytes) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+class Bpe(Decoder):
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__(ranks)
+        self.ranks = ranks
+        self.ids = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
+        self.whole = PerfectHash(self.ids)
         self.split = regex.compile(PATTERN).findall
         self.pieces = PieceIds(self._encode)
         self.merged = lru_cache(MERGED)(self.merge)
 
     def _encode(self, piece: str) -> bytes:
-        ids = []
-        for token in map(str.encode, self.split(piece)):
-            rank = self.whole.get(token)
-            ids += (self.merged if len(token) < 100 else self.merge)(token) if rank is None else [rank]
-        return np.array(ids, "<u4").tobytes()
+        # letters alone, with or without the space before them, are one pre-token
+        tokens = (piece,) if piece[piece[0] == " ":].isalpha() else self.split(piece)
+        return b"".join([self.whole.get(x) or (self.merged if len(x) < 100 else self.merge)(x) for x in map(str.encode, tokens)])
 
-    def merge(self, token: bytes) -> list[int]:
+    def merge(self, token: bytes) -> bytes:
         """Join the pair of lowest rank, leftmost first, until no pair is in the vocabulary."""
         ranks, n = self.ranks, len(token)
         end = list(range(1, n + 1))  # of the part that starts here; 0 once it was joined to the one before
         before = list(range(-1, n))
         heap = [(r, i, i + 2) for i in range(n - 1) if (r := ranks.get(token[i:i + 2])) is not None]
-        heapq.heapify(heap)
+        heapify(heap)
         while heap:
-            _, i, stop = heapq.heappop(heap)
+            _, i, stop = heappop(heap)
             middle = end[i]
             if not middle or middle >= n or end[middle] != stop:
                 continue  # one of the two parts has changed since
@@ -102,31 +114,28 @@ class Bpe:
             if stop < n:
                 before[stop] = i
                 if (r := ranks.get(token[i:end[stop]])) is not None:
-                    heapq.heappush(heap, (r, i, end[stop]))
+                    heappush(heap, (r, i, end[stop]))
             if (left := before[i]) >= 0 and (r := ranks.get(token[left:stop])) is not None:
-                heapq.heappush(heap, (r, left, stop))
+                heappush(heap, (r, left, stop))
         ids, i = [], 0
         while i < n:
-            ids.append(ranks[token[i:end[i]]])
+            ids.append(self.ids[token[i:end[i]]])
             i = end[i]
-        return ids
+        return b"".join(ids)
 
     def encode(self, text: str) -> bytes:
         return self.pieces.of(text)
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
-_made: dict[int, Bpe] = {}
+_made: dict[tuple, Decoder] = {}
 
 
-def _bpe(ranks_file: bytes) -> Bpe:
-    """One table per Python worker and rank file."""
-    key = hash(ranks_file)
+def _once(kind: type, ranks_file: bytes):
+    """One encoder or decoder per Python worker and rank file."""
+    key = kind, hash(ranks_file)
     if key not in _made:
         _made.clear()
-        _made[key] = Bpe(ranks_file)
+        _made[key] = kind(read_ranks(ranks_file))
     return _made[key]
 
 
@@ -136,17 +145,26 @@ def _ranks(spark: SparkSession, tokenizer_dir: str | None, name: str):
         return spark.sparkContext.broadcast(f.read())
 
 
-def encode(docs: DataFrame, tokenizer_dir: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken") -> DataFrame:
-    """doc_id, n_tokens and ``ids``, little-endian unsigned 32-bit integers."""
+def encode(docs: DataFrame, tokenizer_dir: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken", check: bool = False) -> DataFrame:
+    """doc_id, n_tokens and ``ids``, little-endian unsigned 32-bit integers.
+
+    With ``check`` the ids are decoded again where they were made, and
+    ``decoded_sha256`` is the digest of the bytes that they stand for.
+    """
     ranks = _ranks(docs.sparkSession, tokenizer_dir, name)
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = _bpe(ranks.value)
+        bpe = _once(Bpe, ranks.value)
         for batch in batches:
-            ids = [bpe.encode(text or "") for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_tokens": [len(x) // 4 for x in ids], "ids": ids})
+            for rows in portions(batch):
+                ids = [bpe.encode(text or "") for text in rows["text"]]
+                out = pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64").array, "n_tokens": [len(x) // 4 for x in ids], "ids": ids})
+                if check:
+                    out["decoded_sha256"] = [sha256(bpe.decode(x)).hexdigest() for x in ids]
+                yield out
 
-    return docs.select("doc_id", "text").mapInPandas(encoded, "doc_id bigint, n_tokens bigint, ids binary")
+    return docs.select("doc_id", "text").mapInPandas(
+        encoded, "doc_id bigint, n_tokens bigint, ids binary" + ", decoded_sha256 string" * check)
 
 
 def decode(encoded: DataFrame, tokenizer_dir: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken") -> DataFrame:
@@ -155,17 +173,12 @@ def decode(encoded: DataFrame, tokenizer_dir: str | None = None, name: str = "by
 
     @F.pandas_udf("binary")
     def decoded(ids: pd.Series) -> pd.Series:
-        return ids.map(_bpe(ranks.value).decode)
+        return ids.map(_once(Decoder, ranks.value).decode)
 
     return encoded.withColumn("bytes", decoded("ids"))
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode every text, decode the ids, and give a digest of either."""
-    return decode(encode(docs, tokenizer_dir), tokenizer_dir).select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
-
-
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of ids and decoded bytes for every document."""
-    return encode_and_decode(read(spark, tables_dir, "documents"))
+    return encode(read(spark, tables_dir, "documents"), check=True).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), "decoded_sha256")

@@ -83,11 +83,10 @@ class Suffixes:
         columns = [codes[starts]]
         for k in range(1, WORDS):
             columns.append(np.where(columns[-1] > 0, codes[starts + k], 0))
-        first = columns[0] << 42 | columns[1] << 21 | columns[2]
-        rest = columns[3] << 21 | columns[4]
-        order = np.lexsort((rest, first))
-        first, rest = first[order], rest[order]
-        new = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (rest[1:] != rest[:-1])][:len(order)])
+        keys = [columns[4], columns[2] << 32 | columns[3], columns[0] << 32 | columns[1]]
+        order = np.lexsort(keys)
+        differ = np.any([key[order[1:]] != key[order[:-1]] for key in keys], axis=0)
+        new = np.flatnonzero(np.r_[True, differ][:len(order)])
         self.times = np.diff(np.r_[new, len(order)])
         self.ids = ids[np.array(columns)[:, order[new]]]
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckstats.llm.tables import read, row_key, words
+from deckstats.llm.tables import read, row_key, with_key, words
 
 SHINGLE = 5
 BLOCKS = 8
@@ -68,17 +68,20 @@ def _explode_blocks(df: DataFrame, fingerprint: str) -> DataFrame:
     return df.select("*", block).withColumn("bits", F.expr(f"shiftrightunsigned({fingerprint}, 8 * block) & 255L"))
 
 
+def _sent_if_small(table: DataFrame) -> DataFrame:
+    """``table``, whose rows are a few numbers each, marked to be sent to every task if it has no more than ``BROADCAST_ROWS``."""
+    return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
     """(key, doc_id, item_id, start, n_words, similarity): the best window per document and item found in it."""
     items = with_shingles(benchmark.select("item_id", plain_words("text").alias("words")).where(f"size(words) >= {SHINGLE}").dropDuplicates())
-    items = items.select("item_id", F.size("words").alias("size"), "shingles", simhash("shingles").alias("item_print"))
-    starts = items.select("size", F.posexplode_outer("shingles").alias("offset", "shingle")).distinct()
-    near = (_explode_blocks(items, "item_print")
-            .select("item_id", "item_print", F.col("shingles").alias("item_shingles"), "block", "bits",
-                    F.explode(F.array(*map(F.lit, CHANGES))).alias("change"))
-            .withColumn("bits", F.expr("bits ^ cast(change AS bigint)")).drop("change"))
-    if starts.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        starts, near = F.broadcast(starts), F.broadcast(near)
+    items = items.select("item_id", F.size("words").alias("size"), "shingles", simhash("shingles").alias("item_print"),
+                         F.xxhash64("item_id", "words").alias("item"))
+    starts = _sent_if_small(items.select("size", F.posexplode_outer("shingles").alias("offset", "shingle")).distinct())
+    near = _sent_if_small(_explode_blocks(items, "item_print")
+                          .select("item", "item_print", "block", "bits", F.explode(F.array(*map(F.lit, CHANGES))).alias("change"))
+                          .withColumn("bits", F.expr("bits ^ cast(change AS bigint)")).drop("change"))
     docs = docs.select("doc_id", "text", row_key("doc_id", "text").alias("key"))
     hits = (with_shingles(docs.select("key", plain_words("text").alias("words"))).select("key", F.posexplode_outer("shingles").alias("at", "shingle"))
             .join(starts, "shingle").select("key", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "size").distinct()
@@ -88,7 +91,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFram
     found = (with_shingles(docs.join(hits, "key").withColumn("words", plain_words("text"))).select("key", "doc_id", cut.alias("windows"))
              .select("key", "doc_id", F.inline_outer("windows")).where("size(shingles) > 0").withColumn("print", simhash("shingles")))
     close = (_explode_blocks(found, "print").join(near, ["block", "bits"])
-             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS).drop("item_print")
+             .join(items.select("item", "item_id", F.col("shingles").alias("item_shingles")), "item")
              .withColumn("similarity", weighted_similarity("shingles", "item_shingles")).where(F.col("similarity") >= least))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "size")).alias("best")
     return close.groupBy("key", "doc_id", "item_id").agg(best).select(
@@ -98,7 +102,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFram
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all columns of ``docs``."""
     found = leaks(docs, benchmark).select("key").distinct()
-    return docs.withColumn("key", row_key("doc_id", "text")).join(found, "key", "left_anti").select(*docs.columns)
+    return with_key(docs).join(found, "key", "left_anti").select("doc.*")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

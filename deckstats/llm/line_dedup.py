@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckstats.llm.tables import WHITE_SPACE, read, row_key, stored
+from deckstats.llm.tables import WHITE_SPACE, read, row_key, stored, with_text
 
 SHARES = 1000
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -83,8 +83,7 @@ def split_and_drop(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -> D
 
 def without_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -> DataFrame:
     """``docs`` with the same columns and rows, their texts without the lines that many documents share."""
-    left = split_and_drop(docs, min_docs, min_chars)
-    return left.select(*[F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
+    return with_text(split_and_drop(docs, min_docs, min_chars), docs.columns, F.col("text"))
 
 
 #: States what ``shared_lines`` returns, line by line.

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckstats.llm.tables import read, row_key, stored, words
+from deckstats.llm.tables import read, row_key, stored, with_key, with_text, words
 
 WINDOW = 8
 SYMBOLS = "[#*$%&|<>]"
@@ -167,12 +167,11 @@ def judge(docs: DataFrame, host: str = "source", max_docs: int = 20, max_share:
 
 def clean(docs: DataFrame, **limits) -> DataFrame:
     """The kept documents without their boilerplate lines, with all columns of ``docs``."""
-    verdicts = judge(docs, **limits).where("kept").select(F.col("key").alias("_key"), "removed").dropDuplicates(["_key"])
-    lines = F.arrays_zip(F.split("text", "\n").alias("line"), _line_hashes(F.col("text")).alias("hash"))
+    verdicts = judge(docs, **limits).where("kept").select("key", "removed").dropDuplicates(["key"])
+    lines = F.arrays_zip(F.split("doc.text", "\n").alias("line"), _line_hashes(F.col("doc.text")).alias("hash"))
     kept = F.filter(lines, lambda x: ~F.array_contains("removed", x["hash"]))
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda x: x["line"]), "\n"))
-    return (docs.withColumn("_key", row_key("doc_id", "text")).join(verdicts, "_key")
-            .withColumn("text", text).select(*docs.columns))
+    text = F.when(F.col("removed").isNull(), F.col("doc.text")).otherwise(F.array_join(F.transform(kept, lambda x: x["line"]), "\n"))
+    return with_text(with_key(docs).join(verdicts, "key"), docs.columns, text)
 
 
 def line_frequency_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckstats.llm.tables import read, row_key, stored
+from deckstats.llm.tables import read, row_key, stored, with_key
 
 #: Minhashes that labels must share at their beginning in the first forest.
 DEPTH = 3
@@ -206,8 +206,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group, the one with the smallest doc_id, with all columns of ``docs``."""
     kept = near_duplicates(docs, width, percent).where("kept").select("key").distinct()
-    return (docs.withColumn("key", row_key("doc_id", "text")).join(kept, "key", "left_semi")
-            .dropDuplicates(["key"]).select(*docs.columns))
+    return with_key(docs).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

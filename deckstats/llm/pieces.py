@@ -13,8 +13,10 @@ from collections.abc import Callable
 #: Unicode's White_Space property, as the tokenizers' patterns read it.
 SPACES = "\t\n\x0b\f\r \x85\xa0  -     　"
 PIECE = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
-#: Pieces in each of the two generations that are remembered; an older piece is encoded anew.
-REMEMBERED = 600_000
+#: Bytes of memory that each of the two generations of remembered pieces may take; an older piece is encoded anew.
+REMEMBERED = 80_000_000
+#: What a piece takes besides its characters and ids.
+OVERHEAD = 200
 
 
 class PieceIds(dict):
@@ -24,14 +26,17 @@ class PieceIds(dict):
         super().__init__()
         self.encode = encode
         self.older: dict[str, bytes] = {}
+        self.taken = 0
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.older.get(piece) or self.encode(piece)
         if len(piece) < 100:
-            if len(self) >= REMEMBERED:
+            if self.taken >= REMEMBERED:
                 self.older = dict(self)
                 self.clear()
+                self.taken = 0
             self[piece] = ids
+            self.taken += OVERHEAD + len(piece) + len(ids)
         return ids
 
     def of(self, text: str) -> bytes:

@@ -29,9 +29,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckstats.llm.tables import read, row_key, stored
+from deckstats.llm.tables import join_counted, portions, read, stored, with_key, with_text
 
-LENGTH, ANCHOR = 100, 36
+LENGTH, ANCHOR = 100, 24
 #: Runs of ``LENGTH`` bytes contain this many strings of ``ANCHOR`` bytes.
 WIDTH = LENGTH - ANCHOR + 1
 #: Bytes that the multikey sort looks at before blind tries take over.
@@ -57,7 +57,7 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     words = _words(data)
     n = len(data) - ANCHOR + 1
     h = words[:n] * MIX
-    for at in (8, 16, 24, 28):
+    for at in (8, 16):
         h = (h ^ (h >> np.uint64(29)) ^ words[at:at + n]) * MIX
     h ^= h >> np.uint64(32)
     low = (h & np.uint64(0xFFFFFFFF00000000)) | np.arange(n, dtype=np.uint64)  # of equal hashes the leftmost counts
@@ -159,24 +159,16 @@ def repeats(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for part in _portions(batch):
+        for part in portions(batch):
             owner, start, n, h, content = anchors([(t or "").encode() for t in part["text"]])
             yield pd.DataFrame({"anchor": h, "content": content, "doc_id": part["doc_id"].to_numpy()[owner], "key": part["key"].to_numpy()[owner],
                                 "start": start.astype(np.int32), "n": n.astype(np.int16)})
 
 
-def _portions(batch: pd.DataFrame, characters: int = 1 << 20) -> Iterator[pd.DataFrame]:
-    """The rows of ``batch`` in order, in portions of about so many characters."""
-    if len(batch):
-        part = batch["text"].str.len().fillna(0).cumsum() // characters
-        for _, rows in batch.groupby(part.to_numpy()):
-            yield rows
-
-
 def _cut_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes around each repeated anchor."""
     for batch in batches:
-        for part in _portions(batch):
+        for part in portions(batch):
             rows = []
             for doc_id, key, text, found in part[["doc_id", "key", "text", "found"]].itertuples(index=False):
                 data = text.encode()
@@ -209,11 +201,11 @@ def _sort_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """(key, runs) of the documents that lose bytes; ``docs`` has key, doc_id and text, a row per key."""
     found = stored(docs.mapInPandas(_find_anchors, "anchor bigint, content bigint, doc_id bigint, key bigint, start int, n smallint"), "anchors")
-    again = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
-    found = stored(found.join(again, "anchor", "left_semi"), "repeated-anchors")
+    again = stored(found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1"), "repeated-anchors")
+    found = stored(join_counted(found, again, ["anchor"]).drop("times"), "places-of-repeated-anchors")
     place = F.struct("doc_id", "key", "start", "n")
     firsts = stored(found.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count("*").alias("times")), "first-pieces")
-    copies = (found.join(firsts.where("times > 1"), ["anchor", "content"]).where(place > F.col("first"))
+    copies = (join_counted(found, firsts.where("times > 1"), ["anchor", "content"]).where(place > F.col("first"))
               .select("key", "start", F.expr(f"start + n - 1 + {LENGTH}").alias("stop")))
     several = firsts.groupBy("anchor").agg(F.count("*").alias("pieces")).where("pieces > 1")
     places = (firsts.join(several, "anchor", "left_semi").select("anchor", "first.*").groupBy("key")
@@ -235,8 +227,8 @@ def _merged(runs) -> list[tuple[int, int]]:
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Adds ``left`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` to the rows of ``docs``."""
-    docs = docs.withColumn("key", row_key("doc_id", "text"))
+    """Each row of ``docs`` as ``doc``, with ``left`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``."""
+    docs = with_key(docs).select("*", "doc.doc_id", "doc.text")
     one = docs.select("key", F.coalesce("doc_id", F.lit(-2**63)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     runs = stored(repeated_runs(one.where(F.octet_length("text") >= LENGTH)), "repeated-runs")
 
@@ -250,17 +242,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             rows.append((left, len(data), len(data) - len(left), len(spans)))
         return pd.DataFrame(rows, columns=["left", "n_bytes", "n_removed", "n_spans"])
 
-    return docs.join(runs, "key", "left").withColumn("x", remaining("text", "runs")).select(*docs.columns, "x.*").drop("key")
+    return docs.join(runs, "key", "left").select("doc", remaining("text", "runs").alias("x")).select("doc", "x.*")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """The documents without repeated passages, with all columns of ``docs``; a document that is nothing else goes."""
     cut = remove_repeats(docs).where("n_removed = 0 OR n_removed < n_bytes")
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.try_validate_utf8(F.make_valid_utf8(F.col("left").cast("string"))))
-    return cut.withColumn("text", text).select(*docs.columns)
+    text = F.when(F.col("n_removed") == 0, F.col("doc.text")).otherwise(F.try_validate_utf8(F.make_valid_utf8(F.col("left").cast("string"))))
+    return with_text(cut, docs.columns, text)
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document loses to passages that start earlier elsewhere, and a digest of what is left."""
     return remove_repeats(read(spark, tables_dir, "documents").select("doc_id", "text")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("left", 256).alias("kept_sha256"))
+        "doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("left", 256).alias("kept_sha256"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +12,8 @@ from deckstats.sources.workspace import new_table_path
 
 #: A word is a longest run of characters other than these.
 WHITE_SPACE = " \t\n\x0b\f\r"
+#: Keys that hold at least one in this many rows are dealt over several tasks; there are never more such keys.
+SHARES, SEATS = 1000, 64
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,8 +33,39 @@ def row_key(*columns: str) -> Column:
     return F.xxhash64(*(F.coalesce(F.col(c).cast("string"), F.lit("\u0000null")) for c in columns))
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """(doc, key): each row of ``docs`` whole, so that its columns clash with none that are added, and its ``row_key``."""
+    return docs.select(F.struct("*").alias("doc"), row_key("doc_id", "text").alias("key"))
+
+
+def with_text(rows: DataFrame, columns: list[str], text: Column) -> DataFrame:
+    """The ``columns`` of the documents in ``doc``, with another ``text``."""
+    return rows.select(*[text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in columns])
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the cluster's shared folder and read again: computed once, and safe when executors are lost."""
     path = new_table_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_counted(rows: DataFrame, counted: DataFrame, on: list[str]) -> DataFrame:
+    """``rows`` joined with the stored table ``counted``: a row per key ``on``, with ``times``, how often ``rows`` has it.
+
+    The rows of a key that very many rows have are dealt over several tasks.
+    """
+    total = counted.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
+    common = F.col("times") * SHARES >= total
+    marked = rows.join(F.broadcast(counted.where(common).select(*on, F.lit(True).alias("common"))), on, "left")
+    seat = F.when(F.col("common"), F.pmod(F.xxhash64(*rows.columns), F.lit(SEATS)).cast("int")).otherwise(0)
+    seats = F.explode(F.when(common, F.sequence(F.lit(0), F.lit(SEATS - 1))).otherwise(F.array(F.lit(0))))
+    return marked.withColumn("seat", seat).join(counted.select("*", seats.alias("seat")), [*on, "seat"]).drop("seat", "common")
+
+
+def portions(batch: pd.DataFrame, characters: int = 1 << 20) -> Iterator[pd.DataFrame]:
+    """The rows of ``batch`` in order, in portions of about so many characters of ``text``."""
+    if len(batch):
+        part = batch["text"].str.len().fillna(0).cumsum() // characters
+        for _, rows in batch.groupby(part.to_numpy()):
+            yield rows

@@ -68,7 +68,7 @@ def test_repeated_passages_match_a_walk_over_all_runs(docs):
                 gone[k:k + 100] = b"\1" * 100
             seen.add(data[k:k + 100])
         expected[doc_id] = bytes(b for b, g in zip(data, gone) if not g)
-    got = {-1 if r.doc_id is None else r.doc_id: bytes(r.left) for r in suffix_dedup.remove_repeats(docs).collect()}
+    got = {-1 if r.doc.doc_id is None else r.doc.doc_id: bytes(r.left) for r in suffix_dedup.remove_repeats(docs).collect()}
     assert got == expected
 
 
@@ -76,7 +76,7 @@ def test_repeated_rows_keep_their_first_passages(spark):
     shared = sentence("shared", 40)
     texts = {1: f"{sentence(1)} {shared} {sentence(2)}", 2: f"{sentence(3)} {shared} {sentence(4)}"}
     docs = spark.createDataFrame([(i, texts[i], None, None) for i in (1, 1, 2)], SCHEMA)
-    removed = [(r.doc_id, r.n_removed) for r in suffix_dedup.remove_repeats(docs).orderBy("doc_id").collect()]
+    removed = [(r.doc.doc_id, r.n_removed) for r in suffix_dedup.remove_repeats(docs).orderBy("doc.doc_id").collect()]
     assert removed[:2] == [(1, 0), (1, 0)] and removed[2][1] >= len(shared)
 
 
@@ -182,8 +182,9 @@ def test_byte_bpe_round_trip_and_reference():
     import tiktoken
 
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
-        bpe = byte_bpe.Bpe(f.read())
-    reference = tiktoken.Encoding("ranks", pat_str=byte_bpe.PATTERN, mergeable_ranks=bpe.ranks, special_tokens={})
+        ranks = byte_bpe.read_ranks(f.read())
+    bpe = byte_bpe.Bpe(ranks)
+    reference = tiktoken.Encoding("ranks", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     for text in ("", "a  b c \n\n d\x1c e  ", "don't  'll\t\tx", "ß　 12３4½ 🎉🎉", " " * 300, "a" * 2000, sentence(3)):
         ids = bpe.encode(text)
         assert np.frombuffer(ids, "<u4").tolist() == reference.encode_ordinary(text)
@@ -220,6 +221,21 @@ def test_last_stage_gives_ids_and_what_they_stand_for(spark, docs):
     assert found == {r.doc_id: hashlib.sha256(r.text.encode()).hexdigest() for r in texts.collect()}
 
 
-def test_pieces_forget_without_loss():
+def test_pieces_forget_without_loss(monkeypatch):
+    monkeypatch.setattr("deckstats.llm.pieces.REMEMBERED", 500)
     pieces = PieceIds(str.encode)
-    assert pieces.of("a  b\n c") == b"a  b\n c"
+    text = sentence("pieces", 500) + " a  b\n c"
+    assert pieces.of(text) == pieces.of(text) == text.encode()
+    assert len(pieces) + len(pieces.older) < 10
+
+
+def test_clashing_columns_pass_through(spark):
+    """Columns named like those that the operators work with."""
+    names = ["key", "left", "n_removed", "runs", "x", "removed", "_key", "doc"]
+    rows = [(i, sentence(i) + "\n" + sentence("shared", 40), "host", *range(i, i + len(names))) for i in range(3)]
+    docs = spark.createDataFrame(rows, f"doc_id bigint, text string, source string, {', '.join(f'`{n}` int' for n in names)}")
+    items = spark.createDataFrame([(1, "none of these words")], "item_id bigint, text string")
+    for stage in (suffix_dedup.without_repeats, line_frequency.clean, lsh_forest.without_near_duplicates, lambda d: decontaminate.without_leaks(d, items)):
+        left = stage(docs)
+        assert left.columns == docs.columns
+        assert {r[0]: r[3:] for r in left.collect()} == {r[0]: r[3:] for r in rows}
