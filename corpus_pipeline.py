@@ -8,7 +8,6 @@ return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deckstats.llm import byte_bpe, decontaminate, line_frequency, lsh_forest, suffix_dedup
 from deckstats.llm.tables import read, stored
@@ -36,8 +35,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document that is left, and a digest of the bytes they decode to."""
-    decoded = byte_bpe.decode(byte_bpe.encode(docs))
-    return decoded.withColumn("decoded_sha256", F.sha2("bytes", 256)).drop("bytes")
+    return byte_bpe.encode(docs, check=True)
 
 
 STAGES = [
