@@ -29,9 +29,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckstats.llm.tables import join_counted, portions, read, stored, with_key, with_text
+from deckstats.llm.tables import discard, join_counted, portions, read, stored, with_key, with_text
 
-LENGTH, ANCHOR = 100, 24
+LENGTH, ANCHOR = 100, 36
 #: Runs of ``LENGTH`` bytes contain this many strings of ``ANCHOR`` bytes.
 WIDTH = LENGTH - ANCHOR + 1
 #: Bytes that the multikey sort looks at before blind tries take over.
@@ -57,7 +57,7 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     words = _words(data)
     n = len(data) - ANCHOR + 1
     h = words[:n] * MIX
-    for at in (8, 16):
+    for at in (8, 16, 24, 28):
         h = (h ^ (h >> np.uint64(29)) ^ words[at:at + n]) * MIX
     h ^= h >> np.uint64(32)
     low = (h & np.uint64(0xFFFFFFFF00000000)) | np.arange(n, dtype=np.uint64)  # of equal hashes the leftmost counts
@@ -200,9 +200,10 @@ def _sort_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """(key, runs) of the documents that lose bytes; ``docs`` has key, doc_id and text, a row per key."""
-    found = stored(docs.mapInPandas(_find_anchors, "anchor bigint, content bigint, doc_id bigint, key bigint, start int, n smallint"), "anchors")
-    again = stored(found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1"), "repeated-anchors")
-    found = stored(join_counted(found, again, ["anchor"]).drop("times"), "places-of-repeated-anchors")
+    anchored = stored(docs.mapInPandas(_find_anchors, "anchor bigint, content bigint, doc_id bigint, key bigint, start int, n smallint"), "anchors")
+    again = anchored.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
+    found = stored(anchored.join(again, "anchor", "left_semi"), "repeated-anchors")
+    discard(anchored)  # it takes twice the room of the texts
     place = F.struct("doc_id", "key", "start", "n")
     firsts = stored(found.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count("*").alias("times")), "first-pieces")
     copies = (join_counted(found, firsts.where("times > 1"), ["anchor", "content"]).where(place > F.col("first"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,8 @@ from deckstats.sources.workspace import new_table_path
 WHITE_SPACE = " \t\n\x0b\f\r"
 #: Keys that hold at least one in this many rows are dealt over several tasks; there are never more such keys.
 SHARES, SEATS = 1000, 64
+#: Where ``stored`` has put the tables that are still in use.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,7 +50,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the cluster's shared folder and read again: computed once, and safe when executors are lost."""
     path = new_table_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a large table that ``stored`` has written in this run and that nothing reads any more."""
+    spark = table.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_written.pop(table))
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def join_counted(rows: DataFrame, counted: DataFrame, on: list[str]) -> DataFrame:
