@@ -39,42 +39,33 @@ def _per_player(parts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _totals(pairs: DataFrame, by: Sequence[str], with_players: bool) -> DataFrame:
-    aggs = [
+def _totals(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    out = pairs.groupBy(*by, "deck").agg(
         F.sum("victories").alias("victories"),
         F.sum("games").alias("games"),
         F.count(F.lit(1)).alias("players"),
         F.greatest(F.lit(0).cast("bigint"), F.coalesce(F.max("win_clan"), F.lit(0).cast("bigint"))).alias("clan_max"),
         F.coalesce(F.sum("win_delta"), F.lit(0.0)).alias("_win_delta"),
-    ]
-    if with_players:
-        aggs.append(F.array_sort(F.collect_list("player")).alias("player_ids"))
-    out = pairs.groupBy(*by, "deck").agg(*aggs)
+    )
     return out.select(
         *by,
         "deck", "victories", "games", "players", "clan_max",
         (F.col("_win_delta") / F.col("games")).alias("strength"),
         F.when(F.col("victories") > 0, F.col("_win_delta") / F.col("victories")).alias("strength_per_win"),
-        *(["player_ids"] if with_players else []),
     )
 
 
 def deck_stats_from_participations(parts: DataFrame, by: Sequence[str] = (),
-                                   with_players: bool = False,
                                    with_strength_per_win: bool = False) -> DataFrame:
-    out = _totals(_per_player(parts, by), by, with_players)
     cols = [*by, *STATS_COLUMNS]
     if with_strength_per_win:
         cols.append("strength_per_win")
-    if with_players:
-        cols.append("player_ids")
-    return out.select(*cols)
+    return _totals(_per_player(parts, by), by).select(*cols)
 
 
-def deck_stats(matches: DataFrame, with_players: bool = False) -> DataFrame:
+def deck_stats(matches: DataFrame) -> DataFrame:
     """All-time statistics per deck from clean match records."""
-    return deck_stats_from_participations(deck_participations(matches, keep=()),
-                                          with_players=with_players)
+    return deck_stats_from_participations(deck_participations(matches, keep=()))
 
 
 def player_uses(matches: DataFrame) -> DataFrame:
@@ -84,7 +75,7 @@ def player_uses(matches: DataFrame) -> DataFrame:
 
 def stats_of_player_uses(uses: DataFrame) -> DataFrame:
     """All-time statistics per deck from the rows of ``player_uses``."""
-    return _totals(uses, (), False).select(*STATS_COLUMNS)
+    return _totals(uses, ()).select(*STATS_COLUMNS)
 
 
 def deck_games(parts: DataFrame) -> DataFrame:
@@ -162,17 +153,24 @@ def with_periods(parts: DataFrame, granularities: Sequence[str] = GRANULARITIES)
     return keyed.select(*[c for c in parts.columns], F.inline("_periods"))
 
 
-def deck_stats_by_period(matches: DataFrame, granularities: Sequence[str] = GRANULARITIES,
-                         with_players: bool = False) -> DataFrame:
+def deck_stats_by_period(matches: DataFrame, granularities: Sequence[str] = GRANULARITIES) -> DataFrame:
     """Statistics per (granularity, period, deck) from one scan of the matches.
 
     Periods are independent: distinct players are counted within the period,
     never summed from finer periods (weeks straddle months anyway).
     """
     parts = with_periods(deck_participations(matches, keep=("date",)), granularities)
-    return deck_stats_from_participations(parts, by=("granularity", "period"),
-                                          with_players=with_players,
-                                          with_strength_per_win=True)
+    return deck_stats_from_participations(parts, by=("granularity", "period"), with_strength_per_win=True)
+
+
+def period_player_uses(matches: DataFrame) -> DataFrame:
+    """The rows of ``player_uses`` per granularity and period."""
+    return _per_player(with_periods(deck_participations(matches, keep=("date",))), ("granularity", "period"))
+
+
+def period_stats_of_player_uses(uses: DataFrame) -> DataFrame:
+    """What ``deck_stats_by_period`` gives, from the rows of ``period_player_uses``."""
+    return _totals(uses, ("granularity", "period"))
 
 
 def deck_stats_in(matches: DataFrame, granularity: str) -> DataFrame:
@@ -183,39 +181,26 @@ def deck_stats_in(matches: DataFrame, granularity: str) -> DataFrame:
 
 # -- merging stored statistics ----------------------------------------------
 
-def merge_deck_stats(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Fold two statistics tables with player sets into one, exactly.
+def merge_deck_stats(old: DataFrame, old_players: DataFrame, new: DataFrame, new_players: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fold two statistics tables into one, exactly; the players of each are rows of (deck, player), and so is their union.
 
-    Counts add, the player set is the sorted distinct union (so ``players`` is
-    its size, not a sum), ``clan_max`` is the greater, and ``strength`` is the
-    games-weighted mean, which equals all winning gaps over all games.
+    Counts add, ``players`` counts the rows of the union, ``clan_max`` is the greater,
+    and ``strength`` is the games-weighted mean, which equals all winning gaps over all
+    games. A deck in only one of the tables keeps its values.
     """
-    a = old.select(*[F.col(c).alias(f"a_{c}") for c in old.columns])
-    b = new.select(*[F.col(c).alias(f"b_{c}") for c in new.columns])
-    joined = a.join(b, F.col("a_deck") == F.col("b_deck"), "full_outer")
-    ga = F.coalesce(F.col("a_games"), F.lit(0))
-    gb = F.coalesce(F.col("b_games"), F.lit(0))
-    sa = F.coalesce(F.col("a_strength") * F.col("a_games"), F.lit(0.0))
-    sb = F.coalesce(F.col("b_strength") * F.col("b_games"), F.lit(0.0))
-    counts = joined.select(
-        F.coalesce("a_deck", "b_deck").alias("deck"),
-        (F.coalesce(F.col("a_victories"), F.lit(0)) + F.coalesce(F.col("b_victories"), F.lit(0))).alias("victories"),
-        (ga + gb).alias("games"),
-        F.greatest(F.coalesce(F.col("a_clan_max"), F.lit(0)), F.coalesce(F.col("b_clan_max"), F.lit(0))).alias("clan_max"),
-        F.when(F.col("a_deck").isNull(), F.col("b_strength"))
-        .when(F.col("b_deck").isNull(), F.col("a_strength"))
-        .otherwise((sa + sb) / (ga + gb)).alias("strength"),
-    )
-    players = (
-        old.select("deck", F.explode("player_ids").alias("player"))
-        .unionByName(new.select("deck", F.explode("player_ids").alias("player")))
-        .distinct()
-        .groupBy("deck")
-        .agg(F.array_sort(F.collect_list("player")).alias("player_ids"))
-    )
-    return counts.join(players, "deck", "left").select(
-        "deck", "victories", "games",
-        F.coalesce(F.size("player_ids"), F.lit(0)).cast("bigint").alias("players"),
-        "clan_max", "strength",
-        F.coalesce(F.col("player_ids"), F.array().cast("array<string>")).alias("player_ids"),
-    )
+    players = old_players.select("deck", "player").union(new_players.select("deck", "player")).distinct()
+    gaps = (F.col("strength") * F.col("games")).alias("gaps")
+    both = old.select(*STATS_COLUMNS, gaps).union(new.select(*STATS_COLUMNS, gaps))
+    merged = both.groupBy("deck").agg(
+        F.sum("victories").alias("victories"), F.sum("games").alias("games"), F.max("clan_max").alias("clan_max"),
+        F.when(F.count("*") == 1, F.first("strength")).otherwise(F.sum("gaps") / F.sum("games")).alias("strength"))
+    counts = players.groupBy("deck").agg(F.count("*").alias("players"))
+    return merged.join(counts, "deck", "left").fillna(0, ["players"]).select(*STATS_COLUMNS), players
+
+
+def with_player_ids(stats: DataFrame, players: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``stats`` with each row's players as one sorted array, for readers that need it so; nothing is stored that way."""
+    keys = [*by, "deck"]
+    ids = players.groupBy(*keys).agg(F.array_sort(F.collect_list("player")).alias("player_ids"))
+    same = [F.col(f"s.{k}").eqNullSafe(F.col(f"p.{k}")) for k in keys]
+    return stats.alias("s").join(ids.alias("p"), same, "left").select("s.*", F.coalesce("player_ids", F.array().cast("array<string>")).alias("player_ids"))

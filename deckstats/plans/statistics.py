@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from deckstats.operators import stats as S
 from deckstats.operators.matches import archive_as_matches, deck_participations
 from deckstats.plans.cleaning import (merge_lines_into_matches, stored_clean_matches, table)
-from deckstats.schemas import (PERIOD_STATS_SCHEMA, STATS_COLUMNS, STATS_WITH_PLAYERS_SCHEMA)
+from deckstats.schemas import PERIOD_PLAYERS_SCHEMA, PERIOD_STATS_SCHEMA, STATS_COLUMNS
 from deckstats.sources.lines import read_archive, read_battle_lines, read_season_stats
 from deckstats.sources.store import path_exists, read_matches, read_table, replace_table, write_matches, write_new_table
 from deckstats.sources.workspace import new_table_path
@@ -29,13 +29,6 @@ def archive_participations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deck_participations(archive_matches(spark, tables_dir), keep=("date",))
 
 
-def store_deck_stats(stats: DataFrame, path: str) -> DataFrame:
-    """Write statistics with player sets as a new table and read it back."""
-    spark = stats.sparkSession
-    write_new_table(stats.select(*STATS_WITH_PLAYERS_SCHEMA.fieldNames()), path)
-    return read_table(spark, path, STATS_WITH_PLAYERS_SCHEMA)
-
-
 def deck_stats_job(matches: DataFrame, path: str) -> DataFrame:
     """The statistics job: per-deck statistics at ``path``, and each deck's players as sorted rows beside them."""
     spark = matches.sparkSession
@@ -46,6 +39,20 @@ def deck_stats_job(matches: DataFrame, path: str) -> DataFrame:
     return read_table(spark, path)
 
 
+def merge_into_stats_store(matches: DataFrame, path: str) -> DataFrame:
+    """Merge new matches into the statistics at ``path``, as ``deck_stats_job`` left them; returns the new version.
+
+    The statistics come last, so a merge that was stopped can run again.
+    """
+    spark = matches.sparkSession
+    uses = read_table(spark, write_new_table(S.player_uses(matches), new_table_path(spark, "player-uses")))
+    stats, players = S.merge_deck_stats(read_table(spark, path), read_table(spark, f"{path}._players"), S.stats_of_player_uses(uses), uses)
+    stats = read_table(spark, write_new_table(stats, new_table_path(spark, "merged-stats")))  # both are made from the old version
+    replace_table(players, f"{path}._players")
+    replace_table(stats, path)
+    return read_table(spark, path)
+
+
 def archive_deck_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = deck_stats_job(archive_matches(spark, tables_dir), new_table_path(spark, "deck-stats"))
     return stored.select(*STATS_COLUMNS)
@@ -111,16 +118,11 @@ def deck_stats_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.deck_stats_in(archive_matches(spark, tables_dir), "month")
 
 
-def store_period_stats(stats: DataFrame, path: str, with_players: bool = False) -> DataFrame:
+def store_period_stats(stats: DataFrame, path: str) -> DataFrame:
     """Write period statistics partitioned by granularity; read back with the schema."""
-    schema = PERIOD_STATS_SCHEMA
-    if with_players:
-        from pyspark.sql import types as T
-        schema = T.StructType(PERIOD_STATS_SCHEMA.fields
-                              + [T.StructField("player_ids", T.ArrayType(T.StringType()))])
-    cols = schema.fieldNames()
+    cols = PERIOD_STATS_SCHEMA.fieldNames()
     write_new_table(stats.select(*cols), path, partition_by=("granularity",))
-    return read_table(stats.sparkSession, path, schema).select(*cols)
+    return read_table(stats.sparkSession, path, PERIOD_STATS_SCHEMA).select(*cols)
 
 
 def archive_deck_stats_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,21 +136,27 @@ def deck_stats_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_deck_stats_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Period statistics with player sets, stored partitioned and read back unchanged."""
-    stats = S.deck_stats_by_period(archive_matches(spark, tables_dir), with_players=True)
-    stored = store_period_stats(stats, new_table_path(spark, "period-stats-players"),
-                                with_players=True)
-    return stored.drop("strength_per_win")
+    """Period statistics and their players, stored partitioned and read back unchanged.
+
+    Players are stored as rows; the arrays are put together for the reader.
+    """
+    path = new_table_path(spark, "period-stats")
+    players = write_new_table(S.period_player_uses(archive_matches(spark, tables_dir)), f"{path}._players", partition_by=("granularity",))
+    uses = read_table(spark, players, PERIOD_PLAYERS_SCHEMA)
+    stored = store_period_stats(S.period_stats_of_player_uses(uses), path)
+    return S.with_player_ids(stored.drop("strength_per_win"), uses, ("granularity", "period"))
 
 
 # -- merging -------------------------------------------------------------------
 
 def merge_deck_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fold the archive's statistics into the stored season statistics; store the new version."""
-    old = season_stats(spark, tables_dir)
-    new = S.deck_stats(archive_matches(spark, tables_dir), with_players=True)
-    merged = S.merge_deck_stats(old, new)
-    return store_deck_stats(merged, new_table_path(spark, "season-stats"))
+    """Fold the archive's statistics into the season statistics, as the new version of a store that began with them."""
+    season = season_stats(spark, tables_dir)
+    path = new_table_path(spark, "season-stats")
+    write_new_table(season.select("deck", F.explode("player_ids").alias("player")), f"{path}._players")
+    write_new_table(season.select(*STATS_COLUMNS), path)
+    merged = merge_into_stats_store(archive_matches(spark, tables_dir), path)
+    return S.with_player_ids(merged, read_table(spark, f"{path}._players"))
 
 
 def combined_deck_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,17 +78,32 @@ STATS_SCHEMA = T.StructType(
     ]
 )
 
+PERIOD_STATS_SCHEMA = T.StructType(
+    [
+        T.StructField("granularity", T.StringType()),
+        T.StructField("period", T.DateType()),
+    ]
+    + STATS_SCHEMA.fields
+    + [T.StructField("strength_per_win", T.DoubleType())]
+)
+
+# Season statistics as earlier runs stored them, players in one array per deck.
 STATS_WITH_PLAYERS_SCHEMA = T.StructType(
     STATS_SCHEMA.fields + [T.StructField("player_ids", T.ArrayType(T.StringType()))]
 )
 
-PERIOD_STATS_SCHEMA = T.StructType(
+# What each player did with each deck in a period: the rows that the period's statistics add up.
+PERIOD_PLAYERS_SCHEMA = T.StructType(
     [
         T.StructField("granularity", T.StringType()),
         T.StructField("period", T.DateType()),
+        T.StructField("deck", T.StringType()),
+        T.StructField("player", T.StringType()),
+        T.StructField("games", T.LongType()),
+        T.StructField("victories", T.LongType()),
+        T.StructField("win_clan", T.LongType()),
+        T.StructField("win_delta", T.DoubleType()),
     ]
-    + STATS_SCHEMA.fields
-    + [T.StructField("strength_per_win", T.DoubleType())]
 )
 
 CELL_SCHEMA = T.StructType(

@@ -11,6 +11,7 @@ from deckstats.operators import ranking as R
 from deckstats.operators import stats as S
 from deckstats.operators.matches import deck_participations, match_outcomes
 from deckstats.plans import cleaning, statistics
+from deckstats.sources import store
 
 MATCH = ("line_id bigint, date string, player1 struct<id:string,deck:struct<cards:string,strength:double>,"
          "clan_trophies:bigint>, player2 struct<id:string,deck:struct<cards:string,strength:double>,"
@@ -52,7 +53,7 @@ def test_period_statistics(f3):
 
 
 def test_player_sets_and_outcomes(f3):
-    sets = {r.deck: r.player_ids for r in S.deck_stats(f3, with_players=True).collect()}
+    sets = {r.deck: r.player_ids for r in S.deck_player_set(deck_participations(f3)).collect()}
     assert sets == {"X": ["a", "d"], "Y": ["b", "c"], "Z": ["e"]}
     draw = [r for r in match_outcomes(f3).collect() if r.line_id == 2][0]
     assert draw.winner_id == "c" and draw.is_draw
@@ -90,11 +91,26 @@ def test_unknown_criterion_is_refused(spark):
 
 def test_merge_with_empty_changes_nothing(spark, data_dir):
     old = statistics.season_stats(spark, f"{data_dir}/sf0.001")
-    empty = old.limit(0)
-    merged = S.merge_deck_stats(old, empty)
+    players = old.selectExpr("deck", "explode(player_ids) AS player")
+    merged = S.with_player_ids(*S.merge_deck_stats(old, players, old.limit(0), players.limit(0)))
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, old.collect()))
 
 
+def test_merging_matches_in_parts_equals_one_run(spark, data_dir, scratch):
+    """Three parts merged one after the other, the last one after a stop between the two tables of the store."""
+    matches = statistics.archive_matches(spark, f"{data_dir}/sf0.001")
+    part = lambda k: matches.where(f"pmod(xxhash64(date), 3) = {k}")
+    statistics.deck_stats_job(part(0), f"{scratch}/stats")
+    statistics.merge_into_stats_store(part(1), f"{scratch}/stats")
+    late = spark.read.parquet(f"{scratch}/stats._players").select("deck", "player").union(S.player_uses(part(2)).select("deck", "player")).distinct()
+    store.replace_table(late, f"{scratch}/stats._players")
+    merged = {r.deck: r for r in statistics.merge_into_stats_store(part(2), f"{scratch}/stats").collect()}
+    whole = {r.deck: r for r in S.deck_stats(matches).collect()}
+    assert merged.keys() == whole.keys()
+    for deck, r in whole.items():
+        assert merged[deck][:5] == r[:5] and merged[deck].strength == pytest.approx(r.strength, abs=1e-9)
+
+
 def test_battle_deck_stats_equal_the_model(spark, data_dir):
     path = f"{data_dir}/sf0.01"
     lines = pq.read_table(f"{path}/battle_lines.parquet").to_pylist()
