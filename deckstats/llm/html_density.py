@@ -186,10 +186,11 @@ def _article(nodes: list[Node]) -> Node:
         path.append(path[-1].parent)
     threshold = min(x.density for x in path)
     best = max([nodes[0], *(x for x in kept if x.density >= threshold)], key=lambda x: x.total)
-    # an article in several sections: the whole article, not its longest section
+    # an article in several sections: the whole article, not its longest section; a menu or column of links is no section
+    section = lambda x: x.chars > 0 and 2 * x.links < x.chars and x.density >= threshold
     chosen, node = best, best
     while node.parent:
-        if node.tag in ARTICLE or node.parent.parent and sum(x.tag == node.tag and x.chars > 0 for x in node.parent.children()) > 1:
+        if node.tag in ARTICLE or node.parent.parent and any(x is not node and x.tag == node.tag and section(x) for x in node.parent.children()):
             chosen = node if node.tag in ARTICLE else node.parent
         node = node.parent
     return chosen

@@ -93,6 +93,10 @@ def write_archives(pages: DataFrame, path: str) -> str:
     return path
 
 
+#: Compressed bytes that are inflated at a time.
+FED = 1 << 14
+
+
 def _parse(data: bytes, at: int) -> tuple[dict, int] | None:
     """The record that starts at ``at`` and where it ends, or None if a check fails."""
     version = VERSION.match(data, at)
@@ -126,12 +130,14 @@ def _parse(data: bytes, at: int) -> tuple[dict, int] | None:
 
 def _member(data: bytes, at: int) -> tuple[bytes, int] | None:
     """The content of the gzip member that starts at ``at`` and where it ends, or None if it is damaged."""
-    inflate = zlib.decompressobj(31)
+    inflate, rest, content = zlib.decompressobj(31), memoryview(data), []
     try:
-        content = inflate.decompress(data[at:])
+        while at < len(data) and not inflate.eof:
+            content.append(inflate.decompress(rest[at:at + FED]))
+            at = min(at + FED, len(data))
     except zlib.error:
         return None
-    return (content, len(data) - len(inflate.unused_data)) if inflate.eof else None
+    return (b"".join(content), at - len(inflate.unused_data)) if inflate.eof else None
 
 
 def salvage(data: bytes) -> Iterator[tuple[dict | None, int, int]]:

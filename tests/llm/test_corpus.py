@@ -178,6 +178,23 @@ def test_wrappers_of_the_article_stay():
         assert html_density.extract(f"<body><div class='menu'><a href=/>Home</a></div>{page}</body>") == text, page
 
 
+def test_columns_of_links_are_no_part_of_the_article():
+    article = "<h1>Title</h1>" + "<p>One, two and three are words of a long article that goes on.</p>" * 4
+    text = html_density.extract(f"<body>{article}</body>")
+    links = "".join(f"<li><a href=/{i}>Link number {i}</a></li>" for i in range(8))
+    for page in (f"<div class='row'><div>{article}</div><div><h3>More</h3><ul>{links}</ul></div></div>",
+                 f"<div class='page'><div class='left-col'><ul>{links}</ul></div><div class='mid'>{article}</div></div>",
+                 f"<table><tr><td>{links}</td><td>{article}</td></tr></table>"):
+        assert html_density.extract(f"<body>{page}</body>") == text, page
+    assert html_density.extract(f"<body><div><div>{article}</div><div>{article}</div></div></body>") == f"{text}\n{text}"
+
+
+def test_large_members_are_inflated_in_parts():
+    payload = np.random.default_rng(5).bytes(5 * warc.FED)
+    member = gzip.compress(b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(payload), payload))
+    assert [(found and found["payload"], at) for found, at, _ in warc.salvage(member * 3)] == [(payload, k * len(member)) for k in range(3)]
+
+
 def test_byte_bpe_round_trip_and_reference():
     import tiktoken
 
