@@ -1,16 +1,17 @@
 """Near-duplicate groups by an LSH forest over word shingles.
 
-Documents with the same set of shingles are one class from the start. Each class
-has several labels, sequences of minhashes, one per tree of the forest. In a tree
-sorted by label, the classes whose labels begin alike form a region. Every class
-is compared with the hub of each of its regions, the class that shares the most
-regions of the forest: the text that others were copied from. Classes that are
+Documents with the same set of shingles are one class from the start. The minhashes
+of a class are read in several orders, each begun at another place, and the classes
+are sorted by each of them. Classes that agree in the first ``DEPTH`` minhashes of an
+order form a region. Each class is compared with its nearest neighbour, the one with
+which it has the longest common prefix in any order. Classes of a region that are
 still apart after that are compared with each other.
 
-Regions that hold too many pairs for that are crowded: their classes are dealt
-out anew in a deeper forest, where labels must agree twice as far, and so on until
-no region is crowded. A deeper forest has more trees, so that at every depth a
-pair at the limit of similarity is overlooked with a chance of ``MISSED`` at most.
+Regions that hold too many pairs for that are crowded and go deeper, each for itself.
+Its classes are described by their differences from the region's core, the shingles
+that most of its texts have, and divided into smaller regions of classes that share
+a difference. ``differences`` says why this loses no link. Smaller regions that are
+crowded are divided again.
 
 Every candidate pair is confirmed on the full shingle sets. Groups are the
 connected components of the confirmed links.
@@ -30,17 +31,19 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deckstats.llm.tables import read, row_key, stored, with_key
 
-#: Minhashes that labels must share at their beginning in the first forest.
+#: Minhashes that two orders must share at their beginning for a region.
 DEPTH = 3
-#: Chance that a pair at the limit of similarity shares no region of a forest, at most.
+#: Chance that a pair at the limit of similarity shares no region, at most.
 MISSED = 1e-4
 #: A region is crowded if it holds more pairs of classes from different groups than this per class.
-CROWDED = 8
+CROWDED = 4
+#: Texts of a region that say by majority what its core is. Any core gives the same links; a good one gives few candidates.
+VOTERS = 15
 _random = np.random.default_rng(11)
 FACTORS = _random.integers(1, 2**63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -64,35 +67,28 @@ def multipliers(n: int) -> np.ndarray:
     return np.random.default_rng(12).integers(1, 2**63, (n, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def regions(found: np.ndarray, depth: int, percent: int) -> list[int]:
-    """The region of a shingle set in each tree of a forest of this depth."""
-    trees = math.ceil(math.log(MISSED) / math.log1p(-(percent / 100) ** depth)) if percent < 100 else 1
-    lowest = [(multipliers(trees * depth) * found[k:k + 512]).min(axis=1) for k in range(0, len(found), 512)]
-    return [xxhash.xxh3_64_intdigest(x.tobytes()) - 2**63 for x in np.min(lowest, axis=0).reshape(trees, depth)]
+def labels(found: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(regions, tails) of a shingle set: the first ``DEPTH`` minhashes of each order as one number, and a byte of each of the next eight."""
+    orders = math.ceil(math.log(MISSED) / math.log1p(-(percent / 100) ** DEPTH)) if percent < 100 else 1
+    lowest = np.min([(multipliers(orders * DEPTH) * found[k:k + 512]).min(axis=1) for k in range(0, len(found), 512)], axis=0)
+    begins = lowest.reshape(orders, DEPTH)
+    regions = np.array([xxhash.xxh3_64_intdigest(x.tobytes(), seed=k) for k, x in enumerate(begins)], np.uint64).view(np.int64)
+    following = (np.arange(orders)[:, None] * DEPTH + DEPTH + np.arange(8)) % len(lowest)
+    return regions, lowest.astype(np.uint8)[following].view(">i8").ravel().astype(np.int64)
 
 
 def describe(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per row: key, doc_id, n_shingles, ``members`` (a digest of the set) and its regions in the first forest."""
+    """Per row: key, doc_id, n_shingles, ``members`` (a digest of the set) and its labels."""
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = (shingles(text, width) for text in batch["text"])
-            rows = [(len(x), xxhash.xxh3_128_digest(x.tobytes()), regions(x, DEPTH, percent)) if len(x) else (0, None, None) for x in sets]
-            out = pd.DataFrame(rows, columns=["n_shingles", "members", "regions"])
+            rows = [(len(x), xxhash.xxh3_128_digest(x.tobytes()), *labels(x, percent)) if len(x) else (0, None, None, None) for x in sets]
+            out = pd.DataFrame(rows, columns=["n_shingles", "members", "regions", "tails"])
             yield pd.concat([batch[["doc_id", "key"]].astype({"doc_id": "Int64"}), out], axis=1)
 
     return docs.select("doc_id", "text", row_key("doc_id", "text").alias("key")).mapInPandas(
-        described, "doc_id bigint, key bigint, n_shingles bigint, members binary, regions array<bigint>")
-
-
-def describe_deeper(texts: DataFrame, width: int, percent: int, depth: int) -> DataFrame:
-    """(node, regions) in a forest of this depth."""
-
-    def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"node": batch["node"], "regions": [regions(shingles(x, width), depth, percent) for x in batch["text"]]})
-
-    return texts.mapInPandas(described, "node bigint, regions array<bigint>")
+        described, "doc_id bigint, key bigint, n_shingles bigint, members binary, regions array<bigint>, tails array<bigint>")
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -132,70 +128,154 @@ def components(links: DataFrame) -> DataFrame:
             return names
 
 
-def forest(classes: DataFrame) -> DataFrame:
-    """(node, tree, region, size) of the classes that share a region with another class."""
-    trees = classes.select("node", F.posexplode("regions").alias("tree", "region"))
-    shared = trees.groupBy("tree", "region").agg(F.count("*").alias("size")).where("size > 1")
-    return stored(trees.join(shared, ["tree", "region"]), "forest")
+def shared_regions(rows: DataFrame) -> DataFrame:
+    """The rows (region, node, ...) of regions that several classes share, with the region's size."""
+    sizes = rows.groupBy("region").agg(F.count("*").alias("size")).where("size > 1")
+    return stored(rows.join(sizes, "region"), "regions")
+
 
+def nearest_neighbours(trees: DataFrame) -> DataFrame:
+    """Each class with its neighbour of the longest common prefix, over all orders.
 
-def pairs_with_hubs(trees: DataFrame) -> DataFrame:
-    """Each class with the hub of each of its regions."""
-    central = trees.groupBy("node").agg(F.sum("size").alias("shared"))
-    hubs = trees.join(central, "node").groupBy("tree", "region").agg(F.max(F.struct("shared", "node")).alias("hub"))
-    hub = F.col("hub.node")
-    return (trees.join(hubs, ["tree", "region"]).select(F.least("node", hub).alias("a"), F.greatest("node", hub).alias("b"))
-            .where("a < b").distinct())
+    Neighbours that fall into different tasks are passed over; they still share their region.
+    """
+
+    def adjacent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = np.zeros((3, 0), np.int64)
+        for batch in batches:
+            rows = np.c_[last, batch[["region", "tail", "node"]].to_numpy().T]
+            region, tail, node = rows
+            same = region[1:] == region[:-1]
+            distance = (tail[1:] ^ tail[:-1]).view(np.uint64) >> np.uint64(1)  # the smaller, the longer the common prefix
+            yield pd.DataFrame({"a": node[:-1][same], "b": node[1:][same], "distance": distance[same].astype(np.int64)})
+            last = rows[:, -1:]
+
+    ordered = trees.select("region", "tail", "node").repartitionByRange("region", "tail", "node").sortWithinPartitions("region", "tail", "node")
+    pairs = ordered.mapInPandas(adjacent, "a bigint, b bigint, distance bigint")
+    both = pairs.union(pairs.select("b", "a", "distance"))
+    nearest = both.groupBy("a").agg(F.min(F.struct("distance", "b")).alias("nearest")).select("a", F.col("nearest.b").alias("b"))
+    return nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def still_apart(trees: DataFrame, names: DataFrame) -> DataFrame:
     """The classes in regions of several groups, with their group, the region's largest group and whether it is crowded."""
-    named = trees.join(names, "node", "left").select("tree", "region", "node", F.coalesce("component", "node").alias("component"))
+    named = trees.join(names, "node", "left").select("region", "node", F.coalesce("component", "node").alias("component"))
     regions = (
-        named.groupBy("tree", "region", "component").agg(F.count("*").alias("n")).groupBy("tree", "region")
-        .agg(F.sum("n").alias("size"), F.sum(F.col("n") * F.col("n")).alias("squares"), F.max(F.struct("n", "component")).alias("most"))
-        .where("most.n < size")
-        .select("tree", "region", F.col("most.component").alias("largest"), (F.expr("size * size - squares") > 2 * CROWDED * F.col("size")).alias("crowded"))
+        named.groupBy("region", "component").agg(F.count("*").alias("many")).groupBy("region")
+        .agg(F.sum("many").alias("size"), F.sum(F.col("many") * F.col("many")).alias("squares"),
+             F.max(F.struct("many", "component")).alias("most"))
+        .where("most.many < size")
+        .select("region", "size", F.col("most.component").alias("largest"),
+                (F.expr("size * size - squares") > 2 * CROWDED * F.col("size")).alias("crowded"))
     )
-    return named.join(regions, ["tree", "region"])
+    return named.join(regions, "region")
 
 
 def pairs_apart(apart: DataFrame) -> DataFrame:
     """All pairs of different groups within the regions of ``apart``. One of a pair is outside the region's largest group."""
-    one = apart.where("component <> largest").select("tree", "region", F.col("node").alias("a"), F.col("component").alias("group_a"))
-    other = apart.select("tree", "region", F.col("node").alias("b"), F.col("component").alias("group_b"), "largest")
-    return (one.join(other, ["tree", "region"]).where("group_a <> group_b AND (group_b = largest OR a < b)")
+    one = apart.where("component <> largest").select("region", F.col("node").alias("a"), F.col("component").alias("group_a"))
+    other = apart.select("region", F.col("node").alias("b"), F.col("component").alias("group_b"), "largest")
+    return (one.join(other, "region").where("group_a <> group_b AND (group_b = largest OR a < b)")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
+def overlapping(crowded: DataFrame) -> DataFrame:
+    """(region, node) with those regions taken together whose most shared class is the same."""
+    central = crowded.groupBy("node").agg(F.sum("size").alias("shared"))
+    names = crowded.join(central, "node").groupBy("region").agg(F.max(F.struct("shared", "node")).alias("most"))
+    return crowded.join(names, "region").select(F.col("most.node").alias("region"), "node").distinct()
+
+
+def cores(rows: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """(region, core): the shingles that most of ``VOTERS`` texts of a region have."""
+    turn = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("node"), "node"))
+    voters = rows.withColumn("turn", turn).where(F.col("turn") <= VOTERS).join(texts, "node").groupBy("region").agg(F.collect_list("text").alias("texts"))
+
+    def voted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for several in batch["texts"]:
+                values, times = np.unique(np.concatenate([shingles(x, width) for x in several]), return_counts=True)
+                found.append(values[2 * times > len(several)].view(np.int64))
+            yield pd.DataFrame({"region": batch["region"], "core": found})
+
+    return voters.mapInPandas(voted, "region bigint, core array<bigint>")
+
+
+def differences(rows: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """(region, node, excess, many, shingles, closest) for the classes of crowded regions.
+
+    Let D(x) be the shingles that are in x or in the core, but not in both. Sets are
+    linked if |x ^ y| <= c (|x| + |y|), where c = (100 - percent) / (100 + percent), and
+    |x ^ y| = |D(x)| + |D(y)| - 2 |D(x) & D(y)|. With e(x) = |D(x)| - c |x|, linked sets
+    therefore share (e(x) + e(y)) / 2 differences or more. If they share none, both are
+    linked with the set k of the smallest e, the closest: |x ^ k| <= |D(x)| + |D(k)|
+    <= c (|x| + |k|). So it is enough to compare all with the closest, and those that
+    have a common difference with each other. Of its differences in a fixed order, a
+    set needs only so many that those left out are fewer than it must share.
+
+    ``excess`` is (100 + percent) e(x), ``many`` is |D(x)|. Shingles outside the core come first, since few sets share them.
+    """
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for text, core in zip(batch["text"], batch["core"]):
+                x, core = shingles(text, width), np.asarray(core, np.int64).view(np.uint64)
+                found = np.r_[np.setdiff1d(x, core, assume_unique=True), np.setdiff1d(core, x, assume_unique=True)]
+                excess = (100 + percent) * len(found) - (100 - percent) * len(x)
+                # |D(x) & D(y)| >= |D(x)| - |x ^ y|, and no linked set is larger than 100 / percent of x
+                alone = -(-(excess - (100 - percent) * (100 * len(x) // percent)) // (100 + percent))
+                needed = len(found) + 1 - max(alone, 1)
+                out.append((excess, len(found), found[:max(needed, 0)].view(np.int64)))
+            yield pd.concat([batch[["region", "node"]], pd.DataFrame(out, columns=["excess", "many", "shingles"])], axis=1)
+
+    described = stored(rows.join(texts, "node").join(cores(rows, texts, width), "region").mapInPandas(
+        compared, "region bigint, node bigint, excess bigint, many bigint, shingles array<bigint>"), "differences")
+    return described.join(described.groupBy("region").agg(F.min(F.struct("excess", "node")).alias("closest")), "region")
+
+
+def divided(described: DataFrame, percent: int) -> DataFrame:
+    """The smaller regions of classes with a common difference; each set of classes once."""
+    must_share = F.greatest(F.ceil((F.col("excess") + F.col("closest.excess")) / (2 * (100 + percent))), F.lit(1))
+    needed = F.greatest(F.col("many") + 1 - must_share, F.lit(0)).cast("int")
+    parts = described.select("region", "node", F.explode(F.slice("shingles", F.lit(1), needed)).alias("shingle")).select(
+        F.xxhash64("region", "shingle").alias("region"), "node")
+    regions = (parts.groupBy("region").agg(F.count("*").alias("size"), F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("nodes"))
+               .where("size > 1").groupBy("size", "nodes").agg(F.min("region").alias("region")))
+    return stored(parts.join(regions.select("region", "size"), "region"), "regions")
+
+
 def find_links(classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """(node, component) of the classes (node, regions) that are linked with another."""
-    links, depth = None, DEPTH
+    """(node, component) of the classes (node, regions, tails) that are linked with another."""
+    label = F.explode(F.arrays_zip("regions", "tails")).alias("label")
+    trees = shared_regions(classes.select("node", label).select("node", F.col("label.regions").alias("region"), F.col("label.tails").alias("tail")))
+    links = stored(confirm(nearest_neighbours(trees), texts, width, percent), "links")
+    names = components(links)
+    together = overlapping
     while True:
-        trees = forest(classes)
-        found = stored(confirm(pairs_with_hubs(trees), texts, width, percent), "links")
-        links = links.union(found) if links else found
-        names = components(links)
         apart = stored(still_apart(trees, names), "apart")
-        more = stored(confirm(pairs_apart(apart.where("NOT crowded")), texts, width, percent), "links")
-        if not more.isEmpty():
-            links = links.union(more)
-            names = components(links)
-        crowded = apart.where("crowded").select("node").distinct()
+        crowded = apart.where("crowded")
+        pairs = pairs_apart(apart.where("NOT crowded"))
         if crowded.isEmpty():
-            return names
-        depth *= 2
-        classes = stored(describe_deeper(texts.join(crowded, "node", "left_semi"), width, percent, depth), "deeper-labels")
+            more = stored(confirm(pairs, texts, width, percent), "links")
+            return names if more.isEmpty() else components(links.union(more))
+        described = differences(together(crowded), texts, width, percent)
+        closest = described.select(F.least("node", "closest.node").alias("a"), F.greatest("node", "closest.node").alias("b")).where("a < b")
+        links = links.union(stored(confirm(pairs.union(closest).distinct(), texts, width, percent), "links"))
+        names = components(links)
+        trees = divided(described, percent)
+        together = lambda rows: rows.select("region", "node")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """key, doc_id, n_shingles, component_id and kept per row; linked are sets with ``percent`` % of their union in common."""
     described = stored(describe(docs, width, percent), "shingle-labels")
     classes = stored(described.where("members IS NOT NULL").groupBy("members").agg(
-        F.min("key").alias("node"), F.min("doc_id").alias("first_id"), F.any_value("regions").alias("regions")), "classes")
+        F.min("key").alias("node"), F.min("doc_id").alias("first_id"), F.min(F.struct("regions", "tails")).alias("labels")), "classes")
     texts = (docs.select(row_key("doc_id", "text").alias("node"), "text").join(classes.select("node"), "node", "left_semi")
              .groupBy("node").agg(F.min("text").alias("text")))
-    names = find_links(classes.select("node", "regions"), texts, width, percent)
+    names = find_links(classes.select("node", "labels.*"), texts, width, percent)
     named = classes.join(names, "node", "left").select("members", "first_id", F.coalesce("component", "node").alias("component"))
     groups = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return described.join(named.join(groups, "component").select("members", "component_id"), "members", "left").select(
