@@ -15,8 +15,9 @@ come first; repeated rows are stored each; an empty table gives an empty table.
 from __future__ import annotations
 
 import os
-import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -34,13 +35,13 @@ MARK = 1 << 20
 SHARD_IDS = 1 << 20
 #: A pair gets a symbol if a shard holds it this often.
 MIN_PAIRS = 16
-SHARDS = ("part int, shard int, start bigint, doc_ids array<bigint>, first_symbol int, rules binary, "
+SHARDS = ("part int, shard int, start bigint, n_ids bigint, doc_ids array<bigint>, first_symbol int, rules binary, "
           "lengths binary, ids binary, ends binary")
 
 
-def _frequent(ids: np.ndarray, separator: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(the pairs that occur ``MIN_PAIRS`` times or more, where they start, which pair it is there)."""
-    left, right = ids[:-1], ids[1:]
+def _frequent(ids: np.ndarray, places: np.ndarray, separator: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(the pairs that start at ``places`` ``MIN_PAIRS`` times or more, where they start, which pair it is there)."""
+    left, right = ids[places], ids[places + 1]
     keys = left << 32 | right
     bucket = (left * 0x9E3779B1 + right * 0x85EBCA6B) >> 8 & 0xFFFFF
     bucket[(left == separator) | (right == separator)] = 1 << 20
@@ -49,16 +50,21 @@ def _frequent(ids: np.ndarray, separator: int) -> tuple[np.ndarray, np.ndarray,
     at = np.flatnonzero(often[bucket])
     pairs, which, n = np.unique(keys[at], return_inverse=True, return_counts=True)
     enough = n[which] >= MIN_PAIRS
-    return pairs, at[enough], which[enough]
+    return pairs, places[at[enough]], which[enough]
 
 
 def compress(ids: np.ndarray, separator: int = MARK) -> tuple[np.ndarray, int, list[np.ndarray], np.ndarray]:
-    """(compressed ids, first new symbol, rules as pairs by round, expansion lengths)."""
+    """(compressed ids, first new symbol, rules as pairs by round, expansion lengths).
+
+    A round leaves no place of a frequent pair as it was, so each later round
+    counts only the pairs that hold a symbol of the round before.
+    """
     ids = ids.astype(np.int64)
     first = symbol = max(MARK, int(ids.max(initial=0))) + 1
     rules, lengths = [], np.ones(0, np.int64)
+    places = np.arange(max(len(ids) - 1, 0))
     while True:
-        pairs, chosen, which = _frequent(ids, separator)
+        pairs, chosen, which = _frequent(ids, places, separator)
         if not len(chosen):
             break
         # of pairs that overlap in a run, every second one is replaced
@@ -73,6 +79,8 @@ def compress(ids: np.ndarray, separator: int = MARK) -> tuple[np.ndarray, int, l
         rules.append(rule)
         ids[chosen] = symbol + name
         ids = np.delete(ids, chosen + 1)
+        new = ids >= symbol
+        places = np.flatnonzero(new[:-1] | new[1:])
         symbol += len(used)
     return ids, first, rules, lengths
 
@@ -100,23 +108,30 @@ def expand(ids: np.ndarray, first: int, rules: np.ndarray, lengths: np.ndarray)
 
 
 def _shard(part: int, number: int, start: int, docs: list, chunks: list[bytes]) -> tuple:
-    ids, first, rules, lengths = compress(np.frombuffer(b"".join(chunks), "<u4"))
+    whole = np.frombuffer(b"".join(chunks), "<u4")
+    ids, first, rules, lengths = compress(whole)
     packed = lambda x: np.asarray(x).astype("<u4").tobytes()
-    return (part, number, start, docs, first, packed(np.concatenate(rules) if rules else np.zeros((0, 2))),
+    return (part, number, start, len(whole), docs, first, packed(np.concatenate(rules) if rules else np.zeros((0, 2))),
             packed(lengths), packed(ids), packed(np.flatnonzero(ids == MARK) + 1))
 
 
+@lru_cache(1)
+def _encoder(vocabulary: str) -> PieceIds:
+    """One per Python worker, so that its tasks share the pieces that it remembers."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.encode_special_tokens = True
+    return PieceIds(lambda piece: array("I", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes())
+
+
 def write_shards(docs: DataFrame, tokenizer_file: str, shard_ids: int = SHARD_IDS) -> DataFrame:
     """Encode ``docs`` (doc_id, text) in ascending order of doc_id and store the shards; returns the stored table."""
     with open(tokenizer_file, encoding="utf-8") as f:
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())  # about two megabytes
 
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        tokenizer.encode_special_tokens = True
-        pieces = PieceIds(lambda x: np.array(tokenizer.encode(x, add_special_tokens=False).ids, "<u4").tobytes())
+        pieces = _encoder(vocabulary.value)
         end = np.array([MARK], "<u4").tobytes()
         part, number, start, size = TaskContext.get().partitionId(), 0, 0, 0
         names = [c.split()[0] for c in SHARDS.split(", ")]
@@ -187,7 +202,7 @@ def token_shards(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
     shards = write_shards(read(spark, tables_dir, "documents"), os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
     docs = read_documents(shards).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     # one row per part, so the table is as long as there were tasks
-    ends = docs.groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    ends = shards.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return (docs.join(F.broadcast(ends.select("part", before.alias("before"))), "part")
             .select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32"))

@@ -219,7 +219,7 @@ def test_grammar_round_trip():
 def test_grammar_goes_on_until_no_pair_is_frequent():
     ids = np.tile(np.random.default_rng(4).permutation(5000)[:1024], 40)
     packed, first, rules, lengths = repair.compress(ids)
-    assert len(packed) < 40 and not len(repair._frequent(packed, repair.MARK)[1])
+    assert len(packed) < 40 and not len(repair._frequent(packed, np.arange(len(packed) - 1), repair.MARK)[1])
     assert (repair.expand(packed, first, np.concatenate(rules), lengths) == ids).all()
 
 
