@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deckstats.functions.scoring import DEFAULT_K, MIN_GAMES
+from deckstats.functions.scoring import DEFAULT_K, MIN_GAMES, side1_wins
 
 #: The cards of a combination as four numbers of 64 bits, one bit per possible code.
 HELD = [f"held{k}" for k in range(4)]
@@ -72,3 +72,26 @@ def card_swaps(stats: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
                          F.col("games").alias("variant_games"), F.col("ratio").alias("variant_ratio"))
     return (own.join(other, "others").where("card_out <> card_in")
             .select("deck", "variant", "card_out", "card_in", "games", "ratio", "variant_games", "variant_ratio"))
+
+
+def card_counters(matches: DataFrame) -> DataFrame:
+    """Every card's results against every card on the other side, beside ``usual_ratio``, its share of wins overall.
+
+    Only side 1's view of each match is split into pairs of cards. Side 2's is the
+    same table with the cards exchanged, which has no more rows than there are pairs of codes.
+    """
+    side = lambda df, n: with_cards(df.withColumn("deck", F.col(f"player{n}.deck.cards"))).withColumnRenamed("cards", f"cards{n}")
+    seen = side(side(matches, 1), 2).select("cards1", "cards2", side1_wins(F.col("crown1"), F.col("crown2")).alias("won"))
+    totals = (F.sum("games").alias("games"), F.sum("victories").alias("victories"))
+
+    pairs = (seen.select("cards2", "won", F.explode("cards1").alias("card")).select("card", F.explode("cards2").alias("against"), "won")
+             .groupBy("card", "against").agg(F.count("*").alias("games"), F.count_if("won").alias("victories")))
+    exchanged = F.inline(F.array(
+        F.struct("card", "against", "games", "victories"),
+        F.struct(F.col("against").alias("card"), F.col("card").alias("against"), "games", (F.col("games") - F.col("victories")).alias("victories"))))
+    both = pairs.select(exchanged).groupBy("card", "against").agg(*totals)
+
+    held = F.inline(F.array(F.struct(F.col("cards1").alias("cards"), "won"), F.struct(F.col("cards2").alias("cards"), (~F.col("won")).alias("won"))))
+    usual = (seen.select(held).select(F.explode("cards").alias("card"), "won")
+             .groupBy("card").agg((F.count_if("won") / F.count("*")).alias("usual_ratio")))
+    return both.join(usual, "card").select("card", "against", "games", "victories", (F.col("victories") / F.col("games")).alias("ratio"), "usual_ratio")

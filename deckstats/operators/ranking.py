@@ -71,7 +71,7 @@ def top_decks_by_period(stats: DataFrame, criteria: Sequence[str] = CRITERIA,
     return ranked.select("criterion", *by, "rank", *STATS_COLUMNS)
 
 
-def rank_all(df: DataFrame, order: Sequence, name: str = "rank") -> DataFrame:
+def rank_all(df: DataFrame, order: Sequence, name: str = "rank", kind: str = "int") -> DataFrame:
     """Number every row 1..n in ``order`` (which must be total) without one task holding them.
 
     A sort by range partitioning puts consecutive ranks in consecutive
@@ -92,5 +92,26 @@ def rank_all(df: DataFrame, order: Sequence, name: str = "rank") -> DataFrame:
     position = F.col("_id") - F.shiftleft(F.col("_part"), pos_bits)
     return (ordered.withColumn("_part", part)
             .join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_offset") + position + F.lit(1)).cast("int"))
+            .withColumn(name, (F.col("_offset") + position + F.lit(1)).cast(kind))
             .drop("_id", "_part", "_offset"))
+
+
+def standings(stats: DataFrame, min_games: int = MIN_GAMES, by: Sequence[str] = ("granularity", "period")) -> DataFrame:
+    """Every eligible deck's place under all criteria within its group of ``by``, and how many decks are ``ranked`` there.
+
+    All groups and criteria are numbered in one sort over all tasks. A deck's place
+    is its number less that of the group's first deck, so no task ranks a whole group.
+    """
+    eligible = stats.where(F.col("games") >= min_games).select(*by, *STATS_COLUMNS)
+    labelled = eligible.withColumn("criterion", F.explode(F.array(*map(F.lit, CRITERIA))))
+    scored = labelled.select("criterion", *by, "deck", "games", criterion_score(F.col("criterion")).alias("score"))
+    order = [F.asc("criterion"), *map(F.asc, by), F.desc("score"), F.desc("deck")]
+    numbered = rank_all(scored, order, "place", "bigint")
+    firsts = numbered.groupBy("criterion", *by).agg(F.min("place").alias("first"), F.count("*").alias("ranked"))
+    same = [F.col(f"n.{c}").eqNullSafe(F.col(f"f.{c}")) for c in ("criterion", *by)]
+    placed = (numbered.alias("n").join(F.broadcast(firsts).alias("f"), same)  # a row per group and criterion
+              .select("n.*", "ranked", (F.col("place") - F.col("first") + 1).alias("rank")))
+    names = {c: "clan_max" if c == "clanMax" else c for c in CRITERIA}
+    return placed.groupBy(*by, "deck").agg(
+        F.max("games").alias("games"), F.max("ranked").alias("ranked"),
+        *(F.max(F.when(F.col("criterion") == c, F.col("rank"))).alias(f"{name}_rank") for c, name in names.items()))
