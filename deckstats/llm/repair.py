@@ -15,6 +15,7 @@ come first; repeated rows are stored each; an empty table gives an empty table.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,6 +36,11 @@ MARK = 1 << 20
 SHARD_IDS = 1 << 20
 #: A pair gets a symbol if a shard holds it this often.
 MIN_PAIRS = 16
+#: Letters, with or without a space before them: the split pattern always ends a part where they end.
+WORD = re.compile(r" ?[^\W\d_]+")
+#: Byte-level vocabularies write a byte as its Latin-1 character, or from code point 256 on if that can't be seen.
+SYMBOLS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b == 32 or not chr(b).isprintable())}
+SPACE = chr(SYMBOLS[32])
 SHARDS = ("part int, shard int, start bigint, n_ids bigint, doc_ids array<bigint>, first_symbol int, rules binary, "
           "lengths binary, ids binary, ends binary")
 
@@ -48,8 +54,8 @@ def _frequent(ids: np.ndarray, places: np.ndarray, separator: int) -> tuple[np.n
     often = np.bincount(bucket, minlength=(1 << 20) + 1) >= MIN_PAIRS  # a count by hash leaves few to sort
     often[1 << 20] = False
     at = np.flatnonzero(often[bucket])
-    pairs, which, n = np.unique(keys[at], return_inverse=True, return_counts=True)
-    enough = n[which] >= MIN_PAIRS
+    which, pairs = pd.factorize(keys[at], sort=True)  # by hash, so only the different pairs are sorted
+    enough = (np.bincount(which, minlength=len(pairs)) >= MIN_PAIRS)[which]
     return pairs, places[at[enough]], which[enough]
 
 
@@ -72,12 +78,15 @@ def compress(ids: np.ndarray, separator: int = MARK) -> tuple[np.ndarray, int, l
         run = np.maximum.accumulate(np.where(starts, np.arange(len(chosen)), 0))
         second = (np.arange(len(chosen)) - run) % 2 == 0
         chosen = chosen[second]
-        used, name = np.unique(which[second], return_inverse=True)
+        which = which[second]
+        used = np.flatnonzero(np.bincount(which))
+        name = np.zeros(used[-1] + 1, np.int64)
+        name[used] = np.arange(len(used))
         rule = np.stack([pairs[used] >> 32, pairs[used] & 0xFFFFFFFF], axis=1)
         size = lambda part: np.where(part < first, 1, lengths[np.maximum(part - first, 0)]) if len(lengths) else np.ones(len(part), np.int64)
         lengths = np.r_[lengths, size(rule[:, 0]) + size(rule[:, 1])]
         rules.append(rule)
-        ids[chosen] = symbol + name
+        ids[chosen] = symbol + name[which]
         ids = np.delete(ids, chosen + 1)
         new = ids >= symbol
         places = np.flatnonzero(new[:-1] | new[1:])
@@ -122,7 +131,19 @@ def _encoder(vocabulary: str) -> PieceIds:
 
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True
-    return PieceIds(lambda piece: array("I", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes())
+    merge = tokenizer.model.tokenize
+
+    def encode(piece: str) -> bytes:
+        word = WORD.match(piece)
+        if not word or not word[0].strip().isalpha():
+            return array("I", tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        if word.end() < len(piece):
+            return pieces[word[0]] + pieces[piece[word.end():]]
+        symbols = piece.replace(" ", SPACE) if piece.isascii() else piece.encode().decode("latin-1").translate(SYMBOLS)
+        return array("I", [token.id for token in merge(symbols)]).tobytes()
+
+    pieces = PieceIds(encode)
+    return pieces
 
 
 def write_shards(docs: DataFrame, tokenizer_file: str, shard_ids: int = SHARD_IDS) -> DataFrame:

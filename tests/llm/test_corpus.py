@@ -256,3 +256,15 @@ def test_clashing_columns_pass_through(spark):
         left = stage(docs)
         assert left.columns == docs.columns
         assert {r[0]: r[3:] for r in left.collect()} == {r[0]: r[3:] for r in rows}
+
+
+def test_shards_hold_the_ids_of_the_tokenizers_library(spark):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["it's don'tx I'll_a1  été,ok\r\n", "a½b x²y Ⅷth ʰa ªb ٣a५b", "日本語テスト。foo 한글1", "x­y a‍b été", "<|endoftext|> a<|endoftext|>b", " ", "", None, "word " * 5000]
+    tokenizer = Tokenizer.from_file(file)
+    tokenizer.encode_special_tokens = True
+    shards = repair.write_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), file)
+    found = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in repair.read_documents(shards).collect()}
+    assert found == {i: [*tokenizer.encode(x or "", add_special_tokens=False).ids, repair.END_ID] for i, x in enumerate(texts)}
