@@ -126,13 +126,24 @@ def dedup_valid_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_matches(valid.select("date", "player1", "player2", "crown1", "crown2"))
 
 
-def quarantine_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every rejected line whole, with its reason and origin, stored beside the matches."""
-    lines = read_battle_lines(spark, table(tables_dir, "battle_lines"))
+def clean_with_quarantine(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
+    """Run the cleaning job to ``target`` and keep every rejected line whole, with reason and origin, beside its match table.
+
+    Returns the quarantined lines. They are written first, so a job that was stopped can run again to the same target.
+    """
+    if path_exists(spark, target):
+        raise FileExistsError(f"table already exists: {target}")
     rejected = line_reasons(lines).filter(F.col("reason").isNotNull()).select(
         "line_id", "source_file", "line_no", "received_at", "reason", "value")
-    target = write_new_table(rejected, new_table_path(spark, "quarantine"))
-    return spark.read.parquet(target)
+    quarantine = replace_table(rejected, f"{target}._quarantine")
+    clean_lines_to_table(spark, lines, target)
+    return spark.read.parquet(quarantine)
+
+
+def quarantine_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the raw lines and return those set aside."""
+    lines = read_battle_lines(spark, table(tables_dir, "battle_lines"))
+    return clean_with_quarantine(spark, lines, new_table_path(spark, "matches"))
 
 
 def dedup_drop_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
