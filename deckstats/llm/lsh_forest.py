@@ -4,17 +4,15 @@ Documents with the same set of shingles are one class from the start. The minhas
 of a class are read in several orders, each begun at another place, and the classes
 are sorted by each of them. Classes that agree in the first ``DEPTH`` minhashes of an
 order form a region. Each class is compared with its nearest neighbour, the one with
-which it has the longest common prefix in any order. Classes of a region that are
-still apart after that are compared with each other.
+which it has the longest common prefix in any order; this joins most of a group.
 
-Regions that hold too many pairs for that are crowded and go deeper, each for itself.
-Its classes are described by their differences from the region's core, the shingles
-that most of its texts have, and divided into smaller regions of classes that share
-a difference. ``differences`` says why this loses no link. Smaller regions that are
-crowded are divided again.
+Regions that still hold several groups are then compared in full: every class outside
+a region's largest group with all others. The texts come in blocks, and a task counts
+the common shingles of two blocks at once, so a large region sends each text to a few
+tasks and not once for every pair.
 
-Every candidate pair is confirmed on the full shingle sets. Groups are the
-connected components of the confirmed links.
+Every link is confirmed on the full shingle sets. Groups are the connected components
+of the links.
 
 Odd rows: texts without words have no shingles and are linked with nothing;
 repeated rows get equal results; texts that share a doc_id are grouped each for
@@ -31,19 +29,17 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckstats.llm.tables import read, row_key, stored, with_key
+from deckstats.llm.tables import discard, read, row_key, stored, with_key
 
 #: Minhashes that two orders must share at their beginning for a region.
-DEPTH = 3
+DEPTH = 5
 #: Chance that a pair at the limit of similarity shares no region, at most.
 MISSED = 1e-4
-#: A region is crowded if it holds more pairs of classes from different groups than this per class.
-CROWDED = 4
-#: Texts of a region that say by majority what its core is. Any core gives the same links; a good one gives few candidates.
-VOTERS = 15
+#: Texts of a region that one task compares with as many others.
+BLOCK = 1000
 _random = np.random.default_rng(11)
 FACTORS = _random.integers(1, 2**63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -158,114 +154,87 @@ def nearest_neighbours(trees: DataFrame) -> DataFrame:
 
 
 def still_apart(trees: DataFrame, names: DataFrame) -> DataFrame:
-    """The classes in regions of several groups, with their group, the region's largest group and whether it is crowded."""
+    """(region, node, component, size) for the regions that hold several groups."""
     named = trees.join(names, "node", "left").select("region", "node", F.coalesce("component", "node").alias("component"))
-    regions = (
-        named.groupBy("region", "component").agg(F.count("*").alias("many")).groupBy("region")
-        .agg(F.sum("many").alias("size"), F.sum(F.col("many") * F.col("many")).alias("squares"),
-             F.max(F.struct("many", "component")).alias("most"))
-        .where("most.many < size")
-        .select("region", "size", F.col("most.component").alias("largest"),
-                (F.expr("size * size - squares") > 2 * CROWDED * F.col("size")).alias("crowded"))
-    )
-    return named.join(regions, "region")
-
-
-def pairs_apart(apart: DataFrame) -> DataFrame:
-    """All pairs of different groups within the regions of ``apart``. One of a pair is outside the region's largest group."""
-    one = apart.where("component <> largest").select("region", F.col("node").alias("a"), F.col("component").alias("group_a"))
-    other = apart.select("region", F.col("node").alias("b"), F.col("component").alias("group_b"), "largest")
-    return (one.join(other, "region").where("group_a <> group_b AND (group_b = largest OR a < b)")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-
-
-def overlapping(crowded: DataFrame) -> DataFrame:
-    """(region, node) with those regions taken together whose most shared class is the same."""
-    central = crowded.groupBy("node").agg(F.sum("size").alias("shared"))
-    names = crowded.join(central, "node").groupBy("region").agg(F.max(F.struct("shared", "node")).alias("most"))
-    return crowded.join(names, "region").select(F.col("most.node").alias("region"), "node").distinct()
-
-
-def cores(rows: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """(region, core): the shingles that most of ``VOTERS`` texts of a region have."""
-    turn = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("node"), "node"))
-    voters = rows.withColumn("turn", turn).where(F.col("turn") <= VOTERS).join(texts, "node").groupBy("region").agg(F.collect_list("text").alias("texts"))
-
-    def voted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for several in batch["texts"]:
-                values, times = np.unique(np.concatenate([shingles(x, width) for x in several]), return_counts=True)
-                found.append(values[2 * times > len(several)].view(np.int64))
-            yield pd.DataFrame({"region": batch["region"], "core": found})
+    mixed = (named.groupBy("region").agg(F.count("*").alias("size"), F.min("component").alias("one"), F.max("component").alias("other"))
+             .where("one < other").select("region", "size"))
+    return named.join(mixed, "region")
 
-    return voters.mapInPandas(voted, "region bigint, core array<bigint>")
 
+def overlapping(apart: DataFrame) -> DataFrame:
+    """(region, node, component) with those regions taken together whose most shared class is the same."""
+    central = apart.groupBy("node").agg(F.sum("size").alias("shared"))
+    names = apart.join(central, "node").groupBy("region").agg(F.max(F.struct("shared", "node")).alias("most"))
+    return apart.join(names, "region").select(F.col("most.node").alias("region"), "node", "component").distinct()
 
-def differences(rows: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """(region, node, excess, many, shingles, closest) for the classes of crowded regions.
 
-    Let D(x) be the shingles that are in x or in the core, but not in both. Sets are
-    linked if |x ^ y| <= c (|x| + |y|), where c = (100 - percent) / (100 + percent), and
-    |x ^ y| = |D(x)| + |D(y)| - 2 |D(x) & D(y)|. With e(x) = |D(x)| - c |x|, linked sets
-    therefore share (e(x) + e(y)) / 2 differences or more. If they share none, both are
-    linked with the set k of the smallest e, the closest: |x ^ k| <= |D(x)| + |D(k)|
-    <= c (|x| + |k|). So it is enough to compare all with the closest, and those that
-    have a common difference with each other. Of its differences in a fixed order, a
-    set needs only so many that those left out are fewer than it must share.
+def similar(one: list[np.ndarray], other: list[np.ndarray], percent: int) -> Iterator[np.ndarray]:
+    """For each set of ``one`` which sets of ``other`` are similar enough; no set is empty."""
+    sizes = np.array([len(x) for x in other])
+    starts = np.cumsum(sizes) - sizes
+    values, places = np.unique(np.concatenate(other), return_inverse=True)
+    for x in one:
+        held = np.zeros(len(values), np.int32)
+        at = np.minimum(np.searchsorted(values, x), len(values) - 1)
+        held[at[values[at] == x]] = 1
+        shared = np.add.reduceat(held[places], starts)
+        yield 100 * shared >= percent * (len(x) + sizes - shared)
 
-    ``excess`` is (100 + percent) e(x), ``many`` is |D(x)|. Shingles outside the core come first, since few sets share them.
-    """
 
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for text, core in zip(batch["text"], batch["core"]):
-                x, core = shingles(text, width), np.asarray(core, np.int64).view(np.uint64)
-                found = np.r_[np.setdiff1d(x, core, assume_unique=True), np.setdiff1d(core, x, assume_unique=True)]
-                excess = (100 + percent) * len(found) - (100 - percent) * len(x)
-                # |D(x) & D(y)| >= |D(x)| - |x ^ y|, and no linked set is larger than 100 / percent of x
-                alone = -(-(excess - (100 - percent) * (100 * len(x) // percent)) // (100 + percent))
-                needed = len(found) + 1 - max(alone, 1)
-                out.append((excess, len(found), found[:max(needed, 0)].view(np.int64)))
-            yield pd.concat([batch[["region", "node"]], pd.DataFrame(out, columns=["excess", "many", "shingles"])], axis=1)
-
-    described = stored(rows.join(texts, "node").join(cores(rows, texts, width), "region").mapInPandas(
-        compared, "region bigint, node bigint, excess bigint, many bigint, shingles array<bigint>"), "differences")
-    return described.join(described.groupBy("region").agg(F.min(F.struct("excess", "node")).alias("closest")), "region")
-
-
-def divided(described: DataFrame, percent: int) -> DataFrame:
-    """The smaller regions of classes with a common difference; each set of classes once."""
-    must_share = F.greatest(F.ceil((F.col("excess") + F.col("closest.excess")) / (2 * (100 + percent))), F.lit(1))
-    needed = F.greatest(F.col("many") + 1 - must_share, F.lit(0)).cast("int")
-    parts = described.select("region", "node", F.explode(F.slice("shingles", F.lit(1), needed)).alias("shingle")).select(
-        F.xxhash64("region", "shingle").alias("region"), "node")
-    regions = (parts.groupBy("region").agg(F.count("*").alias("size"), F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("nodes"))
-               .where("size > 1").groupBy("size", "nodes").agg(F.min("region").alias("region")))
-    return stored(parts.join(regions.select("region", "size"), "region"), "regions")
+def links_between(regions: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of groups that connect all groups with links between them within the ``regions`` (region, node, component).
+
+    One of two groups is not the region's largest, so only the classes outside that one look for links.
+    """
+    sizes = (regions.groupBy("region", "component").agg(F.count("*").alias("many")).groupBy("region")
+             .agg(F.sum("many").alias("size"), F.max(F.struct("many", "component")).alias("most"))
+             .select("region", F.col("most.component").alias("largest"),
+                     F.ceil((F.col("size") - F.col("most.many")) / BLOCK).cast("int").alias("rows"), F.ceil(F.col("size") / BLOCK).cast("int").alias("columns")))
+    members = regions.join(sizes, "region").join(texts, "node")
+    own = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    side = [F.col(c).alias(c) for c in ("region", "component", "text")]  # named anew, so that the two sides can meet
+    one = members.where("component <> largest").select(*side, own("rows").alias("row"), every("columns").alias("column"))
+    other = members.where("rows > 0").select(*side, own("columns").alias("column"), every("rows").alias("row"))
+
+    def linked(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        joined: dict[int, int] = {}  # each group to a smaller one, so that a block gives fewer pairs than it has groups
+
+        def smallest(group: int) -> int:
+            while group in joined:
+                group = joined[group]
+            return group
+
+        if len(left) and len(right):
+            sets = [[shingles(x, width) for x in side["text"]] for side in (left, right)]
+            groups = right["component"].to_numpy()
+            for group, near in zip(left["component"], similar(*sets, percent)):
+                for x in np.unique(groups[near]).tolist():
+                    a, b = sorted((smallest(group), smallest(x)))
+                    if a < b:
+                        joined[b] = a
+        return pd.DataFrame(list(joined.items()), columns=["b", "a"], dtype="int64")[["a", "b"]]
+
+    block = ["region", "row", "column"]
+    return one.groupBy(*block).cogroup(other.groupBy(*block)).applyInPandas(linked, "a bigint, b bigint").distinct()
 
 
 def find_links(classes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """(node, component) of the classes (node, regions, tails) that are linked with another."""
     label = F.explode(F.arrays_zip("regions", "tails")).alias("label")
     trees = shared_regions(classes.select("node", label).select("node", F.col("label.regions").alias("region"), F.col("label.tails").alias("tail")))
-    links = stored(confirm(nearest_neighbours(trees), texts, width, percent), "links")
-    names = components(links)
-    together = overlapping
-    while True:
-        apart = stored(still_apart(trees, names), "apart")
-        crowded = apart.where("crowded")
-        pairs = pairs_apart(apart.where("NOT crowded"))
-        if crowded.isEmpty():
-            more = stored(confirm(pairs, texts, width, percent), "links")
-            return names if more.isEmpty() else components(links.union(more))
-        described = differences(together(crowded), texts, width, percent)
-        closest = described.select(F.least("node", "closest.node").alias("a"), F.greatest("node", "closest.node").alias("b")).where("a < b")
-        links = links.union(stored(confirm(pairs.union(closest).distinct(), texts, width, percent), "links"))
-        names = components(links)
-        trees = divided(described, percent)
-        together = lambda rows: rows.select("region", "node")
+    texts = stored(texts.join(trees.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("text").alias("text")), "texts")
+    names = components(stored(confirm(nearest_neighbours(trees), texts, width, percent), "links"))
+    regions = stored(overlapping(stored(still_apart(trees, names), "apart")), "regions")
+    discard(trees)
+    more = stored(links_between(regions, texts, width, percent), "links")
+    discard(texts)
+    if more.isEmpty():
+        return names
+    joined = components(more)
+    further = joined.select(F.col("node").alias("component"), F.col("component").alias("further"))
+    return (names.join(further, "component", "left").select("node", F.coalesce("further", "component").alias("component"))
+            .union(joined.join(names, "node", "left_anti")))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -273,8 +242,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     described = stored(describe(docs, width, percent), "shingle-labels")
     classes = stored(described.where("members IS NOT NULL").groupBy("members").agg(
         F.min("key").alias("node"), F.min("doc_id").alias("first_id"), F.min(F.struct("regions", "tails")).alias("labels")), "classes")
-    texts = (docs.select(row_key("doc_id", "text").alias("node"), "text").join(classes.select("node"), "node", "left_semi")
-             .groupBy("node").agg(F.min("text").alias("text")))
+    texts = docs.select(row_key("doc_id", "text").alias("node"), "text")
     names = find_links(classes.select("node", "labels.*"), texts, width, percent)
     named = classes.join(names, "node", "left").select("members", "first_id", F.coalesce("component", "node").alias("component"))
     groups = named.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -57,6 +57,15 @@ def test_crowded_regions_lose_no_link(spark):
     assert 100 < len(set(group)) < 300 and found == dict(enumerate(group))
 
 
+def test_near_copies_are_joined_by_few_pairs(spark):
+    """60 copies of a text that each differ in one word are all linked; their number of pairs grows with them, not with its square."""
+    copies = [sentence("copy", 200).replace(" ", f" w{i} ", 1) for i in range(60)]
+    texts = spark.createDataFrame(list(enumerate(copies)), "node bigint, text string")
+    regions = texts.selectExpr("0L AS region", "node", "node AS component")
+    pairs = lsh_forest.links_between(regions, texts, 3, 85)
+    assert pairs.count() == 59 and {r.component for r in lsh_forest.components(pairs).collect()} == {0}
+
+
 def test_repeated_passages_match_a_walk_over_all_runs(docs):
     seen, expected = set(), {}
     rows = sorted({(r.doc_id, r.text or "") for r in docs.collect() if r.doc_id is not None} | {(-1, sentence("null"))})
