@@ -7,12 +7,12 @@ grows with the number of different decks and not with the matches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deckstats.functions.scoring import DEFAULT_K, MIN_GAMES, side1_wins
 
-#: The cards of a combination as four numbers of 64 bits, one bit per possible code.
+#: A set of cards as four numbers of 64 bits, one bit per possible code.
 HELD = [f"held{k}" for k in range(4)]
 
 
@@ -22,6 +22,13 @@ def with_cards(decks: DataFrame) -> DataFrame:
     return decks.where(F.col("deck").rlike(r"\A[0-9a-f]{16}\z")).withColumn("cards", F.array_sort(F.array_distinct(codes)))
 
 
+def card_bits(cards: str) -> list[Column]:
+    """The set of cards in the array column ``cards`` as the columns ``HELD``."""
+    code = "cast(conv(c, 16, 10) AS int)"
+    return [F.expr(f"aggregate({cards}, 0L, (bits, c) -> bits | if({code} div 64 = {k}, shiftleft(1L, {code} % 64), 0L))").alias(name)
+            for k, name in enumerate(HELD)]
+
+
 def deck_results(uses: DataFrame) -> DataFrame:
     """deck, games and victories."""
     return uses.groupBy("deck").agg(F.count("*").alias("games"), F.count_if("won").alias("victories"))
@@ -40,17 +47,23 @@ def top_combinations(uses: DataFrame, k: int = DEFAULT_K, min_games: int = MIN_G
     A combination that some further card accompanies in every use says nothing of
     its own and is left out: the cards common to all its decks are more than it has.
     """
-    code = "cast(conv(c, 16, 10) AS int)"
-    held = [F.expr(f"aggregate(cards, 0L, (bits, c) -> bits | if({code} div 64 = {k}, shiftleft(1L, {code} % 64), 0L))").alias(name)
-            for k, name in enumerate(HELD)]
     subsets = F.expr("filter(sequence(1, shiftleft(1, size(cards)) - 1), s -> bit_count(s) BETWEEN 2 AND 7)")
-    chosen = F.expr("array_join(filter(cards, (c, i) -> (shiftright(subset, i) & 1) = 1), '')")
+    codes = [F.expr(f"coalesce(cast(conv(get(cards, {i}), 16, 10) AS bigint), 0L)").alias(f"code{i}") for i in range(8)]
+    # a combination is one number while it is counted: its size, then a byte for each of its cards
+    chosen = "cast(bit_count(subset) AS bigint)"
+    for i in range(8):
+        taken = f"(shiftright(subset, {i}) & 1)"
+        chosen = f"(shiftleft({chosen}, 8 * {taken}) | (code{i} * {taken}))"
+    size = F.expr("cast((length(hex(packed)) - 1) / 2 AS int)")
     found = (
-        with_cards(deck_results(uses)).select("games", "victories", "cards", *held, F.explode(subsets).alias("subset"))
-        .groupBy(chosen.alias("combination"))
+        # once per deck: what stands in one select with explode is computed for every subset
+        with_cards(deck_results(uses)).select("games", "victories", *codes, *card_bits("cards"), subsets.alias("subsets"))
+        .withColumn("subset", F.explode("subsets"))
+        .groupBy(F.expr(chosen).alias("packed"))
         .agg(F.sum("games").alias("games"), F.sum("victories").alias("victories"), *(F.bit_and(x).alias(x) for x in HELD))
-        .withColumn("size", (F.length("combination") / 2).cast("int"))
-        .where((F.col("games") >= min_games) & (sum(F.bit_count(x) for x in HELD) == F.col("size")))
+        .where(F.col("games") >= min_games).withColumn("size", size)
+        .where(sum(F.bit_count(x) for x in HELD) == F.col("size"))
+        .withColumn("combination", F.lower(F.substring(F.hex("packed"), 2, 14)))
         .withColumn("ratio", F.col("victories") / F.col("games"))
     )
     best = Window.partitionBy("size").orderBy(F.desc("ratio"), F.desc("combination"))

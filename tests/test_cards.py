@@ -53,3 +53,12 @@ def test_card_swaps(spark):
     expected = {(a, b, *(x - y), *(y - x)) for a, x in decks.items() for b, y in decks.items() if len(x & y) == 7}
     found = [(r.deck, r.variant, r.card_out, r.card_in) for r in cards.card_swaps(stats).collect()]
     assert set(found) == expected != set() and len(found) == len(expected)
+
+
+def test_combinations_read_each_deck_once(spark):
+    """What is known of a deck is computed before it is split into its subsets; cards 00 and ff keep their places."""
+    deck = "ff00000102030405"
+    found = cards.top_combinations(spark.createDataFrame([(deck, "p", True)] * 10 + [("ff00" * 4, "p", False)] * 10, "deck string, player string, won boolean"))
+    above_subsets = found._jdf.queryExecution().optimizedPlan().toString().split("Generate explode")[0]
+    assert "aggregate(" not in above_subsets
+    assert {(r["size"], r.combination, r.games, r.victories) for r in found.collect()} == {(2, "00ff", 20, 10), (7, "000102030405ff", 10, 10)}
