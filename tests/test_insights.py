@@ -100,3 +100,11 @@ def test_suggestions_equal_a_look_at_every_deck(spark):
 @pytest.mark.parametrize("query", [insights.double_reported_matches, insights.card_win_effects, insights.player_deck_suggestions])
 def test_jobs_run_on_odd_tables(spark, data_dir, query):
     query(spark, f"{data_dir}/odd").collect()
+
+
+def test_played_decks_stay_distributed(spark):
+    """The decks of all players are never gathered in one place, however small the table looks."""
+    uses = spark.createDataFrame([("0001020304050607", "p", True)] * 10 + [("0001020304050608", "q", True)], "deck string, player string, won boolean")
+    plan = deck_suggestions(uses)._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "LeftAnti" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
