@@ -267,10 +267,14 @@ STATS_DDL = "deck string, victories bigint, games bigint, players bigint, clan_m
 # -- running the stream -----------------------------------------------------------
 
 def read_lines_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw lines landing as Parquet files, taken oldest file first."""
+    """Raw lines landing as Parquet files, taken oldest file first.
+
+    One task reads a file of one row group, so the lines are dealt over all cores before they are parsed.
+    """
     return (spark.readStream.schema(LINE_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(source_dir))
+            .parquet(source_dir)
+            .repartition(spark.sparkContext.defaultParallelism))
 
 
 def run_cleaning_stream(spark: SparkSession, source_dir: str, root: str,

@@ -14,6 +14,7 @@ from deckstats.operators.ranking import top_decks_by_period
 from deckstats.plans import cleaning, statistics
 from deckstats.schemas import LINE_SCHEMA
 from deckstats.streaming import jobs
+from deckstats.streaming.cleaner import read_lines_stream
 
 
 def _land(spark, data_dir, folder, files=4):
@@ -124,3 +125,9 @@ def test_late_week_drops(spark, scratch):
     weekly = {(r.period, r.deck): r.games for r in jobs.stream_weekly_deck_stats(spark, landing, root, input_complete=True).collect()}
     assert weekly[(dt.date(2024, 1, 1), "A")] == 2
     assert jobs.stream_clean_battle_lines(spark, landing, root).count() == 4
+
+
+def test_lines_of_one_file_are_dealt_over_all_cores(spark, scratch):
+    spark.createDataFrame([], LINE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing")
+    plan = read_lines_stream(spark, f"{scratch}/landing")._jdf.queryExecution().logical().toString()
+    assert f"Repartition {spark.sparkContext.defaultParallelism}, true" in plan
