@@ -32,7 +32,9 @@ from deckstats.llm.tables import portions, read
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Merged pre-tokens that are remembered: the same word comes with and without punctuation.
-MERGED = 300_000
+MERGED = 50_000
+#: Bytes of memory for each generation of remembered pieces; a worker keeps them while other jobs use its executor.
+REMEMBERED = 50_000_000
 
 
 class PerfectHash:
@@ -90,7 +92,7 @@ class Bpe(Decoder):
         self.ids = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.whole = PerfectHash(self.ids)
         self.split = regex.compile(PATTERN).findall
-        self.pieces = PieceIds(self._encode)
+        self.pieces = PieceIds(self._encode, REMEMBERED)
         self.merged = lru_cache(MERGED)(self.merge)
 
     def _encode(self, piece: str) -> bytes:
@@ -162,6 +164,7 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None, name: str = "byte_
                 if check:
                     out["decoded_sha256"] = [sha256(bpe.decode(x)).hexdigest() for x in ids]
                 yield out
+        bpe.pieces.older.clear()
 
     return docs.select("doc_id", "text").mapInPandas(
         encoded, "doc_id bigint, n_tokens bigint, ids binary" + ", decoded_sha256 string" * check)

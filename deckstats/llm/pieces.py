@@ -22,16 +22,17 @@ OVERHEAD = 200
 class PieceIds(dict):
     """Piece to its ids as little-endian unsigned 32-bit integers, computed when first asked for."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], remembered: int | None = None):
         super().__init__()
         self.encode = encode
+        self.remembered = remembered
         self.older: dict[str, bytes] = {}
         self.taken = 0
 
     def __missing__(self, piece: str) -> bytes:
         ids = self.older.get(piece) or self.encode(piece)
         if len(piece) < 100:
-            if self.taken >= REMEMBERED:
+            if self.taken >= (self.remembered or REMEMBERED):
                 self.older = dict(self)
                 self.clear()
                 self.taken = 0

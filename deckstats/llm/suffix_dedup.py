@@ -201,9 +201,13 @@ def _sort_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """(key, runs) of the documents that lose bytes; ``docs`` has key, doc_id and text, a row per key."""
     anchored = stored(docs.mapInPandas(_find_anchors, "anchor bigint, content bigint, doc_id bigint, key bigint, start int, n smallint"), "anchors")
-    again = anchored.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
-    found = stored(anchored.join(again, "anchor", "left_semi"), "repeated-anchors")
-    discard(anchored)  # it takes twice the room of the texts
+    # stored by itself, so that the shuffles of the count are gone before those of the join are written
+    again = stored(anchored.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor"), "anchors-found-again")
+    # and the join is made in two halves, of which only one has its shuffles on disk at a time
+    halves = [stored(anchored.where(half).join(again.where(half), "anchor", "left_semi"), "repeated-anchors") for half in ("anchor & 1 = 0", "anchor & 1 = 1")]
+    found = halves[0].union(halves[1])
+    discard(anchored)  # it takes about as much room as the texts
+    discard(again)
     place = F.struct("doc_id", "key", "start", "n")
     firsts = stored(found.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count("*").alias("times")), "first-pieces")
     copies = (join_counted(found, firsts.where("times > 1"), ["anchor", "content"]).where(place > F.col("first"))

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deckstats.sources.workspace import new_table_path
+from deckstats.sources.workspace import new_table_path, shuffle_files_released
 
 #: A word is a longest run of characters other than these.
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -49,7 +49,8 @@ def with_text(rows: DataFrame, columns: list[str], text: Column) -> DataFrame:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the cluster's shared folder and read again: computed once, and safe when executors are lost."""
     path = new_table_path(df.sparkSession, name)
-    df.write.parquet(path)
+    with shuffle_files_released(df.sparkSession):
+        df.write.parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _written[table] = path
     return table

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ import pytest
 import corpus_pipeline
 from deckstats.llm import byte_bpe, decontaminate, html_density, line_frequency, lsh_forest, repair, suffix_dedup, warc
 from deckstats.llm.pieces import PieceIds
+from deckstats.llm.tables import stored
 
 SCHEMA = "doc_id bigint, text string, source string, key string"
 
@@ -277,3 +279,18 @@ def test_shards_hold_the_ids_of_the_tokenizers_library(spark):
     shards = repair.write_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), file)
     found = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in repair.read_documents(shards).collect()}
     assert found == {i: [*tokenizer.encode(x or "", add_special_tokens=False).ids, repair.END_ID] for i, x in enumerate(texts)}
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    """Several large steps follow each other in one job, so each must free its disk before the next."""
+    blocks = lambda: sum(name.startswith("shuffle_") for top in local_folders() for _, _, names in os.walk(top) for name in names)
+    local_folders = lambda: list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+    spark._jvm.System.gc()
+    before = blocks()
+    table = stored(spark.range(1000).repartition(5, "id"), "numbers")
+    for _ in range(100):
+        if blocks() <= before:
+            break
+        time.sleep(0.1)
+    assert blocks() <= before
+    assert table.count() == 1000
