@@ -91,3 +91,19 @@ def test_merge_into_archive_keeps_archive_and_rule(spark, data_dir):
         claimed.setdefault(r.date, set()).update({r.player1_id, r.player2_id})
     want = sorted(m["line_id"] for m in model.clean(lines, claimed))
     assert sorted(r.line_id for r in merged.filter("line_id is not null").collect()) == want
+
+
+def test_whole_matches_are_not_shuffled_to_pick_the_kept(spark):
+    kept = greedy_keep(spark.createDataFrame(CHAIN, MATCH), [F.col("seq")])
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_many_matches_without_shared_players_lie_beside_chains(spark):
+    # over 64 matches, so that the kept ones fill several rows of bits
+    alone = [_m(100 + i, "d", f"a{i}", f"b{i}") for i in range(200)]
+    chain = [_m(i, "d", f"p{i}", f"p{i + 1}") for i in range(10)]
+    df = spark.createDataFrame(alone[:90] + chain + alone[90:], MATCH).repartition(3)
+    claimed = spark.createDataFrame([("d", "a7"), ("d", "a7"), ("d", "p0")], "date string, player string")
+    kept = sorted(r.seq for r in greedy_keep(df, [F.col("seq")], claimed=claimed).collect())
+    assert kept == [1, 3, 5, 7, 9] + [100 + i for i in range(200) if i != 7]
