@@ -8,6 +8,9 @@ windows spanning a whole deck's history.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -191,12 +194,20 @@ def export_matches_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- estimates for dashboards at scale ----------------------------------------------
 
-def approx_deck_players(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
-    """Exact uses and a HyperLogLog++ estimate of distinct players per deck."""
-    uses = _archive_uses(spark, tables_dir)
-    return uses.groupBy("deck").agg(
+def _estimated_players(uses: DataFrame, by: Sequence[str], rsd: float) -> DataFrame:
+    """Exact uses and estimated distinct players per group, with a relative standard deviation of at most ``rsd``.
+
+    HyperLogLog sketches that grow with the players they hold keep the many decks of few players small.
+    """
+    bits = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    return uses.groupBy(*by).agg(
         F.count(F.lit(1)).alias("games"),
-        F.approx_count_distinct("player", rsd).alias("players_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("player", bits)).alias("players_estimate"))
+
+
+def approx_deck_players(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
+    """Exact uses and a HyperLogLog estimate of distinct players per deck."""
+    return _estimated_players(_archive_uses(spark, tables_dir), ("deck",), rsd)
 
 
 def approx_heavy_decks(spark: SparkSession, tables_dir: str, min_share: float = 0.01

@@ -54,3 +54,9 @@ def test_published_period_boards_agree_with_the_standings(spark, data_dir):
         x for c in rankings.CRITERIA for x in (F.lit(c), F.col(f"{'clan_max' if c == 'clanMax' else c}_rank"))))).alias("criterion", "rank"))
     row = lambda df: {(x.criterion, x.granularity, x.period, x.rank, x.deck) for x in df.collect() if x.criterion != "strength"}
     assert row(boards) == row(places.where("rank <= 100")) and row(boards)
+
+
+def test_sketches_of_few_players_are_small(spark, data_dir):
+    # approx_count_distinct holds thousands of bytes for every deck, however few its players are
+    plan = reports.approx_deck_players(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
