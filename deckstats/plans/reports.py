@@ -229,9 +229,7 @@ def approx_deck_players_by_period(spark: SparkSession, tables_dir: str, rsd: flo
     """Exact uses and estimated distinct players per (granularity, period, deck)."""
     uses = S.with_periods(deck_participations(stored_clean_matches(spark, tables_dir),
                                               keep=("date",)))
-    return uses.groupBy("granularity", "period", "deck").agg(
-        F.count(F.lit(1)).alias("games"),
-        F.approx_count_distinct("player", rsd).alias("players_estimate"))
+    return _estimated_players(uses, ("granularity", "period", "deck"), rsd)
 
 
 # -- reference SQL (DuckDB, over the tables registered as views by name) -------------
