@@ -9,13 +9,12 @@ Lines are read as a file stream in arrival order. Each micro-batch:
    the kept matches to the match table. The match table is partitioned by a
    bucket of the match day, so finding earlier claims reads only the buckets
    of the days this batch touches, not the whole history;
-3. writes the kept matches' per-deck sums for the all-time deck statistics
-   (new distinct (deck, player) pairs are found against those of earlier
-   batches); the statistics are these sums added up over all batches, so a
-   batch's work grows with the batch, not with all decks seen;
-4. adds them to the open weeks; a week is final once a match time 35 days past
-   the week's end has been seen, and its statistics and ranking are written
-   then. Matches for an already final week are counted as too late.
+3. adds up what each player did with each deck in each week of the kept matches
+   and writes these sums once. All-time and weekly statistics add up the sums of
+   all batches, so a batch's work grows with the batch, not with what was seen;
+4. a week is final once a match time 35 days past the week's end has been seen,
+   and its statistics and ranking are written then. Matches for an already final
+   week are marked as too late in the sums and count only toward all time.
 
 Everything a batch writes lives under a folder named by its batch id (or, for
 running totals, a version numbered by it) and is overwritten when the batch is
@@ -33,9 +32,10 @@ from pyspark.sql import types as T
 
 from deckstats.functions import dates as D
 from deckstats.functions.scoring import DEFAULT_K, MIN_GAMES
-from deckstats.operators.dedup import claimed_players, greedy_keep
+from deckstats.operators.dedup import claimed_players, greedy_keep, number_matches
 from deckstats.operators.matches import deck_participations, nest_matches
 from deckstats.operators.ranking import top_decks_by_period
+from deckstats.operators.stats import stats_of_player_uses
 from deckstats.operators.validate import reject_counts, valid_only, validate_matches
 from deckstats.schemas import LINE_SCHEMA, MATCH_TABLE_SCHEMA, STATS_COLUMNS
 from deckstats.sources.store import _fs_path, path_exists
@@ -118,43 +118,6 @@ def _add_counts(old: DataFrame | None, new: DataFrame) -> DataFrame:
     return old.unionByName(new).groupBy("reason").agg(F.sum("n").alias("n"))
 
 
-def _stats_increment(spark: SparkSession, tables: StreamTables, uses: DataFrame,
-                     batch_id: int) -> DataFrame:
-    won = F.col("won")
-    pairs = uses.groupBy("deck", "player").agg(
-        F.count(F.lit(1)).alias("games"), F.count_if(won).alias("victories"),
-        F.max(F.when(won, F.col("clan"))).alias("win_clan"),
-        F.sum(F.when(won, F.col("delta"))).alias("win_delta"))
-    known = _earlier(spark, tables, "deck_players", batch_id)
-    fresh = pairs.select("deck", "player")
-    if known is not None:
-        # Pairs of this batch seen before. The batch is the build side of this
-        # semi-join, so when it is small the history is scanned, not shuffled;
-        # the anti-join then meets only those few pairs.
-        again = known.join(fresh, ["deck", "player"], "left_semi")
-        fresh = fresh.join(again, ["deck", "player"], "left_anti")
-    fresh.write.mode("overwrite").parquet(_batch_path(tables, "deck_players", batch_id))
-    fresh = spark.read.parquet(_batch_path(tables, "deck_players", batch_id))
-    new_players = fresh.groupBy("deck").agg(F.count(F.lit(1)).alias("new_players"))
-    per_deck = pairs.groupBy("deck").agg(
-        F.sum("games").alias("games"), F.sum("victories").alias("victories"),
-        F.max("win_clan").alias("win_clan"), F.sum("win_delta").alias("win_delta"))
-    return per_deck.join(new_players, "deck", "left").fillna(0, ["new_players"])
-
-
-def _sum_stats(parts: DataFrame) -> DataFrame:
-    """Per-deck sums of many batches added up; players are new in their batch, so they add too."""
-    both = parts.select(
-        "deck", "victories", "games", F.col("new_players").alias("players"),
-        F.coalesce(F.col("win_clan"), F.lit(0)).alias("clan_max"),
-        F.coalesce(F.col("win_delta"), F.lit(0.0)).alias("win_delta"))
-    return both.groupBy("deck").agg(
-        F.sum("victories").alias("victories"), F.sum("games").alias("games"),
-        F.sum("players").alias("players"),
-        F.greatest(F.lit(0).cast("bigint"), F.max("clan_max")).alias("clan_max"),
-        F.sum("win_delta").alias("win_delta"))
-
-
 def _watermark(spark: SparkSession, tables: StreamTables, batch_id: int) -> int | None:
     seen = _earlier(spark, tables, "progress", batch_id)
     if seen is None:
@@ -162,52 +125,63 @@ def _watermark(spark: SparkSession, tables: StreamTables, batch_id: int) -> int
     return seen.agg(F.max("max_micros")).first()[0]
 
 
-def _final_by(wm_micros: int | None, late_days: int):
+def _final_by(wm_micros: int | None, late_days: int) -> Column:
     """Predicate: a week (Monday ``period``) is final once ``wm`` is ``late_days`` past its end."""
     if wm_micros is None:
         return F.lit(False)
-    end = (F.unix_date(F.col("period")) + F.lit(7 + late_days)).cast("bigint") * F.lit(MICROS_PER_DAY)
-    return end <= F.lit(wm_micros)
+    return F.col("period") <= F.date_from_unix_date(F.lit(wm_micros // MICROS_PER_DAY - 7 - late_days))
 
 
-def week_stats(parts: DataFrame) -> DataFrame:
-    """Weekly statistics from per-(period, deck, player) partial sums."""
-    pairs = parts.groupBy("period", "deck", "player").agg(
+def _player_uses(kept: DataFrame, too_late: Column) -> DataFrame:
+    """What each player did with each deck per week; matches without a time have no ``period``.
+
+    ``matches`` counts each match once, and ``max_micros`` is the latest match time.
+    """
+    ts, won = D.match_time(F.col("date")), F.col("won")
+    uses = deck_participations(kept.withColumn("ts", ts), keep=("ts",))
+    return (uses.withColumn("period", D.week_start(D.utc_day(F.col("ts"))))
+            .groupBy("period", "deck", "player").agg(
+                F.count(F.lit(1)).alias("games"), F.count_if(won).alias("victories"),
+                F.max(F.when(won, F.col("clan"))).alias("win_clan"),
+                F.sum(F.when(won, F.col("delta"))).alias("win_delta"),
+                F.count_if(F.col("side") == 1).alias("matches"),
+                F.max(F.unix_micros("ts")).alias("max_micros"))
+            .withColumn("too_late", F.coalesce(too_late, F.lit(False))))
+
+
+def add_up_uses(uses: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Statistics per deck, and per column of ``by``, from the player sums of any number of batches."""
+    pairs = uses.groupBy(*by, "deck", "player").agg(
         F.sum("games").alias("games"), F.sum("victories").alias("victories"),
         F.max("win_clan").alias("win_clan"), F.sum("win_delta").alias("win_delta"))
-    out = pairs.groupBy("period", "deck").agg(
-        F.sum("victories").alias("victories"), F.sum("games").alias("games"),
-        F.count(F.lit(1)).alias("players"),
-        F.greatest(F.lit(0).cast("bigint"), F.coalesce(F.max("win_clan"), F.lit(0).cast("bigint"))).alias("clan_max"),
-        F.coalesce(F.sum("win_delta"), F.lit(0.0)).alias("_d"))
-    return out.select("period", "deck", "victories", "games", "players", "clan_max",
-                      (F.col("_d") / F.col("games")).alias("strength"))
+    return stats_of_player_uses(pairs, by)
 
 
-def _publish_weeks(spark: SparkSession, tables: StreamTables, weeks: DataFrame,
+def _publish_weeks(spark: SparkSession, tables: StreamTables, uses: DataFrame, chosen: Column,
                    k: int, min_games: int) -> None:
-    """Write the statistics and ranking of the given final weeks, replacing earlier output."""
-    stats = week_stats(weeks).cache()
-    if stats.isEmpty():
-        stats.unpersist()
+    """Write the statistics and ranking of the chosen weeks, replacing earlier output."""
+    weeks = uses.filter(~F.col("too_late") & F.col("period").isNotNull() & chosen)
+    if weeks.isEmpty():
         return
-    (stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("period").parquet(tables.path("weekly_stats")))
-    top = top_decks_by_period(stats, ("ratio",), k, min_games, by=("period",)).drop("criterion")
-    (top.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("period").parquet(tables.path("weekly_top")))
-    stats.unpersist()
+
+    def write(rows: DataFrame, name: str) -> None:
+        (rows.hint("rebalance", "period").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("period").parquet(tables.path(name)))
+
+    write(add_up_uses(weeks, ("period",)), "weekly_stats")
+    stats = spark.read.parquet(tables.path("weekly_stats")).filter(chosen)
+    write(top_decks_by_period(stats, ("ratio",), k, min_games, by=("period",)).drop("criterion"), "weekly_top")
 
 
 def process_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame, batch_id: int,
                   late_days: int = 35, k: int = DEFAULT_K, min_games: int = MIN_GAMES) -> None:
-    checked = validate_matches(batch).persist()
+    checked = number_matches(nest_matches(validate_matches(batch)))
 
     counts = _add_counts(read_latest(spark, tables.path("reject_counts"), below=batch_id),
                          reject_counts(checked))
     _write_version(counts, tables.path("reject_counts"), batch_id)
 
-    valid = nest_matches(valid_only(checked)).dropDuplicates(["line_id"])
+    valid = valid_only(checked)
     earlier = _earlier(spark, tables, "matches", batch_id)
     claimed = None
     if earlier is not None:
@@ -215,50 +189,31 @@ def process_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame, b
         touched = [r[0] for r in valid.select(day_bucket(F.col("date"))).distinct().collect()]
         claimed = claimed_players(earlier.filter(F.col("day_bucket").isin(touched)))
     kept = greedy_keep(valid, [F.col("received_at"), F.col("line_id")], claimed=claimed)
+    # Each day goes to few tasks, so that a batch leaves few files.
     (kept.select(*MATCH_TABLE_SCHEMA.fieldNames(), day_bucket(F.col("date")).alias("day_bucket"))
-     .write.mode("overwrite").partitionBy("day_bucket")
+     .hint("rebalance", "day_bucket").write.mode("overwrite").partitionBy("day_bucket")
      .parquet(_batch_path(tables, "matches", batch_id)))
-    kept = (spark.read.schema(STORED_MATCHES).parquet(_batch_path(tables, "matches", batch_id))
-            .select(*MATCH_TABLE_SCHEMA.fieldNames()))
-    checked.unpersist()
-
-    uses = deck_participations(kept, keep=("line_id", "date"))
-    # Only this batch's per-deck sums are written; readers add up the batches.
-    (_stats_increment(spark, tables, uses, batch_id)
-     .write.mode("overwrite").parquet(_batch_path(tables, "deck_stats_parts", batch_id)))
+    kept = spark.read.schema(STORED_MATCHES).parquet(_batch_path(tables, "matches", batch_id))
 
     wm_before = _watermark(spark, tables, batch_id)
-    timed = (uses.withColumn("ts", D.match_time(F.col("date"))).filter(F.col("ts").isNotNull())
-             .withColumn("period", D.week_start(D.utc_day(F.col("ts")))))
-    too_late = _final_by(wm_before, late_days)
-    late = (timed.filter(too_late & (F.col("side") == 1))
-            .groupBy("period").agg(F.count(F.lit(1)).alias("matches")))
-    late.write.mode("overwrite").parquet(_batch_path(tables, "too_late", batch_id))
-    won = F.col("won")
-    (timed.filter(~too_late)
-     .groupBy("period", "deck", "player").agg(
-         F.count(F.lit(1)).alias("games"), F.count_if(won).alias("victories"),
-         F.max(F.when(won, F.col("clan"))).alias("win_clan"),
-         F.sum(F.when(won, F.col("delta"))).alias("win_delta"))
-     .write.mode("overwrite").parquet(_batch_path(tables, "weekly_parts", batch_id)))
-    (timed.agg(F.max(F.unix_micros("ts")).alias("max_micros"))
+    uses_path = _batch_path(tables, "player_uses", batch_id)
+    _player_uses(kept, _final_by(wm_before, late_days)).write.mode("overwrite").parquet(uses_path)
+    (spark.read.parquet(uses_path).agg(F.max("max_micros").alias("max_micros"))
      .write.mode("overwrite").parquet(_batch_path(tables, "progress", batch_id)))
 
     wm_after = _watermark(spark, tables, batch_id + 1)
-    parts = _earlier(spark, tables, "weekly_parts", batch_id + 1)
-    if parts is not None:
-        newly = parts.filter(_final_by(wm_after, late_days) & ~_final_by(wm_before, late_days))
-        _publish_weeks(spark, tables, newly, k, min_games)
+    newly = _final_by(wm_after, late_days) & ~_final_by(wm_before, late_days)
+    _publish_weeks(spark, tables, _earlier(spark, tables, "player_uses", batch_id + 1), newly, k, min_games)
 
 
 def close_open_weeks(spark: SparkSession, tables: StreamTables, late_days: int = 35,
                      k: int = DEFAULT_K, min_games: int = MIN_GAMES) -> None:
     """At the end of the input, finalise every week that is still open."""
-    parts = read_stream_table(spark, tables, "weekly_parts")
-    if parts is None:
+    uses = read_stream_table(spark, tables, "player_uses")
+    if uses is None:
         return
-    wm = parts.sparkSession.read.parquet(tables.path("progress")).agg(F.max("max_micros")).first()[0]
-    _publish_weeks(spark, tables, parts.filter(~_final_by(wm, late_days)), k, min_games)
+    wm = spark.read.parquet(tables.path("progress")).agg(F.max("max_micros")).first()[0]
+    _publish_weeks(spark, tables, uses, ~_final_by(wm, late_days), k, min_games)
 
 
 STATS_DDL = "deck string, victories bigint, games bigint, players bigint, clan_max bigint, strength double"
@@ -305,13 +260,9 @@ def stream_matches(spark: SparkSession, tables: StreamTables) -> DataFrame:
 
 
 def stream_deck_stats(spark: SparkSession, tables: StreamTables) -> DataFrame:
-    """All-time statistics: the per-batch sums of every batch so far, added up per deck."""
-    parts = read_stream_table(spark, tables, "deck_stats_parts")
-    if parts is None:
-        return spark.createDataFrame([], STATS_DDL)
-    stats = _sum_stats(parts)
-    return stats.select("deck", "victories", "games", "players", "clan_max",
-                        (F.col("win_delta") / F.col("games")).alias("strength"))
+    """All-time statistics: the player sums of every batch so far, added up per deck."""
+    uses = read_stream_table(spark, tables, "player_uses")
+    return spark.createDataFrame([], STATS_DDL) if uses is None else add_up_uses(uses)
 
 
 def stream_weekly_stats(spark: SparkSession, tables: StreamTables) -> DataFrame:
@@ -330,7 +281,9 @@ def stream_weekly_top(spark: SparkSession, tables: StreamTables) -> DataFrame:
 
 def stream_late_week_drops(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Per week, the matches left out of its statistics for arriving after it was final."""
-    df = read_stream_table(spark, tables, "too_late")
-    if df is None:
+    uses = read_stream_table(spark, tables, "player_uses")
+    if uses is None:
         return spark.createDataFrame([], "period date, dropped_matches bigint")
-    return df.groupBy("period").agg(F.sum("matches").alias("dropped_matches"))
+    # A match counts with its first side, which may stand in another row than its second.
+    late = uses.filter(F.col("too_late") & (F.col("matches") > 0))
+    return late.groupBy("period").agg(F.sum("matches").alias("dropped_matches"))

@@ -131,3 +131,18 @@ def test_lines_of_one_file_are_dealt_over_all_cores(spark, scratch):
     spark.createDataFrame([], LINE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing")
     plan = read_lines_stream(spark, f"{scratch}/landing")._jdf.queryExecution().logical().toString()
     assert f"Repartition {spark.sparkContext.defaultParallelism}, true" in plan
+
+
+def test_a_batch_leaves_few_files(spark, scratch):
+    # Made-up feed for the test: 40,000 matches over 20 days, landed as one file.
+    n = F.col("id")
+    record = F.struct(F.format_string("2024-01-%02dT10:00:00Z", n % 20 + 1).alias("date"),
+                      F.concat(F.lit("a"), n).alias("player"), F.concat(F.lit("b"), n).alias("player2"),
+                      F.lit("A").alias("cards"), F.lit("B").alias("cards2"), F.lit(2.5).alias("deck"), F.lit(1.5).alias("deck2"),
+                      *(F.lit(1).alias(c) for c in ("clanTr", "clanTr2", "crown", "crown2")))
+    lines = spark.range(40_000).select(n.alias("line_id"), F.lit("f").alias("source_file"), n.alias("line_no"),
+                                       F.lit(dt.datetime(2024, 2, 1)).alias("received_at"), F.to_json(record).alias("value"))
+    lines.coalesce(1).write.parquet(f"{scratch}/landing")
+    matches = jobs.stream_clean_battle_lines(spark, f"{scratch}/landing", f"{scratch}/stream")
+    assert matches.count() == 40_000
+    assert len(matches.inputFiles()) <= 40
