@@ -175,7 +175,7 @@ def _publish_weeks(spark: SparkSession, tables: StreamTables, uses: DataFrame, c
 
 def process_batch(spark: SparkSession, tables: StreamTables, batch: DataFrame, batch_id: int,
                   late_days: int = 35, k: int = DEFAULT_K, min_games: int = MIN_GAMES) -> None:
-    checked = number_matches(nest_matches(validate_matches(batch)))
+    checked = number_matches(nest_matches(validate_matches(batch, stored=True)))
 
     counts = _add_counts(read_latest(spark, tables.path("reject_counts"), below=batch_id),
                          reject_counts(checked))

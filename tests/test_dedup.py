@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import model
-from deckstats.operators.dedup import dedup_matches, greedy_keep
+from deckstats.operators.dedup import _claimed, dedup_matches, greedy_keep
 from deckstats.plans import cleaning
 
 MATCH = ("seq bigint, date string, player1 struct<id:string,deck:struct<cards:string,strength:double>,"
@@ -107,3 +107,12 @@ def test_many_matches_without_shared_players_lie_beside_chains(spark):
     claimed = spark.createDataFrame([("d", "a7"), ("d", "a7"), ("d", "p0")], "date string, player string")
     kept = sorted(r.seq for r in greedy_keep(df, [F.col("seq")], claimed=claimed).collect())
     assert kept == [1, 3, 5, 7, 9] + [100 + i for i in range(200) if i != 7]
+
+
+def test_claims_are_joined_by_hash_first(spark):
+    """Dates start alike, so sorting by them first compares whole strings."""
+    sides = spark.createDataFrame([("d", 1, "a"), ("d", 2, "b"), ("e", 3, "a")], "_g string, _mid bigint, player string")
+    claims = spark.createDataFrame([("d", "a"), ("d", "a"), ("e", "b")], "_g string, player string")
+    found = _claimed(sides, claims.hint("merge"))
+    assert [r[0] for r in found.collect()] == [1]
+    assert "SortMergeJoin [_key" in found._jdf.queryExecution().sparkPlan().toString()

@@ -139,3 +139,11 @@ def test_a_date_that_ends_in_a_newline_has_no_time(spark):
     from deckstats.functions.dates import date_shape
     rows = spark.createDataFrame([("2024-12-09T08:15:02Z",), ("2024-12-09T08:15:02Z\n",)], "date string")
     assert [r[0] for r in rows.select(date_shape(rows.date)).collect()] == ["iso", "none"]
+
+
+def test_lines_that_are_stored_at_once_need_no_generator(spark):
+    lines = spark.createDataFrame([(i, line) for i, (line, _) in enumerate(CASES)], "line_id bigint, value string")
+    stored = validate_matches(lines, stored=True)
+    assert "Generate" not in stored._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(str, stored.collect())) == sorted(map(str, validate_matches(lines).collect()))
+    assert [r.reason for r in stored.orderBy("line_id").collect()] == [reason for _, reason in CASES]
